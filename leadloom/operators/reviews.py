@@ -258,26 +258,48 @@ def review_fuzzy_dups(reviews: DataFrame, threshold: float = 0.9) -> DataFrame:
     return members.unionByName(similar)
 
 
-def review_fuzzy_dups_approx(reviews: DataFrame, threshold: float = 0.9, num_hash_tables: int = 8,
-                             seed: int = 17) -> DataFrame:
-    """Approximate near-duplicates with MinHash LSH (Spark ML).
-
-    Word sets are hashed into sparse binary vectors; ``approxSimilarityJoin``
-    compares only reviews that collide in some band.  Recall rises with
-    ``num_hash_tables``; every emitted pair has its exact Jaccard distance, so
-    precision against the threshold is exact.
+def lsh_candidate_probability(similarity: float, rows: int, bands: int) -> float:
+    """Chance that two sets of Jaccard ``similarity`` share at least one band."""
+    return 1.0 - (1.0 - similarity ** rows) ** bands
+
+
+def _salted_hash(salt: int):
+    # transform() passes the element index to two-argument lambdas, so the
+    # salt is bound here rather than as a default argument.
+    return lambda t: F.xxhash64(t, F.lit(salt))
+
+
+def review_fuzzy_dups_approx(reviews: DataFrame, threshold: float = 0.9, rows: int = 4,
+                             bands: int = 8) -> DataFrame:
+    """Approximate near-duplicates by MinHash banding, for corpora too large
+    for the exact prefix filter.
+
+    Identical word sets collapse to their lowest id first, so a set repeated
+    many times never fans out into all its pairs.  Each distinct set gets
+    ``rows * bands`` min-hashes (``xxhash64`` of each word with a per-function
+    salt, all JVM-side); sets sharing any band become candidates and are kept
+    only when their exact Jaccard similarity exceeds ``threshold``.
+    Precision is therefore exact; recall for a pair of similarity ``s`` is
+    ``1 - (1 - s**rows)**bands``, 0.9998 at s = 0.9 with the defaults.
     """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-    r = (reviews.select("review_id", content_tokens(F.col("content")).alias("toks"))
-         .filter(F.size("toks") > 0))
-    feats = HashingTF(inputCol="toks", outputCol="vec", numFeatures=1 << 20, binary=True).transform(r)
-    model = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=num_hash_tables, seed=seed).fit(feats)
-    joined = model.approxSimilarityJoin(feats, feats, 1.0 - threshold, distCol="dist")
-    return (joined.filter(F.col("datasetA.review_id") < F.col("datasetB.review_id"))
-            .filter(F.col("dist") < 1.0 - threshold)
-            .select(F.col("datasetA.review_id").alias("review_id_a"),
-                    F.col("datasetB.review_id").alias("review_id_b"),
-                    (1.0 - F.col("dist")).alias("similarity")))
+    r = reviews.select("review_id", content_tokens(F.col("content")).alias("toks")).filter(F.size("toks") > 0)
+    sets = r.groupBy("toks").agg(F.min("review_id").alias("rep"))
+    members = (r.join(sets, "toks")
+               .filter(F.col("review_id") != F.col("rep"))
+               .select(F.col("rep").alias("review_id_a"), F.col("review_id").alias("review_id_b"),
+                       F.lit(1.0).alias("similarity")))
+    mins = [F.array_min(F.transform("toks", _salted_hash(i))) for i in range(rows * bands)]
+    band_keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(*mins[b * rows:(b + 1) * rows]).alias("key"))
+                          for b in range(bands)])
+    banded = sets.select("rep", "toks", F.explode(band_keys).alias("bk")).select("rep", "toks", "bk.band", "bk.key")
+    a = banded.select(*[F.col(c).alias(f"a_{c}") for c in banded.columns])
+    b = banded.select(*[F.col(c).alias(f"b_{c}") for c in banded.columns])
+    cand = (a.join(b, (a.a_band == b.b_band) & (a.a_key == b.b_key) & (a.a_rep < b.b_rep))
+            .select("a_rep", "b_rep", "a_toks", "b_toks").dropDuplicates(["a_rep", "b_rep"]))
+    sim = (F.size(F.array_intersect("a_toks", "b_toks")) / F.size(F.array_union("a_toks", "b_toks"))).cast("double")
+    similar = (cand.withColumn("similarity", sim).filter(F.col("similarity") > threshold)
+               .select(F.col("a_rep").alias("review_id_a"), F.col("b_rep").alias("review_id_b"), "similarity"))
+    return members.unionByName(similar)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
