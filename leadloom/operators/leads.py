@@ -105,39 +105,58 @@ ADMISSION_SCHEMA = T.StructType([
 
 
 def _admit_sorted(limit: int, window_us: int):
-    """Scan rows sorted by (email, ts, id) and decide each lead; state is at most ``limit`` times."""
+    """Scan rows sorted by (email, ts, id) and decide each lead; state is at most ``limit`` times.
+
+    Rows flagged ``seed`` are leads accepted earlier (carried over from a
+    previous batch): they fill the quota but are not decided or emitted.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         accepted: deque = deque()
         for pdf in batches:
-            out = []
-            for sid, email, us in zip(pdf["submission_id"], pdf["email"], pdf["us"]):
+            ids, emails, out = [], [], []
+            for sid, email, us, seed in zip(pdf["submission_id"], pdf["email"], pdf["us"], pdf["seed"]):
                 if email != current:
                     current = email
                     accepted.clear()
                 while accepted and us - accepted[0] >= window_us:
                     accepted.popleft()
+                if seed:
+                    accepted.append(us)
+                    continue
                 ok = len(accepted) < limit
                 if ok:
                     accepted.append(us)
+                ids.append(sid)
+                emails.append(email)
                 out.append(ok)
-            yield pd.DataFrame({"submission_id": pdf["submission_id"], "email": pdf["email"],
-                                "accepted": out})
+            yield pd.DataFrame({"submission_id": pd.Series(ids, dtype="int64"),
+                                "email": pd.Series(emails, dtype="object"),
+                                "accepted": pd.Series(out, dtype="bool")})
     return run
 
 
-def admit_per_key(leads: DataFrame, limit: int, window_seconds: int, num_partitions: int | None = None) -> DataFrame:
+def admit_per_key(leads: DataFrame, limit: int, window_seconds: int, num_partitions: int | None = None,
+                  history: DataFrame | None = None) -> DataFrame:
     """Decide admission for rows (submission_id, email, ts): accept unless ``limit``
     accepted rows of the key lie within the window before; rejections use no quota.
 
+    ``history`` holds (email, ts) of leads accepted before these rows; it
+    fills the quota without being decided again.
+
     Rows are hash-partitioned by key and sorted inside each partition, then
     streamed through ``mapInPandas`` in Arrow batches; memory per task stays
     constant whatever the size of a key.
     """
     staged = leads.select("submission_id", "email",
-                          F.unix_micros(F.col("ts").cast("timestamp")).alias("us"))
+                          F.unix_micros(F.col("ts").cast("timestamp")).alias("us"), F.lit(False).alias("seed"))
+    if history is not None:
+        staged = staged.unionByName(history.select(
+            F.lit(None).cast("bigint").alias("submission_id"), "email",
+            F.unix_micros(F.col("ts").cast("timestamp")).alias("us"), F.lit(True).alias("seed")))
     parts = staged.repartition(num_partitions, "email") if num_partitions else staged.repartition("email")
-    ordered = parts.sortWithinPartitions("email", "us", "submission_id")
+    # Seeds sort before undecided rows at the same instant: they were decided first.
+    ordered = parts.sortWithinPartitions("email", "us", F.col("seed").desc(), "submission_id")
     return ordered.mapInPandas(_admit_sorted(limit, window_seconds * 1_000_000), ADMISSION_SCHEMA)
 
 
@@ -147,3 +166,33 @@ def email_rate_limit(submissions: DataFrame, limit: int = 3, window_seconds: int
              .select("submission_id", normalized_email().alias("email"), "ts")
              .filter(F.col("email").isNotNull() & (F.col("email") != "")))
     return admit_per_key(leads, limit, window_seconds)
+
+
+def lead_candidates(leads: DataFrame, ip_history: DataFrame | None = None, ip_limit: int = 5,
+                    ip_window_seconds: int = 60) -> DataFrame:
+    """Distinct lead rows that pass the per-IP limit, validation and the bot trap.
+
+    ``ip_blocked`` counts every lead attempt of the IP in the window ending at
+    the lead, valid or not; ``ip_history`` holds (submission_id, ip, ts) of
+    earlier attempts that still fall inside the window of these rows.
+    """
+    attempts = leads.select("submission_id", "ip", "ts", F.lit(True).alias("__new"))
+    if ip_history is not None:
+        attempts = attempts.unionByName(ip_history.select("submission_id", "ip", "ts", F.lit(False).alias("__new")))
+    counted = window_counts(attempts, "ip", ip_window_seconds).filter("__new")
+    blocked = counted.select("submission_id", (F.col("n_in_window") > ip_limit).alias("ip_blocked"))
+    return (leads.join(blocked, "submission_id")
+            .filter(~F.col("ip_blocked") & valid_lead() & ~bot_hit())
+            .select("submission_id", "ts", normalized_email().alias("email")))
+
+
+def accepted_leads(submissions: DataFrame, ip_limit: int = 5, ip_window_seconds: int = 60,
+                   email_limit: int = 3, email_window_seconds: int = 3600) -> DataFrame:
+    """Batch form of the lead intake: one row per accepted lead with the
+    answer of its latest qualifier (submission_id, ts, email, answer)."""
+    leads = distinct_events(submissions.filter(F.col("form") == "lead"))
+    cands = lead_candidates(leads, None, ip_limit, ip_window_seconds)
+    decided = admit_per_key(cands, email_limit, email_window_seconds).filter("accepted")
+    return (cands.join(decided.select("submission_id"), "submission_id")
+            .join(latest_answers(submissions), "submission_id", "left")
+            .select("submission_id", "ts", "email", "answer"))

@@ -44,3 +44,13 @@ GROUP BY a.submission_id, a.ip
 
 def run_email_rate_limit(spark: SparkSession, base: str) -> DataFrame:
     return ops.email_rate_limit(read_table(spark, base, "submissions"))
+
+
+def run_lead_intake_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Read submissions as a stream, admit leads batch by batch, return the accepted leads."""
+    from ..session import run_folder
+    from ..sources.tables import read_stream
+    from ..streaming import leads as stream
+    root = run_folder(spark, "lead_intake")
+    stream.start(read_stream(spark, base, "submissions"), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return stream.result(spark, f"{root}/out")

@@ -100,3 +100,30 @@ def run_issue_scan_job(spark: SparkSession, base: str) -> DataFrame:
     report, next_seen = issue_scan(m, seen, latest_date(m, "found_at"))
     next_seen.write.mode("errorifexists").parquet(run_folder(spark, "issue_seen"))
     return report
+
+
+def run_issue_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Read mentions as a stream, append each new issue once, return the table written."""
+    from ..sources.tables import read_stream
+    from ..streaming import issues as stream
+    root = run_folder(spark, "issue_stream")
+    stream.start(read_stream(spark, base, "mentions"), f"{root}/issues", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/issues").select("mention_id", "url", "issue_date", "found_at")
+
+
+ISSUE_STREAM_DEDUP_SQL = """
+WITH RECURSIVE m AS (
+  SELECT mention_id, url, issue_date, found_at,
+         row_number() OVER (PARTITION BY url, issue_date ORDER BY found_at, mention_id) AS rn
+  FROM mentions),
+nxt AS (
+  SELECT a.mention_id, arg_min(b.mention_id, (b.found_at, b.mention_id)) AS next_id
+  FROM m a JOIN m b ON a.url = b.url AND a.issue_date IS NOT DISTINCT FROM b.issue_date
+   AND b.found_at > a.found_at + INTERVAL 60 DAY
+  GROUP BY a.mention_id),
+chain(mention_id) AS (
+  SELECT mention_id FROM m WHERE rn = 1
+  UNION ALL
+  SELECT n.next_id FROM chain c JOIN nxt n ON n.mention_id = c.mention_id WHERE n.next_id IS NOT NULL)
+SELECT m.mention_id, m.url, m.issue_date, m.found_at FROM chain JOIN m USING (mention_id)
+"""
