@@ -101,3 +101,28 @@ def test_lead_stream_in_several_batches_matches_rules(spark, data_root):
                           f"{root}/out", f"{root}/ck").awaitTermination()
         got = {r.submission_id: (r.email, r.answer) for r in lead_stream.result(spark, f"{root}/out").collect()}
         assert got == _brute_leads(read_table(spark, src, "submissions").collect())
+
+
+def test_draft_stream_publishes_once_and_retries_rejects(spark, data_root):
+    from leadloom.plans.corpus import publish
+    from leadloom.streaming import drafts as draft_stream
+    src = os.path.join(data_root, "sf0.01")
+    root = run_folder(spark, "test_draft_stream")
+    parts, landing = _land_in_parts(spark, src, "drafts", "landed_at", 2, root)
+    posts, lookups = read_table(spark, src, "cms_posts"), read_table(spark, src, "cms_lookups")
+    parts[0].write.parquet(landing)
+    draft_stream.start(read_stream(spark, root, "drafts"), posts, lookups, f"{root}/out", f"{root}/ck").awaitTermination()
+    parts[1].write.mode("append").parquet(landing)
+    draft_stream.start(read_stream(spark, root, "drafts"), posts, lookups, f"{root}/out", f"{root}/ck").awaitTermination()
+    every = spark.read.parquet(f"{root}/out/outcomes")
+    archived = [r.doc_id for r in every.filter("archived").collect()]
+    assert len(archived) == len(set(archived))
+    final = {r.doc_id: r for r in draft_stream.result(spark, f"{root}/out").collect()}
+    batch_outcome, _ = publish(read_table(spark, src, "drafts"), posts, lookups)
+    want = {r.doc_id: r for r in batch_outcome.collect()}
+    assert set(final) == set(want)
+    assert {d for d, r in final.items() if r.archived} == {d for d, r in want.items() if r.archived}
+    first = {r.doc_id for r in parts[0].select("doc_id").collect()}
+    for d, r in final.items():
+        if not r.archived and d in first:
+            assert r.attempts == 2 and r.last_batch == 1
