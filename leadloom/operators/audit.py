@@ -94,13 +94,16 @@ def claim_verify(findings: DataFrame, pages: DataFrame, capabilities: Sequence[s
     counts as a generic testimonial.  ``capabilities`` lists categories the
     product really supports.
     """
-    lines = pages.select("page_id", F.explode(F.split(F.col(text_col), "\n")).alias("l"))
     n_pages = pages.select("page_id").distinct().count()
-    boiler = (lines.select("page_id", F.trim(F.col("l")).alias("l")).filter(F.col("l") != "")
-              .groupBy("l").agg(F.count_distinct("page_id").alias("n"))
+    # Only lines that carry a finding can make it boilerplate, so page lines
+    # meet the (far smaller) set of finding contexts before any counting.
+    contexts = findings.select("context").distinct()
+    lines = (pages.select("page_id", F.explode(F.split(F.col(text_col), "\n")).alias("l"))
+             .select("page_id", F.substring(F.trim(F.col("l")), 1, CONTEXT_CHARS).alias("context"))
+             .join(contexts, "context", "left_semi"))
+    boiler = (lines.groupBy("context").agg(F.count_distinct("page_id").alias("n"))
               .filter(F.col("n") > F.lit(n_pages * BOILERPLATE_SHARE))
-              .select(F.substring(F.col("l"), 1, CONTEXT_CHARS).alias("context"), F.lit(True).alias("__boiler"))
-              .distinct())
+              .select("context", F.lit(True).alias("__boiler")))
     f = findings.join(boiler, "context", "left")
     verdict = F.when(F.col("category").isin(list(capabilities)), F.lit("supported")) \
                .when(F.coalesce(F.col("__boiler"), F.lit(False)), F.lit("generic testimonial"))
