@@ -87,13 +87,14 @@ def _share(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.round(part / whole, 4)).otherwise(F.lit(0.0))
 
 
-def sentence_rhythm(articles: DataFrame, tolerance: float = MIX_TOLERANCE) -> DataFrame:
+def sentence_rhythm(articles: DataFrame, tolerance: float = MIX_TOLERANCE, keep: Sequence[str] = ()) -> DataFrame:
     """Per document: sentence counts by band, their shares against 20/50/30%,
     and runs of three short or two long sentences in a row.
 
     A run is counted once however long it grows; ``passed`` needs the mix
-    within ``tolerance`` of every target and no run.
+    within ``tolerance`` of every target and no run.  ``keep`` columns pass through.
     """
+    keep = list(keep)
     lengths = F.transform(sentences_of(F.col("text")), lambda s: F.size(words_of(s)))
     band = F.transform(lengths, lambda n: F.when(n <= SHORT_MAX_WORDS, F.lit(0))
                        .when(n <= MEDIUM_MAX_WORDS, F.lit(1)).otherwise(F.lit(2)))
@@ -106,13 +107,13 @@ def sentence_rhythm(articles: DataFrame, tolerance: float = MIX_TOLERANCE) -> Da
                         (acc["sr"] + F.when(s == 3, 1).otherwise(0)).alias("sr"),
                         (acc["lr"] + F.when(l_ == 2, 1).otherwise(0)).alias("lr"))
 
-    d = (articles.select("doc_id", band.alias("b"))
-         .select("doc_id", F.size("b").alias("sentences"),
+    d = (articles.select("doc_id", *keep, band.alias("b"))
+         .select("doc_id", *keep, F.size("b").alias("sentences"),
                  F.size(F.filter("b", lambda x: x == 0)).alias("short"),
                  F.size(F.filter("b", lambda x: x == 1)).alias("medium"),
                  F.size(F.filter("b", lambda x: x == 2)).alias("long"),
                  F.aggregate("b", start, step).alias("runs")))
-    d = d.select("doc_id", "sentences", "short", "medium", "long",
+    d = d.select("doc_id", *keep, "sentences", "short", "medium", "long",
                  *[_share(F.col(k), F.col("sentences")).alias(f"{k}_share") for k in TARGET_MIX],
                  F.col("runs.sr").alias("three_short_runs"), F.col("runs.lr").alias("two_long_runs"))
     off = [F.when(F.abs(F.col(f"{k}_share") - F.lit(t)) > F.lit(tolerance),
@@ -141,22 +142,25 @@ def _in_range(c: Column, lo, hi) -> Column:
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
-def article_metrics(articles: DataFrame, keywords: DataFrame | None = None, key: str = "source") -> DataFrame:
+def article_metrics(articles: DataFrame, keywords: DataFrame | None = None, key: str = "source",
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Per document: word count, testimonials, images, stock closings, FAQ
     questions, keyword density and short-word share, each checked against
     the comparison-post and finance-post limits.
 
-    ``keywords`` holds (key, primary, secondary array) and joins on ``key``
-    (a small table, broadcast).  Testimonials are quoted passages of 20+
+    ``keywords`` holds (key, primary, secondary array) and joins on ``key``.  Testimonials are quoted passages of 20+
     characters; images are Markdown images or ``img`` tags, with alt text
     when the alt is not blank; FAQ questions are sentences ending in '?'.
+    ``keep`` columns pass through.
     """
+    keep = [c for c in keep if c != "text"]
     text = F.coalesce(F.col("text"), F.lit(""))
     words = words_of(text)
     syllables = F.transform(words, lambda w: F.greatest(F.lit(1), F.regexp_count(F.lower(w), F.lit(VOWEL_GROUP))))
     closing = "|".join(re.escape(p) for p in STOCK_CLOSINGS)
     base = articles.select(
-        "doc_id", *([key] if key in articles.columns and key != "doc_id" else []), text.alias("text"),
+        "doc_id", *keep, *([key] if key in articles.columns and key not in ("doc_id", *keep) else []),
+        text.alias("text"),
         F.size(words).alias("words"),
         F.size(F.filter(syllables, lambda n: n <= 2)).alias("__short_words"),
         F.regexp_count(text, F.lit(r"\"[^\"\n]{20,}\"|“[^”\n]{20,}”")).alias("testimonials"),
@@ -166,12 +170,13 @@ def article_metrics(articles: DataFrame, keywords: DataFrame | None = None, key:
         F.regexp_count(text, F.lit(f"(?i)\\b({closing})\\b")).alias("stock_closings"),
         F.size(F.filter(sentences_of(text), lambda x: F.endswith(x, F.lit("?")))).alias("faq_questions"))
     if keywords is not None:
-        base = base.join(F.broadcast(keywords.select(key, "primary", "secondary")), key, "left")
+        # One row per key; adaptive execution broadcasts it when it is small.
+        base = base.join(keywords.select(key, "primary", "secondary"), key, "left")
     else:
         base = base.withColumn("primary", F.lit(None).cast("string")) \
                    .withColumn("secondary", F.lit(None).cast("array<string>"))
     m = base.select(
-        "doc_id", "words", "testimonials", "images", "images_with_alt", "stock_closings", "faq_questions",
+        "doc_id", *keep, "words", "testimonials", "images", "images_with_alt", "stock_closings", "faq_questions",
         "primary", "secondary",
         F.round(F.when(F.col("words") > 0, _count_phrase(F.col("text"), F.col("primary")) * 100.0 / F.col("words")),
                 4).alias("primary_density"),
@@ -207,10 +212,12 @@ def top_keywords(articles: DataFrame, key: str = "source", min_letters: int = 6,
     Words are counted per (key, word) with map-side partial aggregation, so
     the shuffle carries one row per distinct word and key, not per word.
     """
-    counts = (articles.select(key, F.explode(words_of(F.col("text"))).alias("w"))
-              .select(key, F.lower("w").alias("w"))
-              .filter(F.length("w") >= min_letters)
-              .groupBy(key, "w").agg(F.count(F.lit(1)).alias("n")))
+    # Whole words of letters only, at least ``min_letters`` long; extracting
+    # just these keeps the exploded rows few.
+    pattern = r"(?<![\p{L}\p{N}'’-])(\p{L}{%d,})(?![\p{L}\p{N}'’-])" % min_letters
+    long_words = F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(pattern), 1)
+    counts = (articles.select(key, F.explode(long_words).alias("w"))
+              .groupBy(key, F.lower("w").alias("w")).agg(F.count(F.lit(1)).alias("n")))
     ranked = counts.withColumn("r", F.row_number().over(
         Window.partitionBy(key).orderBy(F.col("n").desc(), F.col("w"))))
     top = ranked.filter(F.col("r") <= secondary + 1)
@@ -242,16 +249,17 @@ def _has_section(titles: Column, phrase: str) -> Column:
     return F.exists(titles, lambda t: F.contains(F.lower(t), F.lit(p)))
 
 
-def outline_check(articles: DataFrame) -> DataFrame:
+def outline_check(articles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per document: heading nesting and the sections its format requires.
 
     Nesting: one H1, first; no level skipped on the way down (H2 to H4); no
     H3 before the first H2.  The format is the third-party comparison when
     a heading names an overview or shared limitations, else the direct
     comparison; ``missing_sections`` lists its required sections with no
-    heading containing them (case-insensitive).
+    heading containing them (case-insensitive).  ``keep`` columns pass through.
     """
-    h = articles.select("doc_id", headings_of(F.col("text")).alias("h"))
+    keep = list(keep)
+    h = articles.select("doc_id", *keep, headings_of(F.col("text")).alias("h"))
     levels = F.transform("h", lambda x: x["level"])
     titles = F.transform("h", lambda x: x["title"])
     idx = F.sequence(F.lit(1), F.greatest(F.size("h") - 1, F.lit(1)))
@@ -267,7 +275,7 @@ def outline_check(articles: DataFrame) -> DataFrame:
                         lambda v: v.isNotNull())
 
     out = h.select(
-        "doc_id", F.size("h").alias("headings"),
+        "doc_id", *keep, F.size("h").alias("headings"),
         F.size(F.filter(levels, lambda x: x == 1)).alias("h1_count"),
         (F.try_element_at(levels, F.lit(1)) == 1).alias("h1_first"),
         jumps.alias("level_jumps"),
@@ -312,21 +320,26 @@ def rubric_gate(marks: DataFrame, rubrics: DataFrame) -> DataFrame:
     return agg.select("item_id", "rubric", "total", "max_total", verdict.alias("passed"), "failed_sections")
 
 
-def article_phase_marks(metrics: DataFrame, outline: DataFrame, rhythm: DataFrame) -> DataFrame:
+def article_phase_marks(articles: DataFrame) -> DataFrame:
     """Marks (item_id, rubric, section, points) of the article review phases
     that text checks can decide: format compliance (outline and word count),
     criticism addressal (no choppy sentences) and proof points (3-5
-    testimonials).  Phases that need a reviewer are left unmarked."""
-    j = (metrics.select("doc_id", "words", "testimonials").join(outline.select("doc_id", F.col("passed").alias("o")),
-                                                               "doc_id")
-         .join(rhythm.select("doc_id", "three_short_runs"), "doc_id"))
+    testimonials).  Phases that need a reviewer are left unmarked.
+
+    The three checks run as one chain of narrow projections over
+    ``articles`` (doc_id, text): one scan, no join.
+    """
+    o = outline_check(articles, keep=["text"]).select("doc_id", "text", F.col("passed").alias("outline_passed"))
+    r = sentence_rhythm(o, keep=["text", "outline_passed"]).select("doc_id", "text", "outline_passed",
+                                                                  "three_short_runs")
+    m = article_metrics(r, keep=["outline_passed", "three_short_runs"])
     phases = F.array(
         F.struct(F.lit("format_compliance").alias("section"),
-                 (F.col("o") & _in_range(F.col("words"), *COMPARISON_WORDS)).alias("ok")),
+                 (F.col("outline_passed") & _in_range(F.col("words"), *COMPARISON_WORDS)).alias("ok")),
         F.struct(F.lit("criticism_addressal").alias("section"), (F.col("three_short_runs") == 0).alias("ok")),
         F.struct(F.lit("proof_points").alias("section"),
                  _in_range(F.col("testimonials"), *COMPARISON_TESTIMONIALS).alias("ok")))
-    return (j.select(F.col("doc_id").alias("item_id"), F.explode(phases).alias("p"))
+    return (m.select(F.col("doc_id").alias("item_id"), F.explode(phases).alias("p"))
             .select("item_id", F.lit("article").alias("rubric"), "p.section", F.col("p.ok").cast("int").alias("points")))
 
 

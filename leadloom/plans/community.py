@@ -89,4 +89,4 @@ def run_community_triage_job(spark: SparkSession, base: str) -> DataFrame:
     kept = triaged.filter(F.col("kept"))
     profiles = ops.thread_profile(kept, read_table(spark, base, "comments"))
     return (profiles.join(kept.select("post_id", "use_case", "connector", "url"), "post_id")
-            .join(F.broadcast(report), "forum", "left"))
+            .join(report, "forum", "left"))

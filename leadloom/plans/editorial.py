@@ -34,8 +34,7 @@ def run_outline_check(spark: SparkSession, base: str) -> DataFrame:
 def run_rubric_gate(spark: SparkSession, base: str) -> DataFrame:
     """Article verdicts from the review phases the text checks decide; the
     phases that need a reviewer stay unmarked and so fail the article."""
-    docs = _documents(spark, base)
-    marks = ops.article_phase_marks(ops.article_metrics(docs), ops.outline_check(docs), ops.sentence_rhythm(docs))
+    marks = ops.article_phase_marks(_documents(spark, base).select("doc_id", "text"))
     return ops.rubric_gate(marks, ops.rubric_table(spark))
 
 

@@ -70,7 +70,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, ip_limit: int = 5,
     accepted_now = spark.read.parquet(f"{root}/accepted/batch={batch_id}")
     write_batch(email_tail.unionByName(accepted_now.select("email", "ts")).crossJoin(F.broadcast(newest))
                 .filter(email_keep).select(*EMAIL_TAIL.fieldNames()), root, "email_tail", batch_id)
-    write_batch(fresh.select("submission_id", "day"), root, "seen", batch_id, partition_by=["day"])
+    write_batch(fresh.select("submission_id", "day").repartition("day"), root, "seen", batch_id, partition_by=["day"])
     cands.unpersist()
     fresh.unpersist()
 

@@ -127,3 +127,11 @@ def test_insight_rollup_and_asset_coverage(spark):
                                       + [("c2", "1080x1080", "V1")], "concept_id string, size string, version string")
     missing = ed.asset_coverage(concepts, delivered).collect()
     assert len(missing) == 5 and all(r.concept_id == "c2" for r in missing)
+
+
+def test_top_keywords(spark):
+    rows = [(1, "Ledger ledger LEDGER planning planning reconcile-tool cafés cafés cafés cafés", "a"),
+            (2, "ledger short words only", "a"), (3, None, "b")]
+    got = {r.source: (r.primary, r.secondary) for r in
+           ed.top_keywords(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert got == {"a": ("ledger", ["planning"])}
