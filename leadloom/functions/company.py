@@ -35,7 +35,7 @@ COMPANY_SUFFIX_RULES = [
     r",?\s+plc$",
     r",?\s+pvt\.?\s+ltd\.?$",
     r",?\s+private\s+limited$",
-    r",?\s+technologies?$",
+    r",?\s+technologies$",
     r",?\s+solutions?$",
     r",?\s+software$",
     r",?\s+group$",

@@ -60,7 +60,8 @@ def response_scan(responses: DataFrame) -> DataFrame:
     A narrow transformation: every response explodes inside its own task, so
     the scan parallelises with the input files and never shuffles.
     """
-    shaped = responses.select("seq", "provider", "kind", "attempt", "received_at", "request",
+    shaped = responses.select("seq", "provider", "kind", "attempt",
+                              F.col("received_at").cast("timestamp").alias("received_at"), "request",
                               "payload", _payload_shape(F.col("payload")).alias("shape"))
     return (shaped
             .select("seq", "provider", "kind", "attempt", "received_at", "request",
