@@ -224,6 +224,25 @@ def content_tokens(content: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(words, lambda w: w != "")))
 
 
+def _word_sets(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(tokens per review, distinct word sets with their lowest id, links of
+    identical sets to that id).
+
+    Cleaning the text is the costly step and every later branch reads its
+    result, so the token table and the set table are checkpointed once to
+    the shared folder instead of being recomputed per branch.
+    """
+    checkpoint_root(reviews.sparkSession)
+    r = (reviews.select("review_id", content_tokens(F.col("content")).alias("toks"))
+         .filter(F.size("toks") > 0).checkpoint(eager=True))
+    sets = r.groupBy("toks").agg(F.min("review_id").alias("rep")).checkpoint(eager=True)
+    members = (r.join(sets, "toks")
+               .filter(F.col("review_id") != F.col("rep"))
+               .select(F.col("rep").alias("review_id_a"), F.col("review_id").alias("review_id_b"),
+                       F.lit(1.0).alias("similarity")))
+    return r, sets, members
+
+
 def review_fuzzy_dups(reviews: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Reviews whose content word sets have Jaccard similarity above ``threshold``.
 
@@ -232,12 +251,7 @@ def review_fuzzy_dups(reviews: DataFrame, threshold: float = 0.9) -> DataFrame:
     ``n - ceil(t n) + 1`` words, which no qualifying pair can miss; candidates
     then pass a size filter and an exact Jaccard check.
     """
-    r = reviews.select("review_id", content_tokens(F.col("content")).alias("toks")).filter(F.size("toks") > 0)
-    sets = r.groupBy("toks").agg(F.min("review_id").alias("rep"))
-    members = (r.join(sets, "toks")
-               .filter(F.col("review_id") != F.col("rep"))
-               .select(F.col("rep").alias("review_id_a"), F.col("review_id").alias("review_id_b"),
-                       F.lit(1.0).alias("similarity")))
+    r, sets, members = _word_sets(reviews)
     freq = sets.select(F.explode("toks").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
     exploded = sets.select("rep", "toks", F.size("toks").alias("n"), F.explode("toks").alias("tok"))
     ranked = exploded.join(freq, "tok")
@@ -263,14 +277,8 @@ def lsh_candidate_probability(similarity: float, rows: int, bands: int) -> float
     return 1.0 - (1.0 - similarity ** rows) ** bands
 
 
-def _salted_hash(salt: int):
-    # transform() passes the element index to two-argument lambdas, so the
-    # salt is bound here rather than as a default argument.
-    return lambda t: F.xxhash64(t, F.lit(salt))
-
-
-def review_fuzzy_dups_approx(reviews: DataFrame, threshold: float = 0.9, rows: int = 4,
-                             bands: int = 8) -> DataFrame:
+def review_fuzzy_dups_approx(reviews: DataFrame, threshold: float = 0.9, rows: int = 10,
+                             bands: int = 12) -> DataFrame:
     """Approximate near-duplicates by MinHash banding, for corpora too large
     for the exact prefix filter.
 
@@ -280,18 +288,23 @@ def review_fuzzy_dups_approx(reviews: DataFrame, threshold: float = 0.9, rows: i
     salt, all JVM-side); sets sharing any band become candidates and are kept
     only when their exact Jaccard similarity exceeds ``threshold``.
     Precision is therefore exact; recall for a pair of similarity ``s`` is
-    ``1 - (1 - s**rows)**bands``, 0.9998 at s = 0.9 with the defaults.
+    ``1 - (1 - s**rows)**bands``: 0.994 at s = 0.9 with the defaults, while
+    a pair at s = 0.3 becomes a candidate with chance 7e-5, which keeps
+    band buckets of loosely related reviews small.
     """
-    r = reviews.select("review_id", content_tokens(F.col("content")).alias("toks")).filter(F.size("toks") > 0)
-    sets = r.groupBy("toks").agg(F.min("review_id").alias("rep"))
-    members = (r.join(sets, "toks")
-               .filter(F.col("review_id") != F.col("rep"))
-               .select(F.col("rep").alias("review_id_a"), F.col("review_id").alias("review_id_b"),
-                       F.lit(1.0).alias("similarity")))
-    mins = [F.array_min(F.transform("toks", _salted_hash(i))) for i in range(rows * bands)]
-    band_keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(*mins[b * rows:(b + 1) * rows]).alias("key"))
+    r, sets, members = _word_sets(reviews)
+    # Min-hashes as plain aggregates over exploded words: the hashing stays
+    # in generated code and each set's words meet in their own partition,
+    # so the partial aggregate leaves one row per set before the shuffle.
+    n = rows * bands
+    words = sets.select("rep", F.explode("toks").alias("tok"))
+    sig = words.groupBy("rep").agg(*[F.min(F.xxhash64("tok", F.lit(i))).alias(f"h{i}") for i in range(n)])
+    band_keys = F.array(*[F.struct(F.lit(b).alias("band"),
+                                   F.xxhash64(*[F.col(f"h{i}") for i in range(b * rows, (b + 1) * rows)]).alias("key"))
                           for b in range(bands)])
-    banded = sets.select("rep", "toks", F.explode(band_keys).alias("bk")).select("rep", "toks", "bk.band", "bk.key")
+    banded = (sig.select("rep", F.explode(band_keys).alias("bk"))
+              .select("rep", "bk.band", "bk.key")
+              .join(sets, "rep"))
     a = banded.select(*[F.col(c).alias(f"a_{c}") for c in banded.columns])
     b = banded.select(*[F.col(c).alias(f"b_{c}") for c in banded.columns])
     cand = (a.join(b, (a.a_band == b.b_band) & (a.a_key == b.b_key) & (a.a_rep < b.b_rep))

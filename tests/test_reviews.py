@@ -77,5 +77,5 @@ def test_approx_handles_empty_and_null_content(spark):
 
 
 def test_candidate_probability():
-    assert lsh_candidate_probability(0.9, 4, 8) > 0.999
-    assert lsh_candidate_probability(0.3, 4, 8) < 0.07
+    assert lsh_candidate_probability(0.9, 10, 12) > 0.99
+    assert lsh_candidate_probability(0.3, 10, 12) < 1e-4
