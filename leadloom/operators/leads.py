@@ -26,9 +26,17 @@ EMAIL_SHAPE = r"^[^@]+@[^@]*\.[^@]*$"
 MAX_NAME_CHARS = 100
 
 
-def distinct_events(submissions: DataFrame) -> DataFrame:
-    """Repeated deliveries of one event (same submission_id) counted once."""
-    return submissions.dropDuplicates(["submission_id"])
+LEAD_COLUMNS = ["submission_id", "ts", "ip", "name", "email", "company", "goal", "honeypot"]
+
+
+def distinct_events(submissions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Repeated deliveries of one event (same submission_id) counted once.
+
+    Repeated deliveries are identical rows, so a hash ``distinct`` over just
+    the needed ``columns`` removes them: it combines map-side and keeps
+    string columns out of a sort-based aggregate.
+    """
+    return (submissions.select(*columns) if columns else submissions).distinct()
 
 
 def normalized_email(c="email"):
@@ -54,7 +62,8 @@ def latest_answers(submissions: DataFrame) -> DataFrame:
 
 def lead_intake(submissions: DataFrame) -> DataFrame:
     """One row per distinct lead: valid, bot, escaped fields and the qualifier answer."""
-    leads = distinct_events(submissions.filter(F.col("form") == "lead"))
+    leads = distinct_events(submissions.filter(F.col("form") == "lead"),
+                            ["submission_id", "name", "email", "honeypot", "company", "goal"])
     return (leads.select("submission_id", valid_lead().alias("valid"), bot_hit().alias("bot"),
                          html_escape("name").alias("name_html"),
                          html_escape("company").alias("company_html"),
@@ -73,10 +82,10 @@ def window_counts(events: DataFrame, key: str, window_seconds: int, order_tie: s
     """
     width = window_seconds * 1_000_000
     e = events.withColumn("__us", F.unix_micros(F.col(ts).cast("timestamp")))
-    e = e.withColumn("__b", F.floor(F.col("__us") / F.lit(width)))
-    home = e.withColumn("__home", F.lit(True))
-    nb = e.withColumn("__b", F.col("__b") + 1).withColumn("__home", F.lit(False))
-    both = home.unionByName(nb)
+    home = F.floor(F.col("__us") / F.lit(width))
+    both = (e.withColumn("__c", F.explode(F.array(F.struct(home.alias("b"), F.lit(True).alias("h")),
+                                                  F.struct((home + 1).alias("b"), F.lit(False).alias("h")))))
+            .withColumn("__b", F.col("__c.b")).withColumn("__home", F.col("__c.h")).drop("__c"))
     frame = Window.partitionBy(key, "__b").orderBy("__us").rangeBetween(-(width - 1), 0)
     peers = Window.partitionBy(key, "__b", "__us")
     peers_ordered = peers.orderBy(F.col("__home").desc(), order_tie)
@@ -162,7 +171,7 @@ def admit_per_key(leads: DataFrame, limit: int, window_seconds: int, num_partiti
 
 def email_rate_limit(submissions: DataFrame, limit: int = 3, window_seconds: int = 3600) -> DataFrame:
     """(submission_id, email, accepted) for distinct leads with a non-empty email."""
-    leads = (distinct_events(submissions.filter(F.col("form") == "lead"))
+    leads = (distinct_events(submissions.filter(F.col("form") == "lead"), ["submission_id", "email", "ts"])
              .select("submission_id", normalized_email().alias("email"), "ts")
              .filter(F.col("email").isNotNull() & (F.col("email") != "")))
     return admit_per_key(leads, limit, window_seconds)
@@ -190,7 +199,7 @@ def accepted_leads(submissions: DataFrame, ip_limit: int = 5, ip_window_seconds:
                    email_limit: int = 3, email_window_seconds: int = 3600) -> DataFrame:
     """Batch form of the lead intake: one row per accepted lead with the
     answer of its latest qualifier (submission_id, ts, email, answer)."""
-    leads = distinct_events(submissions.filter(F.col("form") == "lead"))
+    leads = distinct_events(submissions.filter(F.col("form") == "lead"), LEAD_COLUMNS)
     cands = lead_candidates(leads, None, ip_limit, ip_window_seconds)
     decided = admit_per_key(cands, email_limit, email_window_seconds).filter("accepted")
     return (cands.join(decided.select("submission_id"), "submission_id")

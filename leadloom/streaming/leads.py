@@ -42,8 +42,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, ip_limit: int = 5,
                   email_limit: int = 3, email_window_seconds: int = 3600) -> None:
     """Decide one micro-batch and write its outputs and carried state under ``root``."""
     spark = batch.sparkSession
-    events = (batch.withColumn("ts", F.col("ts").cast("timestamp"))
-              .dropDuplicates(["submission_id"]).withColumn("day", F.to_date("ts")))
+    events = (ops.distinct_events(batch, ops.LEAD_COLUMNS + ["form", "answer", "lead_ref"])
+              .withColumn("ts", F.col("ts").cast("timestamp")).withColumn("day", F.to_date("ts")))
     # Repeated deliveries carry the same ts, so earlier ids are looked up on their day only.
     seen = read_all_batches(spark, root, "seen", SEEN)
     fresh = events.join(seen, ["submission_id", "day"], "left_anti").persist()
