@@ -111,9 +111,14 @@ FROM g
 """
 
 
-def refresh_stages(contacts: DataFrame, responses: DataFrame, start_row: int | None, end_row: int | None
-                   ) -> dict[str, DataFrame]:
-    """The refresh pipeline's intermediate tables, for jobs and reports."""
+def refresh_stages(contacts: DataFrame, responses: DataFrame, start_row: int | None, end_row: int | None,
+                   share: bool = False) -> dict[str, DataFrame]:
+    """The refresh pipeline's intermediate tables, for jobs and reports.
+
+    With ``share`` the verdicts and the finder candidates, which the phone
+    pass, the email pass and the final join all read, are checkpointed once
+    to the shared folder instead of being recomputed per branch.
+    """
     sheet = contact_scan(contacts, start_row, end_row)
     screened = sheet.withColumn("skip_reason", cops.screen_reason(F.col("email"), F.col("first_name"),
                                                                   F.col("last_name")))
@@ -123,8 +128,11 @@ def refresh_stages(contacts: DataFrame, responses: DataFrame, start_row: int | N
     verdicts = prof.detect_job_change(pairs.withColumn("__prof", F.when(F.col("profile_status") == "usable",
                                                                         F.col("current_company"))),
                                       "__prof", "company_name").drop("__prof")
-    worklist = ops.enrichment_worklist(verdicts)
     candidates = ops.finder_candidates(responses)
+    if share:
+        verdicts = verdicts.checkpoint(eager=True)
+        candidates = candidates.checkpoint(eager=True)
+    worklist = ops.enrichment_worklist(verdicts)
     phones = ops.phone_waterfall(worklist, candidates)
     emails = ops.email_waterfall(worklist, candidates)
     enriched = (verdicts
@@ -153,7 +161,7 @@ def run_date(responses: DataFrame) -> _dt.date:
 def contact_refresh(contacts: DataFrame, responses: DataFrame, start_row: int | None, end_row: int | None,
                     as_of: _dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new sheet, patches, outcomes) of one refresh over a row range."""
-    stages = refresh_stages(contacts, responses, start_row, end_row)
+    stages = refresh_stages(contacts, responses, start_row, end_row, share=True)
     patches = ops.contact_status(stages["outcomes"], as_of).withColumn("seq", F.col("row"))
     new_sheet = cops.contact_patch(contact_scan(contacts), patches)
     return new_sheet, patches, stages["outcomes"]
@@ -185,12 +193,13 @@ def run_email_waterfall(spark: SparkSession, base: str) -> DataFrame:
 
 def run_contact_status(spark: SparkSession, base: str) -> DataFrame:
     c, r = _inputs(spark, base)
-    return ops.contact_status(refresh_stages(c, r, SHEET_FIRST_ROW, None)["outcomes"], run_date(r))
+    return ops.contact_status(refresh_stages(c, r, SHEET_FIRST_ROW, None, share=True)["outcomes"], run_date(r))
 
 
 def run_run_summary(spark: SparkSession, base: str) -> DataFrame:
     c, r = _inputs(spark, base)
-    outcomes = refresh_stages(c, r, SHEET_FIRST_ROW, None)["outcomes"].withColumn("discovered", F.lit(False))
+    outcomes = (refresh_stages(c, r, SHEET_FIRST_ROW, None, share=True)["outcomes"]
+                .withColumn("discovered", F.lit(False)))
     return ops.run_summary(outcomes)
 
 
