@@ -160,34 +160,62 @@ def review_normalize(reviews: DataFrame, day_first: bool = False) -> DataFrame:
 
 # ------------------------------------------------------------ deduplication
 
-def review_exact_dups(reviews: DataFrame) -> DataFrame:
-    """Exact-duplicate links (review_id_a < review_id_b, same_link, same_text).
-
-    Each copy is linked to the lowest id sharing its link, and to the lowest
-    id sharing its (content, reviewer, date); the flags of every emitted pair
-    are then computed from both rows, so a pair found under one key still
-    reports the other.  Output grows linearly with the copies.
-    """
-    base = reviews.select("review_id", "review_link", "content", "reviewer_name", "review_date")
+def _exact_keys() -> tuple[Column, Column]:
     link_ok = F.col("review_link").isNotNull() & (F.col("review_link") != "")
     text_ok = (F.col("content").isNotNull() & (F.col("content") != "") & F.col("reviewer_name").isNotNull()
                & F.col("review_date").isNotNull())
-    by_link = (base.filter(link_ok)
-               .withColumn("__a", F.min("review_id").over(Window.partitionBy("review_link")))
-               .select(F.col("__a").alias("review_id_a"), F.col("review_id").alias("review_id_b")))
-    by_text = (base.filter(text_ok)
-               .withColumn("__a", F.min("review_id").over(Window.partitionBy("content", "reviewer_name", "review_date")))
-               .select(F.col("__a").alias("review_id_a"), F.col("review_id").alias("review_id_b")))
-    pairs = by_link.unionByName(by_text).filter(F.col("review_id_a") < F.col("review_id_b")).distinct()
+    return link_ok, text_ok
+
+
+def exact_duplicate_links(reviews: DataFrame) -> DataFrame:
+    """(review_id_a, review_id_b): each exact copy linked to the lowest id
+    sharing its link or its (content, reviewer, date).
+
+    Enough to group copies transitively, and linear in the copies however
+    large a group is: the lowest id per key is a grouped ``min`` (combined
+    map-side), joined back on the key.
+    """
+    base = reviews.select("review_id", "review_link", "content", "reviewer_name", "review_date")
+    link_ok, text_ok = _exact_keys()
+    out = None
+    for ok, key in ((link_ok, ["review_link"]), (text_ok, ["content", "reviewer_name", "review_date"])):
+        rows = base.filter(ok)
+        lowest = rows.groupBy(*key).agg(F.min("review_id").alias("review_id_a"))
+        links = (rows.join(lowest, key).filter(F.col("review_id_a") < F.col("review_id"))
+                 .select("review_id_a", F.col("review_id").alias("review_id_b")))
+        out = links if out is None else out.unionByName(links)
+    return out.distinct()
+
+
+def review_exact_dups(reviews: DataFrame) -> DataFrame:
+    """Every unordered pair of exact duplicates (review_id_a < review_id_b,
+    same_link, same_text).
+
+    Pairs come from an equi self-join on the link and one on (content,
+    reviewer, date); both flags are computed from the two rows, so a pair
+    found under either key reports both, and it is emitted once.  The output
+    is quadratic in a group's size by definition; adaptive execution splits
+    a hot group's partition across tasks.
+    """
+    base = reviews.select("review_id", "review_link", "content", "reviewer_name", "review_date")
     a = base.select(*[F.col(c).alias(f"a_{c}") for c in base.columns])
     b = base.select(*[F.col(c).alias(f"b_{c}") for c in base.columns])
-    j = pairs.join(a, pairs.review_id_a == a.a_review_id).join(b, pairs.review_id_b == b.b_review_id)
+
     same_link = F.coalesce((F.col("a_review_link") == F.col("b_review_link")) & (F.col("a_review_link") != ""),
                            F.lit(False))
     same_text = F.coalesce((F.col("a_content") == F.col("b_content")) & (F.col("a_content") != "")
                            & (F.col("a_reviewer_name") == F.col("b_reviewer_name"))
                            & (F.col("a_review_date") == F.col("b_review_date")), F.lit(False))
-    return j.select("review_id_a", "review_id_b", same_link.alias("same_link"), same_text.alias("same_text"))
+    order = F.col("a_review_id") < F.col("b_review_id")
+    by_link = a.filter(F.col("a_review_link") != "").join(
+        b.filter(F.col("b_review_link") != ""), (F.col("a_review_link") == F.col("b_review_link")) & order)
+    by_text = a.filter((F.col("a_content") != "") & F.col("a_reviewer_name").isNotNull()
+                       & F.col("a_review_date").isNotNull()).join(
+        b, (F.col("a_content") == F.col("b_content")) & (F.col("a_reviewer_name") == F.col("b_reviewer_name"))
+        & (F.col("a_review_date") == F.col("b_review_date")) & order)
+    cols = [F.col("a_review_id").alias("review_id_a"), F.col("b_review_id").alias("review_id_b"),
+            same_link.alias("same_link"), same_text.alias("same_text")]
+    return by_link.select(*cols).unionByName(by_text.select(*cols)).dropDuplicates(["review_id_a", "review_id_b"])
 
 
 def review_near_date_dups(reviews: DataFrame, days: int = 3) -> DataFrame:

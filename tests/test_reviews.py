@@ -79,3 +79,21 @@ def test_approx_handles_empty_and_null_content(spark):
 def test_candidate_probability():
     assert lsh_candidate_probability(0.9, 10, 12) > 0.99
     assert lsh_candidate_probability(0.3, 10, 12) < 1e-4
+
+
+def test_exact_dups_emit_every_pair_of_a_group(spark):
+    from leadloom.operators.reviews import exact_duplicate_links, review_exact_dups
+    rows = [(1, "https://x.io/r/1", "Great", "Ann", "2024-01-02"),
+            (2, "https://x.io/r/1", "Great", "Ann", "2024-01-02"),
+            (3, "https://x.io/r/1", "Other", "Bob", "2024-01-03"),
+            (4, "https://x.io/r/9", "Great", "Ann", "2024-01-02"),
+            (5, "", "Great", "Ann", None),
+            (6, None, "", "Ann", "2024-01-02"),
+            (7, None, "", "Ann", "2024-01-02")]
+    df = spark.createDataFrame(rows, "review_id bigint, review_link string, content string, "
+                                     "reviewer_name string, review_date string")
+    got = {(r.review_id_a, r.review_id_b): (r.same_link, r.same_text) for r in review_exact_dups(df).collect()}
+    assert got == {(1, 2): (True, True), (1, 3): (True, False), (2, 3): (True, False),
+                   (1, 4): (False, True), (2, 4): (False, True)}
+    links = {(r.review_id_a, r.review_id_b) for r in exact_duplicate_links(df).collect()}
+    assert links == {(1, 2), (1, 3), (1, 4)}
