@@ -343,12 +343,16 @@ def review_fuzzy_dups_approx(reviews: DataFrame, threshold: float = 0.9, rows: i
     return members.unionByName(similar)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) with component the lowest node id reachable.
 
-    Iterated minimum-label propagation over both edge directions; each round
-    is checkpointed to the shared folder so lineage stays short and a lost
-    executor recomputes one round at most.
+    Minimum-label propagation over both edge directions, with pointer
+    jumping (each node also takes the label of its label), so the number of
+    rounds grows with the logarithm of the longest chain rather than its
+    length.  Each round is checkpointed to the shared folder so lineage stays
+    short and a lost executor recomputes one round at most.  Raises if the
+    labels have not settled after ``max_rounds``, rather than returning
+    partial groups.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -356,17 +360,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     labels = e.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
               .withColumnRenamed("a", "node").checkpoint()
     for _ in range(max_rounds):
-        nxt = (e.join(labels.withColumnRenamed("node", "b"), "b")
-               .groupBy("a").agg(F.min("label").alias("nl"))
-               .withColumnRenamed("a", "node")
-               .join(labels, "node")
-               .select("node", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("chg"))
+        seen = (e.join(labels.withColumnRenamed("node", "b"), "b")
+                .groupBy("a").agg(F.min("label").alias("nl"))
+                .withColumnRenamed("a", "node"))
+        step = labels.join(seen, "node").select("node", F.col("label").alias("old"),
+                                                F.least("label", "nl").alias("label"))
+        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        nxt = (step.join(hop, "label", "left")
+               .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
+               .withColumn("chg", F.col("label") < F.col("old"))
                .checkpoint())
         changed = nxt.filter("chg").limit(1).count()
         labels = nxt.select("node", "label")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
 def completeness(cols: list[str]) -> Column:

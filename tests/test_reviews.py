@@ -97,3 +97,26 @@ def test_exact_dups_emit_every_pair_of_a_group(spark):
                    (1, 4): (False, True), (2, 4): (False, True)}
     links = {(r.review_id_a, r.review_id_b) for r in exact_duplicate_links(df).collect()}
     assert links == {(1, 2), (1, 3), (1, 4)}
+
+
+def test_connected_components_on_long_chains(spark):
+    from leadloom.operators.reviews import connected_components
+    edges = [(i, i + 1) for i in range(1, 300)]          # one chain of 300 nodes
+    edges += [(1000 + i, 1000 + i + 1) for i in range(50)][::-1]
+    edges += [(5000, 4000), (4000, 3000), (7, 7)]         # reversed ids and a self loop
+    got = {r.node: r.component for r in
+           connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    assert got == {n: find(n) for n in parent}
