@@ -120,3 +120,42 @@ def test_connected_components_on_long_chains(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {n: find(n) for n in parent}
+
+
+def test_normalisation_rules(spark):
+    import datetime as dt
+
+    from leadloom.operators.reviews import review_normalize
+    d = dt.datetime(2024, 3, 10, 12, 0)
+    long_text = "word " * 700
+    rows = [
+        (1, "2024-03-05", "4", "<b>Great</b> &amp; fast", "", "http://shop.io/r/1?utm_source=x&page=2&gclid=9#top"),
+        (2, "03/05/2024", "4/5", "Use code SAVE10 for 10% off. Works well", "  Ann   Lee ", "https://shop.io/r/2?ref=abc"),
+        (3, "05.03.2024", "3.5", None, "verified user", ""),
+        (4, "March 5, 2024", "4 out of 5 stars", long_text, None, None),
+        (5, "3 days ago", "8/10", "ok", "x" * 80, " https://shop.io/r/5 "),
+        (6, "yesterday", "", "ok", "Bo", "https://shop.io/r/6"),
+        (7, "13/13/2024", "0", "ok", "Bo", "https://shop.io/r/7"),
+        (8, "", "2.5", "ok", "Bo", "https://shop.io/r/8"),
+    ]
+    df = spark.createDataFrame(
+        [(i, "product", dte, rt, c, n, "US", "store", "tool", link, d) for i, dte, rt, c, n, link in rows],
+        "review_id bigint, dataset string, review_date string, rating string, content string, reviewer_name string, "
+        "reviewer_location string, marketplace string, tool string, review_link string, collected_at timestamp")
+    got = {r.review_id: r for r in review_normalize(df).collect()}
+    assert [got[i].review_date for i in range(1, 9)] == [
+        dt.date(2024, 3, 5), dt.date(2024, 3, 5), dt.date(2024, 3, 5), dt.date(2024, 3, 5),
+        dt.date(2024, 3, 7), dt.date(2024, 3, 9), None, None]
+    day_first = {r.review_id: r.review_date for r in review_normalize(df, day_first=True).collect()}
+    assert day_first[2] == dt.date(2024, 5, 3) and day_first[3] == dt.date(2024, 3, 5)
+    assert [got[i].rating for i in range(1, 9)] == [4, 4, 4, 4, 4, None, None, 3]
+    assert got[1].content == "Great & fast"
+    assert got[2].content == "Works well"
+    assert got[3].content == ""
+    assert len(got[4].content) == 2000 and got[4].content.endswith("…")
+    assert [got[i].reviewer_name for i in (1, 2, 3, 4)] == ["Anonymous", "Ann Lee", "Anonymous", "Anonymous"]
+    assert len(got[5].reviewer_name) == 50
+    assert got[1].review_link == "https://shop.io/r/1?page=2#top"
+    assert got[2].review_link == "https://shop.io/r/2"
+    assert got[3].review_link is None and got[4].review_link is None
+    assert got[5].review_link == "https://shop.io/r/5"
