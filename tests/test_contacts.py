@@ -53,3 +53,40 @@ def test_job_change_matches_rules(spark, data_root):
             ch, conf, rule = _verdict(r.company_name, r.new_company)
             want[r.row] = (ch, round(conf, 9), rule)
         assert got == want
+
+
+def test_contact_status_priority(spark):
+    import datetime as dt
+
+    from leadloom.operators.enrichment import contact_status
+    url = "https://www.linkedin.com/in/ann-lee"
+    long_err = "Upstream gateway refused the request because the quota for this key ran out"
+    rows = [
+        (1, url, "Invalid email", None, None, None, None, None, None, None, None),
+        (2, url, "", "usable", "", True, "NewCo", "CFO", "+1 555 0100", "mobile_finder", "ann@newco.io"),
+        (3, url, "", "usable", "", False, "OldCo", "CFO", "+1 555 0101", "bulk_finder", None),
+        (4, url, "", "usable", "", True, "NewCo", None, None, None, None),
+        (5, url, "", "private", "", None, None, None, None, None, None),
+        (6, url, "", "error", "Profile not found", None, None, None, None, None, None),
+        (7, url, "", "error", "Incomplete data, please retry", None, None, None, None, None, None),
+        (8, url, "", "error", long_err, None, None, None, None, None, None),
+        (9, url, "", "usable", "", False, "OldCo", "CFO", None, None, None),
+        (10, "https://example.com/ann", "", "usable", "", True, "NewCo", "CFO", None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "row bigint, linkedin_url string, skip_reason string, profile_status string, "
+                                     "profile_error string, changed boolean, current_company string, "
+                                     "current_title string, phone string, phone_provider string, email string")
+    got = {r.row: r for r in contact_status(df, dt.date(2024, 6, 1)).collect()}
+    status = {k: r.enrichment_status for k, r in got.items()}
+    assert status == {1: "Invalid email", 2: "Email Found", 3: "Phone Found (bulk_finder)", 4: "Email Not Found",
+                      5: "Profile Private", 6: "LinkedIn Not Found", 7: "Profile Data Incomplete - Retry",
+                      8: "Error: " + long_err[:50], 9: "LinkedIn Validated", 10: "Email Not Found"}
+    assert (got[1].confirmed_linkedin, got[1].job_changed, got[1].new_email, got[1].linkedin_validation_date) == \
+        (None, None, None, None)
+    assert got[1].last_processed_date == "2024-06-01"
+    assert (got[2].confirmed_linkedin, got[2].job_changed, got[2].new_company, got[2].new_job_title) == \
+        ("Yes", "Yes", "NewCo", "CFO")
+    assert (got[4].new_company, got[4].new_job_title) == ("NewCo", "")
+    assert got[5].confirmed_linkedin is None and got[5].job_changed == "No"
+    assert (got[9].confirmed_linkedin, got[9].job_changed, got[9].new_company) == ("Yes", "No", None)
+    assert (got[10].confirmed_linkedin, got[10].job_changed) == ("No", "No")
