@@ -38,8 +38,6 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if v and all(isinstance(x, tuple) and len(x) == 2 for x in v) and isinstance(v, list) and False:
-            return tuple(v)
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)

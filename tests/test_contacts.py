@@ -90,3 +90,28 @@ def test_contact_status_priority(spark):
     assert got[5].confirmed_linkedin is None and got[5].job_changed == "No"
     assert (got[9].confirmed_linkedin, got[9].job_changed, got[9].new_company) == ("Yes", "No", None)
     assert (got[10].confirmed_linkedin, got[10].job_changed) == ("No", "No")
+
+
+def test_waterfalls(spark):
+    from leadloom.operators.enrichment import email_waterfall, phone_waterfall
+    work = spark.createDataFrame([
+        (1, "k1", "phone", "general", "Acme Inc"),
+        (2, "k2", "phone", "general", "Acme"), (2, "k2", "phone", "changer", "NewCo"),
+        (2, "k2", "email", "changer", "NewCo"),
+        (3, "k3", "phone", "general", "Acme"),
+    ], "row bigint, url_key string, kind string, pass string, company string")
+    cand = spark.createDataFrame([
+        (1, 0, "bulk_finder", "phone", "+1 555 0001", None, "k1", "acme"),
+        (2, 0, "mobile_finder", "phone", "+1 555 0002", "mobile", "k1", "acme"),
+        (3, 0, "mobile_finder", "phone", "+1 555 0003", "mobile", "k2", "acme"),
+        (4, 0, "bulk_finder", "phone", "+1 555 0004", None, "k2", "newco"),
+        (5, 0, "mobile_finder", "email", "m@newco.io", None, "k2", "newco"),
+        (6, 0, "bulk_finder", "email", "b@newco.io", None, "k2", "newco"),
+        (7, 0, "mobile_finder", "phone", "+1 555 0007", "mobile", "k3", "other"),
+    ], "seq bigint, ord int, provider string, value_kind string, value string, phone_type string, "
+       "url_key string, company_key string")
+    phones = {r.url_key: (r.phone, r.phone_type, r.provider) for r in phone_waterfall(work, cand).collect()}
+    assert phones == {"k1": ("+1 555 0002", "mobile", "mobile_finder"),
+                      "k2": ("+1 555 0004", "work", "bulk_finder")}
+    emails = {r.url_key: (r.email, r.provider) for r in email_waterfall(work, cand).collect()}
+    assert emails == {"k2": ("b@newco.io", "bulk_finder")}
