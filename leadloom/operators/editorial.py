@@ -69,7 +69,9 @@ AD_SIZES = ["1080x1080", "1200x628", "1080x1920"]
 AD_VERSIONS = ["V1", "V2"]
 
 WORD = r"[\p{L}\p{N}][\p{L}\p{N}'’-]*"
-VOWEL_GROUP = r"[aeiouyàáâãäåæèéêëìíîïòóôõöøùúûüýÿœ]+"
+VOWELS = "aeiouyàáâãäåæèéêëìíîïòóôõöøùúûüýÿœ"
+# A syllable is a group of vowels; a word of three or more is not short.
+LONG_WORD = f"(?:^| )(?:[^ {VOWELS}]*+[{VOWELS}]++){{3}}"
 
 
 def words_of(text: Column) -> Column:
@@ -156,13 +158,16 @@ def article_metrics(articles: DataFrame, keywords: DataFrame | None = None, key:
     keep = [c for c in keep if c != "text"]
     text = F.coalesce(F.col("text"), F.lit(""))
     words = words_of(text)
-    syllables = F.transform(words, lambda w: F.greatest(F.lit(1), F.regexp_count(F.lower(w), F.lit(VOWEL_GROUP))))
+    # Words of three or more vowel groups, counted by one regular expression
+    # over the space-joined words rather than one call per word; possessive
+    # quantifiers keep a run of vowels from being split into several groups.
+    long_words = F.regexp_count(F.lower(F.array_join(words, " ")), F.lit(LONG_WORD))
     closing = "|".join(re.escape(p) for p in STOCK_CLOSINGS)
     base = articles.select(
         "doc_id", *keep, *([key] if key in articles.columns and key not in ("doc_id", *keep) else []),
         text.alias("text"),
         F.size(words).alias("words"),
-        F.size(F.filter(syllables, lambda n: n <= 2)).alias("__short_words"),
+        (F.size(words) - long_words).alias("__short_words"),
         F.regexp_count(text, F.lit(r"\"[^\"\n]{20,}\"|“[^”\n]{20,}”")).alias("testimonials"),
         (F.regexp_count(text, F.lit(r"!\[[^\]]*\]\(")) + F.regexp_count(text, F.lit(r"(?i)<img\b"))).alias("images"),
         (F.regexp_count(text, F.lit(r"!\[[^\]\s][^\]]*\]\("))

@@ -135,3 +135,18 @@ def test_top_keywords(spark):
     got = {r.source: (r.primary, r.secondary) for r in
            ed.top_keywords(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
     assert got == {"a": ("ledger", ["planning"])}
+
+
+def test_short_word_share_matches_python(spark, small_dir, odd_dir):
+    vowel_groups = re.compile(f"[{ed.VOWELS}]+")
+    word = re.compile(r"[^\W_][\w'’-]*")
+    for base in (small_dir, odd_dir):
+        docs = read_table(spark, base, "documents")
+        got = {r.doc_id: (r.words, r.short_word_share) for r in ed.article_metrics(docs).collect()}
+        for r in docs.collect():
+            words = word.findall(r.text or "")
+            short = sum(1 for w in words if max(1, len(vowel_groups.findall(w.lower()))) <= 2)
+            want = short / len(words) if words else 0.0
+            n, share = got[r.doc_id]
+            # The share is rounded half up to four places.
+            assert n == len(words) and abs(share - want) <= 0.00005 + 1e-12, r.doc_id
