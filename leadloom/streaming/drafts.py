@@ -6,10 +6,14 @@ overlaid with the posts earlier batches created or updated.  Successes are
 archived and never published again; drafts with a missing image, author,
 tag or category stay in the inbox and are tried again with the next batch.
 Outputs are written per batch id, so a replayed batch rewrites only itself.
+The CMS posts and lookups may be given as functions that read them, so each
+batch sees lookups added since the last one and a retried draft can succeed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +34,16 @@ def _published(spark: SparkSession, root: str, posts_schema: T.StructType) -> Da
             .select(*posts_schema.fieldNames()))
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str, cms_posts: DataFrame, lookups: DataFrame) -> None:
+Table = DataFrame | Callable[[], DataFrame]
+
+
+def _current(table: Table) -> DataFrame:
+    return table() if callable(table) else table
+
+
+def process_batch(batch: DataFrame, batch_id: int, root: str, cms_posts: Table, lookups: Table) -> None:
     spark = batch.sparkSession
+    cms_posts, lookups = _current(cms_posts), _current(lookups)
     arrived = batch.select("doc_id", "file_name", "html", "landed_at")
     waiting = previous_state(spark, root, "inbox", batch_id, spark.createDataFrame([], arrived.schema))
     archived = read_all_batches(spark, root, "archived", T.StructType([T.StructField("doc_id", T.LongType())]))
@@ -50,7 +62,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, cms_posts: DataFra
     inbox.unpersist()
 
 
-def start(drafts: DataFrame, cms_posts: DataFrame, lookups: DataFrame, root: str, checkpoint: str,
+def start(drafts: DataFrame, cms_posts: Table, lookups: Table, root: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     writer = (drafts.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: process_batch(df, bid, root, cms_posts, lookups)))

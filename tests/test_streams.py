@@ -126,3 +126,45 @@ def test_draft_stream_publishes_once_and_retries_rejects(spark, data_root):
     for d, r in final.items():
         if not r.archived and d in first:
             assert r.attempts == 2 and r.last_batch == 1
+
+
+def test_rejected_draft_publishes_once_its_image_lands(spark, data_root):
+    from leadloom.plans import corpus
+    from leadloom.streaming import drafts as draft_stream
+    src = os.path.join(data_root, "sf0.01")
+    root = run_folder(spark, "test_draft_retry")
+    parts, landing = _land_in_parts(spark, src, "drafts", "landed_at", 2, root)
+    first = {r.doc_id for r in parts[0].select("doc_id").collect()}
+    clean_tax = {r.doc_id for r in corpus.run_taxonomy_resolve(spark, src).collect() if r.missing == 0}
+    misses = {}
+    for r in corpus.run_media_resolve(spark, src).collect():
+        if r.media_id is None:
+            misses.setdefault(r.doc_id, set()).add(r.name)
+    waiting = sorted(d for d in misses if d in first and d in clean_tax)
+    assert waiting, "the first half holds a draft rejected only for unknown images"
+    lookups = read_table(spark, src, "cms_lookups")
+    lookups.write.parquet(f"{root}/cms_lookups.parquet")
+    posts = read_table(spark, src, "cms_posts")
+
+    def current_lookups():
+        return read_table(spark, root, "cms_lookups")
+
+    parts[0].write.parquet(landing)
+    draft_stream.start(read_stream(spark, root, "drafts"), posts, current_lookups, f"{root}/out",
+                       f"{root}/ck").awaitTermination()
+    before = {r.doc_id: r for r in draft_stream.result(spark, f"{root}/out").collect()}
+    assert all(not before[d].archived for d in waiting)
+
+    top = lookups.agg(F.max("id")).first()[0]
+    names = sorted(misses[waiting[0]])
+    # Made-up media rows standing in for images uploaded after the first run.
+    added = spark.createDataFrame([(top + i + 1, "media", n, f"https://cdn.example/{i}.png", None)
+                                   for i, n in enumerate(names)], lookups.schema)
+    added.write.mode("append").parquet(f"{root}/cms_lookups.parquet")
+    parts[1].write.mode("append").parquet(landing)
+    draft_stream.start(read_stream(spark, root, "drafts"), posts, current_lookups, f"{root}/out",
+                       f"{root}/ck").awaitTermination()
+    after = {r.doc_id: r for r in draft_stream.result(spark, f"{root}/out").collect()}
+    assert after[waiting[0]].archived and after[waiting[0]].attempts == 2
+    archived = [r.doc_id for r in spark.read.parquet(f"{root}/out/outcomes").filter("archived").collect()]
+    assert len(archived) == len(set(archived))
