@@ -1,79 +1,99 @@
 """Lead intake as a stream.
 
 Submissions arrive as files.  Each micro-batch drops events already seen
-(repeated deliveries share submission_id and ts), counts lead attempts per IP
-over the last minute, validates and screens bots, then admits at most three
-leads an hour per email.  The limiters carry only the tail they need between
-batches: lead attempts of the last minute and accepted leads of the last hour.
-Accepted leads and qualifier answers are written per batch; the result joins
-each accepted lead with its latest qualifier, which may land later.
-
-Within a batch rows are decided in event-time order, so one batch over a
-whole table equals the batch job.  A row whose event time lies before rows
-decided in an earlier batch is decided against the state at hand.
+(repeated deliveries share submission_id and ts), keeps every lead attempt in
+a history table partitioned by month, and decides leads from the earliest new
+lead onward: per-IP attempts over the last minute, validation, the bot trap,
+then at most three admissions an hour per email.  A lead cannot change any
+decision made before its own time, so decisions before that point stand;
+the history of the minute before and the leads accepted in the hour before
+seed the recomputation.  Decisions are written per batch id and the latest
+decision of a lead wins, so a lead that arrives late corrects the leads after
+it, and the result equals the batch job over the same events in time order.
+Qualifier answers are written per batch and joined at the end.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import leads as ops
-from .state import previous_state, read_all_batches, write_batch
+from .state import path_exists, read_all_batches, write_batch
 
-IP_TAIL = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("ip", T.StringType()),
-                        T.StructField("ts", T.TimestampType())])
-EMAIL_TAIL = T.StructType([T.StructField("email", T.StringType()), T.StructField("ts", T.TimestampType())])
-ACCEPTED = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("ts", T.TimestampType()),
-                         T.StructField("email", T.StringType())])
+LEADS = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+                      T.StructField("ip", T.StringType()), T.StructField("name", T.StringType()),
+                      T.StructField("email", T.StringType()), T.StructField("honeypot", T.StringType()),
+                      T.StructField("month", T.DateType())])
 QUALIFIERS = T.StructType([T.StructField("lead_ref", T.LongType()), T.StructField("ts", T.TimestampType()),
                            T.StructField("submission_id", T.LongType()), T.StructField("answer", T.StringType())])
-SEEN = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("day", T.DateType())])
-MARK = T.StructType([T.StructField("max_ts", T.TimestampType())])
+SEEN = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("month", T.DateType())])
 
 
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def _since(spark: SparkSession, root: str, name: str, schema: T.StructType, lo) -> DataFrame:
+    """Rows of every batch of ``name`` with ts >= ``lo``, pruned by month partition."""
+    path = f"{root.rstrip('/')}/{name}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    got = spark.read.parquet(path)
+    # One day of margin keeps the pruning safe whatever the local time zone.
+    floor = (lo.date() - _dt.timedelta(days=1)).replace(day=1)
+    return got.filter((F.col("month") >= F.lit(floor)) & (F.col("ts") >= F.lit(lo)))
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, ip_limit: int = 5, ip_window_seconds: int = 60,
                   email_limit: int = 3, email_window_seconds: int = 3600) -> None:
-    """Decide one micro-batch and write its outputs and carried state under ``root``."""
+    """Decide one micro-batch and write its decisions and history under ``root``."""
     spark = batch.sparkSession
     events = (ops.distinct_events(batch, ops.LEAD_COLUMNS + ["form", "answer", "lead_ref"])
-              .withColumn("ts", F.col("ts").cast("timestamp")).withColumn("day", F.to_date("ts")))
-    # Repeated deliveries carry the same ts, so earlier ids are looked up on their day only.
+              .withColumn("ts", F.col("ts").cast("timestamp"))
+              .withColumn("month", F.trunc(F.to_date("ts"), "month")))
+    # Repeated deliveries carry the same ts, so earlier ids are looked up in their month only.
     seen = read_all_batches(spark, root, "seen", SEEN)
-    fresh = events.join(seen, ["submission_id", "day"], "left_anti").persist()
-    ip_tail = previous_state(spark, root, "ip_tail", batch_id, _empty(spark, IP_TAIL))
-    email_tail = previous_state(spark, root, "email_tail", batch_id, _empty(spark, EMAIL_TAIL))
-    mark = previous_state(spark, root, "mark", batch_id, _empty(spark, MARK))
-
-    leads = fresh.filter(F.col("form") == "lead")
-    cands = ops.lead_candidates(leads, ip_tail, ip_limit, ip_window_seconds).persist()
-    decided = ops.admit_per_key(cands, email_limit, email_window_seconds, history=email_tail).filter("accepted")
-    accepted = cands.join(decided.select("submission_id"), "submission_id").select("submission_id", "ts", "email")
-    write_batch(accepted, root, "accepted", batch_id)
+    fresh = events.join(seen, ["submission_id", "month"], "left_anti").persist()
+    new_leads = fresh.filter(F.col("form") == "lead").select(*LEADS.fieldNames())
+    write_batch(new_leads.repartition("month"), root, "leads", batch_id, partition_by=["month"])
     write_batch(fresh.filter((F.col("form") == "qualifier") & F.col("lead_ref").isNotNull())
                 .select("lead_ref", "ts", "submission_id", "answer"), root, "qualifiers", batch_id)
-
-    newest = (fresh.select("ts").unionByName(mark.select(F.col("max_ts").alias("ts")))
-              .agg(F.max("ts").alias("max_ts")))
-    write_batch(newest, root, "mark", batch_id)
-    newest = spark.read.parquet(f"{root}/mark/batch={batch_id}")
-    ip_keep = F.col("ts") > F.col("max_ts") - F.expr(f"INTERVAL {ip_window_seconds} SECONDS")
-    write_batch(ip_tail.unionByName(leads.select("submission_id", "ip", "ts")).crossJoin(F.broadcast(newest))
-                .filter(ip_keep).select(*IP_TAIL.fieldNames()), root, "ip_tail", batch_id)
-    email_keep = F.col("ts") > F.col("max_ts") - F.expr(f"INTERVAL {email_window_seconds} SECONDS")
-    accepted_now = spark.read.parquet(f"{root}/accepted/batch={batch_id}")
-    write_batch(email_tail.unionByName(accepted_now.select("email", "ts")).crossJoin(F.broadcast(newest))
-                .filter(email_keep).select(*EMAIL_TAIL.fieldNames()), root, "email_tail", batch_id)
-    write_batch(fresh.select("submission_id", "day").repartition("day"), root, "seen", batch_id, partition_by=["day"])
-    cands.unpersist()
+    write_batch(fresh.select("submission_id", "month").repartition("month"), root, "seen", batch_id,
+                partition_by=["month"])
     fresh.unpersist()
 
+    first = spark.read.parquet(f"{root}/leads/batch={batch_id}").agg(F.min("ts")).first()[0]
+    if first is None:
+        return
+    # Attempts of the minute before the first new lead give the IP window its context.
+    history = _since(spark, root, "leads", LEADS, first - _dt.timedelta(seconds=ip_window_seconds))
+    to_decide = history.filter(F.col("ts") >= F.lit(first))
+    context = history.filter(F.col("ts") < F.lit(first))
+    cands = ops.lead_candidates(to_decide, context, ip_limit, ip_window_seconds)
+    # Leads accepted in the hour before, by their latest decision, seed the email quota.
+    prior = _since(spark, root, "decisions", DECISIONS, first - _dt.timedelta(seconds=email_window_seconds))
+    seeds = (_latest(prior).filter(F.col("accepted") & (F.col("ts") < F.lit(first))).select("email", "ts"))
+    decided = ops.admit_per_key(cands, email_limit, email_window_seconds, history=seeds)
+    out = (to_decide.select("submission_id", "ts", ops.normalized_email().alias("email"), "month")
+           .join(decided.select("submission_id", "accepted"), "submission_id", "left")
+           .withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False))))
+    write_batch(out.repartition("month"), root, "decisions", batch_id, partition_by=["month"])
+
+
+DECISIONS = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+                          T.StructField("email", T.StringType()), T.StructField("accepted", T.BooleanType()),
+                          T.StructField("month", T.DateType())])
+
+
+def _latest(decisions: DataFrame) -> DataFrame:
+    """The decision of the latest batch per lead."""
+    if "batch" not in decisions.columns:
+        return decisions.select(*DECISIONS.fieldNames())
+    return (decisions.groupBy("submission_id")
+            .agg(F.max_by(F.struct("ts", "email", "accepted", "month"), "batch").alias("d"))
+            .select("submission_id", "d.*"))
+
 
 def start(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, **limits) -> StreamingQuery:
     """Start the intake over a stream of submission rows."""
@@ -86,7 +106,9 @@ def start(stream: DataFrame, root: str, checkpoint: str, available_now: bool = T
 def result(spark: SparkSession, root: str) -> DataFrame:
     """Accepted leads so far, each with its latest qualifier answer
     (submission_id, ts, email, answer)."""
-    accepted = read_all_batches(spark, root, "accepted", ACCEPTED)
+    path = f"{root.rstrip('/')}/decisions"
+    decisions = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], DECISIONS)
+    accepted = _latest(decisions).filter("accepted")
     quals = read_all_batches(spark, root, "qualifiers", QUALIFIERS)
     answers = (quals.groupBy(F.col("lead_ref").alias("submission_id"))
                .agg(F.max_by("answer", F.struct("ts", "submission_id")).alias("answer")))

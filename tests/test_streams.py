@@ -168,3 +168,18 @@ def test_rejected_draft_publishes_once_its_image_lands(spark, data_root):
     assert after[waiting[0]].archived and after[waiting[0]].attempts == 2
     archived = [r.doc_id for r in spark.read.parquet(f"{root}/out/outcomes").filter("archived").collect()]
     assert len(archived) == len(set(archived))
+
+
+def test_lead_stream_with_late_arrivals_matches_rules(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    root = run_folder(spark, "test_lead_stream_late")
+    # Files cut by arrival time, so late events land after newer ones.
+    parts, landing = _land_in_parts(spark, src, "submissions", "received_at", 4, root)
+    parts[0].write.parquet(landing)
+    lead_stream.start(read_stream(spark, root, "submissions"), f"{root}/out", f"{root}/ck").awaitTermination()
+    for p in parts[1:]:
+        p.write.mode("append").parquet(landing)
+    lead_stream.start(read_stream(spark, root, "submissions", max_files_per_trigger=1),
+                      f"{root}/out", f"{root}/ck").awaitTermination()
+    got = {r.submission_id: (r.email, r.answer) for r in lead_stream.result(spark, f"{root}/out").collect()}
+    assert got == _brute_leads(read_table(spark, src, "submissions").collect())
