@@ -6,7 +6,10 @@ its identity has no state or the last emission lies more than the lookback
 before it.  State lives in the checkpoint's state store, so a restarted
 query never emits an identity again inside the lookback, and it expires
 once the watermark passes the last emission plus the lookback, which keeps
-the store as small as the identities of the last 60 days.
+the store as small as the identities of the last 60 days.  Within one
+micro-batch an identity's rows are sorted together, so micro-batches are
+bounded with ``maxFilesPerTrigger`` (see ``read_stream``) rather than left to
+grow with a backlog.
 """
 
 from __future__ import annotations
