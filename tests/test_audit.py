@@ -46,3 +46,14 @@ def test_verdicts_and_reports(spark):
     assert causes[("category", "Explicit push language")][0] == 2
     seg = {r.segment: r for r in au.audit_segment_report(au.audit_rounds(pages), verified).collect()}
     assert (seg["ALL"].audited, seg["ALL"].flagged, seg["ALL"].critical) == (5, 4, 1)
+
+
+def test_fetch_fallback_takes_cheapest_success(spark):
+    long_text, short_text = "x" * 600, "x" * 100
+    rows = [("u1", 1, 10, short_text), ("u1", 2, 11, long_text), ("u1", 3, 12, long_text),
+            ("u2", 1, 20, short_text), ("u2", 2, 21, None),
+            ("u3", 2, 30, long_text), ("u3", 2, 29, long_text), ("u3", 1, 31, None)]
+    df = spark.createDataFrame(rows, "url string, tier int, fetch_id bigint, text string")
+    got = {r.url: (r.tier, r.fetch_id, r.attempts, r.to_refetch, r.next_tier)
+           for r in au.fetch_fallback(df).collect()}
+    assert got == {"u1": (2, 11, 3, False, None), "u2": (None, None, 2, True, 3), "u3": (2, 29, 3, False, None)}
