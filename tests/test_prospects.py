@@ -26,3 +26,30 @@ def test_email_formats_and_strategy_order(spark):
     keys = [k for _, _, k, *_ in sorted(got[1])]
     assert keys == ["ann.lee@acme.io", "Ann Lee Acme Corp", "Ann Lee acme.io", "acme.io", "Acme Corp jobs"]
     assert [k for _, _, k, *_ in sorted(got[3])][3] == "acme.io"
+
+
+def test_research_completeness_rule(spark):
+    import datetime as dt
+
+    from leadloom.operators.prospects import ICP_CRITERIA, research_completeness
+    full = [(c, "full", "seen") for c, _, _ in ICP_CRITERIA]
+    no_pain = [(c, "none" if part == "pain" else "full", "seen") for c, part, _ in ICP_CRITERIA]
+    base = ("Ann Lee", "ann@acme.io", "CFO at Acme", "finance", "active", "acme.io", 200, "software", "NYC",
+            "Series B", "growth", ["erp", "crm"])
+    when = dt.datetime(2024, 5, 1)
+    # Made-up research records for the test.
+    rows = [(1,) + base + (full, when),
+            (2,) + base + (no_pain, when),
+            (3,) + base[:2] + ("Analyst at Acme",) + base[3:] + (full, when),
+            (4, None, None, None, None, None, "acme.io", None, None, None, None, None, None, None, None)]
+    schema = ("prospect_id bigint, name string, email string, headline string, persona string, engagement string, "
+              "company_domain string, employees int, industry string, location string, funding string, "
+              "growth_stage string, tech_stack array<string>, "
+              "signals array<struct<criterion:string,level:string,evidence:string>>, researched_at timestamp")
+    df = spark.createDataFrame(rows, schema)
+    got = {r.prospect_id: r for r in research_completeness(df, fields_total=24).collect()}
+    assert got[1].fields_filled == 24 and got[1].complete
+    assert got[2].pain_points == 0 and not got[2].complete
+    assert not got[3].has_executive and not got[3].complete
+    assert got[4].fields_filled == 1 and not got[4].complete
+    assert not any(r.complete for r in research_completeness(df).collect())
