@@ -115,3 +115,25 @@ def test_waterfalls(spark):
                       "k2": ("+1 555 0004", "work", "bulk_finder")}
     emails = {r.url_key: (r.email, r.provider) for r in email_waterfall(work, cand).collect()}
     assert emails == {"k2": ("b@newco.io", "bulk_finder")}
+
+
+def test_enrichment_match_by_url_then_name(spark):
+    import datetime as dt
+
+    from leadloom.operators.enrichment import enrichment_match
+    when = dt.datetime(2024, 4, 1)
+    req = (None, None, None, None)
+    # Made-up finder responses for the test.
+    responses = spark.createDataFrame([
+        (1, "bulk_finder", "email", 1, req, '[{"linkedin_url": "https://www.linkedin.com/in/ann", "email": "a@x.io"}]', when),
+        (2, "bulk_finder", "email", 1, req, '{"results": [{"first_name": "Bob", "last_name": "Ray", "email": "b@x.io"}]}', when),
+        (3, "bulk_finder", "email", 1, req, '[{"first_name": "bob", "last_name": "ray", "email": "b2@x.io"}]', when),
+        (4, "mobile_finder", "phone", 1, req, '[{"first_name": "Cy", "last_name": "Day", "mobile": "+1 555"}]', when),
+    ], "seq bigint, provider string, kind string, attempt int, "
+       "request struct<url:string,first_name:string,last_name:string,company:string>, payload string, "
+       "received_at timestamp")
+    contacts = spark.createDataFrame([(2, "linkedin.com/in/ann/", "Ann", "Lee"), (3, "", "Bob", "Ray"),
+                                      (4, "", "Cy", "Day"), (5, None, None, None)],
+                                     "row bigint, linkedin_url string, first_name string, last_name string")
+    got = {r.row: (r.matched_by, r.seq, r.ord) for r in enrichment_match(contacts, responses).collect()}
+    assert got == {2: ("url", 1, 0), 3: ("name", 3, 0)}
