@@ -53,3 +53,22 @@ def test_research_completeness_rule(spark):
     assert not got[3].has_executive and not got[3].complete
     assert got[4].fields_filled == 1 and not got[4].complete
     assert not any(r.complete for r in research_completeness(df).collect())
+
+
+def test_headline_tags(spark):
+    from leadloom.operators.prospects import ROLE_PAINS, headline_tag
+    # Made-up headlines for the test.
+    rows = [(1, "VP Finance at Acme Corp | erp close automation and fp", "software"),
+            (2, "Data Engineer at Beta | pipelines dbt", None),
+            (3, "Founder", "retail"),
+            (4, None, None)]
+    got = {r.prospect_id: r for r in headline_tag(
+        spark.createDataFrame(rows, "prospect_id bigint, headline string, industry string")).collect()}
+    r = got[1]
+    assert (r.role, r.seniority, r.role_family, r.company, r.industry) == (
+        "VP Finance", "vp", "finance", "Acme Corp", "software")
+    assert r.keywords == ["close", "automation"]
+    assert r.pains == [p for f, p in ROLE_PAINS if f == "finance"]
+    assert (got[2].role_family, got[2].seniority, got[2].keywords) == ("data", None, ["pipelines"])
+    assert (got[3].role, got[3].company, got[3].role_family) == (None, None, None)
+    assert got[4].role is None and got[4].keywords == [] and got[4].pains == []
