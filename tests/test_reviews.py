@@ -159,3 +159,17 @@ def test_normalisation_rules(spark):
     assert got[2].review_link == "https://shop.io/r/2"
     assert got[3].review_link is None and got[4].review_link is None
     assert got[5].review_link == "https://shop.io/r/5"
+
+
+def test_keyword_rating_takes_harshest_phrase(spark):
+    from leadloom.operators.reviews import review_keyword_rating
+    rows = [(1, "Okay but sync is AWFUL at times", "community", ""),
+            (2, "It has issues, disappointing", "community", None),
+            (3, "Love it", "community", " "),
+            (4, "Terrible", "community", "4"),
+            (5, "terrible", "store", "")]
+    df = spark.createDataFrame([(i, "product", "tool", c, m, r) for i, c, m, r in rows],
+                               "review_id bigint, dataset string, tool string, content string, marketplace string, "
+                               "rating string")
+    got = {r.review_id: (r.keyword_rating, r.matched_phrase) for r in review_keyword_rating(df).collect()}
+    assert got == {1: (1, "awful"), 2: (2, "disappointing"), 3: (None, None)}
