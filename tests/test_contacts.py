@@ -137,3 +137,19 @@ def test_enrichment_match_by_url_then_name(spark):
                                      "row bigint, linkedin_url string, first_name string, last_name string")
     got = {r.row: (r.matched_by, r.seq, r.ord) for r in enrichment_match(contacts, responses).collect()}
     assert got == {2: ("url", 1, 0), 3: ("name", 3, 0)}
+
+
+def test_run_summary_counts_each_contact_once(spark):
+    from leadloom.operators.enrichment import run_summary
+    rows = [("Missing Email", None, None, None, None, None, False),
+            ("", "usable", "", True, "+1 555", "a@x.io", False),
+            ("", "usable", "", False, "+1 556", None, True),
+            ("", "private", "", None, None, None, False),
+            ("", "error", "Profile not returned", None, None, None, False),
+            (None, "usable", "", True, None, None, None)]
+    df = spark.createDataFrame(rows, "skip_reason string, profile_status string, profile_error string, "
+                                     "changed boolean, phone string, email string, discovered boolean")
+    r = run_summary(df).first()
+    assert (r.total, r.processed, r.skipped, r.job_changers, r.phones_found, r.emails_found) == (6, 5, 1, 2, 2, 1)
+    assert (r.errors, r.profiles_validated, r.profiles_private, r.profiles_not_found, r.profiles_discovered) == \
+        (1, 3, 1, 1, 1)
