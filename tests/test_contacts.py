@@ -153,3 +153,22 @@ def test_run_summary_counts_each_contact_once(spark):
     assert (r.total, r.processed, r.skipped, r.job_changers, r.phones_found, r.emails_found) == (6, 5, 1, 2, 2, 1)
     assert (r.errors, r.profiles_validated, r.profiles_private, r.profiles_not_found, r.profiles_discovered) == \
         (1, 3, 1, 1, 1)
+
+
+def test_enrichment_worklist_rules(spark):
+    from leadloom.operators.enrichment import enrichment_worklist
+    url = "https://www.linkedin.com/in/ann"
+    rows = [(1, url, "", "OldCo", "NewCo", False),
+            (2, url, "+1 555", "OldCo", "NewCo", True),
+            (3, url, "", "OldCo", "NewCo", True),
+            (4, "https://example.com/x", "", "OldCo", None, None),
+            (5, url, " ", "OldCo", None, False)]
+    df = spark.createDataFrame(rows, "row bigint, linkedin_url string, phone_number string, company_name string, "
+                                     "current_company string, changed boolean")
+    got = sorted((r.row, r.kind, r["pass"], r.company, r.url_key)
+                 for r in enrichment_worklist(df).collect())
+    key = "linkedin.com/in/ann"
+    assert got == [(1, "phone", "general", "OldCo", key),
+                   (2, "email", "changer", "NewCo", key), (2, "phone", "changer", "NewCo", key),
+                   (3, "email", "changer", "NewCo", key), (3, "phone", "changer", "NewCo", key),
+                   (3, "phone", "general", "OldCo", key)]
