@@ -173,3 +173,13 @@ def test_keyword_rating_takes_harshest_phrase(spark):
                                "rating string")
     got = {r.review_id: (r.keyword_rating, r.matched_phrase) for r in review_keyword_rating(df).collect()}
     assert got == {1: (1, "awful"), 2: (2, "disappointing"), 3: (None, None)}
+
+
+def test_stage_reconcile_reports_lost_and_double_keys(spark):
+    from leadloom.operators.reviews import stage_reconcile
+    before = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "review_id bigint")
+    kept = spark.createDataFrame([(1,), (2,)], "review_id bigint")
+    removed = spark.createDataFrame([(2,), (4,), (9,)], "review_id bigint")
+    got = sorted((r.review_id is None, r.review_id, r.lost, r.double)
+                 for r in stage_reconcile(before, kept, removed).collect())
+    assert got == [(False, 2, False, True), (False, 3, True, False), (True, None, True, False)]
