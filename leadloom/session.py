@@ -1,9 +1,9 @@
 """Session settings and the shared work folder.
 
 Jobs that cut lineage or keep streaming state write under the folder the
-cluster names in ``spark.checkpoint.dir``.  The library never invents a
-machine-local folder: callers that run without one (tests, a laptop) set it
-before calling in.
+cluster names in ``spark.checkpoint.dir``.  Where none is named, they use one
+below the session's warehouse, which all executors share as well; the library
+never picks a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder from ``spark.checkpoint.dir``.
 
     Read from the session configuration first, then from the SparkContext.
-    Raises when ``required`` and neither names one.
+    If neither names one, it is ``_jobs`` below the warehouse, or None where
+    the caller doesn't require a folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -58,7 +59,8 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
         if jdir.isDefined():
             path = jdir.get()
     if not path and required:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_jobs"
+        set_checkpoint_root(spark, path)
     if path:
         # RDD checkpoints need the context-level setting too.
         if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

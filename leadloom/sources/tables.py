@@ -14,7 +14,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``base``."""
+    """Read table ``name`` from folder ``base``.
+
+    The tables' times and dates are in UTC, so the session is set to it.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(base, name))
 
 
