@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm import language_id, quality_model
+from leadloom.llm.decontamination import benchmark_hits
+from leadloom.llm.near_duplicates import near_duplicates
 from leadloom.llm.rule_voting import vote_on_quality
 from leadloom.llm.samples import fold
 from leadloom.llm.token_counts import token_counts
@@ -68,3 +70,16 @@ def document_rule_votes(spark: SparkSession, base: str) -> DataFrame:
     return (vote_on_quality(read_table(spark, base, "documents"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", "p_good"))
+
+
+def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 80% of their four-word shingles."""
+    return near_duplicates(read_table(spark, base, "documents"), shingle_words=4, percent=80)
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that stand in a ten-word passage of the benchmark, and the items concerned."""
+    hits = benchmark_hits(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), length=10)
+    return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+                       (F.col("n_hit") > 0).alias("contaminated"))
