@@ -343,23 +343,22 @@ def review_fuzzy_dups_approx(reviews: DataFrame, threshold: float = 0.9, rows: i
     return members.unionByName(similar)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component the lowest node id reachable.
 
     Minimum-label propagation over both edge directions, with pointer
     jumping (each node also takes the label of its label), so the number of
     rounds grows with the logarithm of the longest chain rather than its
     length.  Each round is checkpointed to the shared folder so lineage stays
-    short and a lost executor recomputes one round at most.  Raises if the
-    labels have not settled after ``max_rounds``, rather than returning
-    partial groups.
+    short and a lost executor recomputes one round at most.  Labels only ever
+    fall, so the loop ends, once nothing changes.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = e.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
               .withColumnRenamed("a", "node").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         seen = (e.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy("a").agg(F.min("label").alias("nl"))
                 .withColumnRenamed("a", "node"))
@@ -374,7 +373,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = nxt.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
 def completeness(cols: list[str]) -> Column:
