@@ -11,8 +11,10 @@ a few in a million, which allows two short cuts when collisions are counted:
   ones, so only this prefix is merged and the long lists are skipped.
 
 Links are confirmed on the full shingle sets.  A large group of copies is
-linked through its most central member first; afterwards only sets that are
-still in different groups are compared, so its pairs are never listed.
+linked through its most central member first.  Afterwards only sets that are
+still in different groups are compared, and of those only such as have few
+shingles that no other set has: a copy too far from the centre through edits
+of its own is as far from every other copy.  So a group's pairs are never listed.
 """
 
 from __future__ import annotations
@@ -119,6 +121,19 @@ def _may_be_similar(percent: int) -> Column:
             & (differ <= most_different))
 
 
+def own_shingles(full: DataFrame) -> DataFrame:
+    """(node, own): how many shingles of a set are in no other set of ``full``."""
+    return (full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("node")).filter("sets = 1")
+            .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+
+
+def _can_share_enough(percent: int) -> Column:
+    """Whether ``a`` and ``b`` could be similar if they shared all that is not their own."""
+    most = F.least(F.expr("a.size - a.own"), F.expr("b.size - b.own"))
+    return 100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (src, dst) pairs whose full sets have ``percent`` or more of their union in common."""
     left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("x"))
@@ -162,11 +177,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     grouped = (posted.join(first, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = grouped.join(mixed.filter("low < high").select("key"), "key")
+    apart = stored(grouped.join(mixed.filter("low < high").select("key"), "key"), "apart")
+    own = own_shingles(full.join(apart.select("node").distinct(), "node", "left_semi"))
+    apart = apart.join(own, "node", "left").fillna(0, ["own"])
     first_shared = F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))
     between = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key"))
                                      & (F.col("a.component") < F.col("b.component"))
-                                     & _may_be_similar(percent) & first_shared)
+                                     & _can_share_enough(percent) & _may_be_similar(percent) & first_shared)
                .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"),
                        F.col("a.component").alias("from"), F.col("b.component").alias("to")))
     between = stored(between, "between")
