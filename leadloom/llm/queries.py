@@ -12,8 +12,11 @@ from leadloom.llm.decontamination import benchmark_hits
 from leadloom.llm.near_duplicates import near_duplicates
 from leadloom.llm.rule_voting import vote_on_quality
 from leadloom.llm.samples import fold
+from leadloom.llm.source_mixing import domain_posteriors, mix_to_targets
 from leadloom.llm.token_counts import token_counts
+from leadloom.llm.token_files import read_token_files, write_token_files
 from leadloom.llm.url_rules import Rule, judge_urls, mine_rules
+from leadloom.session import run_folder
 from leadloom.sources.tables import read_table
 
 #: Hosts and paths that the crawl's owner blocks or allows by hand.
@@ -83,3 +86,20 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+#: Wanted shares of the languages in a training mixture.
+LANGUAGE_WEIGHTS = {"en": 0.5, "fr": 0.2, "de": 0.2, "es": 0.1}
+
+
+def document_mixing_rates(spark: SparkSession, base: str) -> DataFrame:
+    """How often each document enters a mixture with the wanted language shares."""
+    domains, posteriors = domain_posteriors(read_table(spark, base, "documents"), "lang")
+    return mix_to_targets(posteriors, domains, LANGUAGE_WEIGHTS)
+
+
+def document_token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write every document's token ids to compressed files and report what is read back from them."""
+    path = run_folder(spark, "token-files")
+    write_token_files(read_table(spark, base, "documents"), tokenizer_path(), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
