@@ -60,8 +60,8 @@ def train_ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 3,
 
 
 def fit(labelled: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text",
-        rows_per_label: int = 2_500) -> np.ndarray:
-    """Fit on at most about ``rows_per_label`` whole texts of each label (0 or 1); other labels are left out.
+        rows: int = 6_000) -> np.ndarray:
+    """Fit on at most about ``rows`` whole texts labelled 0 or 1, in their natural proportion.
 
     Executors make the sparse features; the driver, which trains, receives
     those of the sample only.  Without labelled rows every weight is zero.
@@ -77,8 +77,8 @@ def fit(labelled: DataFrame, label: str, doc_id: str = "doc_id", text: str = "te
                      pa.array([x[a:b].astype(np.float32).tobytes() for a, b in cut], pa.binary())],
                     names=["place", "label", "buckets", "value"])
 
-    rows = labelled.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"), text)
-    sample = bounded(rows.filter("label in (0, 1)"), ["label"], rows_per_label)
+    known = labelled.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"), text)
+    sample = bounded(known.filter("label in (0, 1)"), [], rows)
     got = (sample.select(F.xxhash64("doc_id", text).alias("place"), "label", text)
            .mapInArrow(extract, "place long, label int, buckets binary, value binary").toArrow().sort_by("place"))
     return train_ftrl([(np.frombuffer(b, np.int32), np.frombuffer(v, np.float32), y) for b, v, y in

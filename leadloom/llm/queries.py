@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.llm import language_id, quality_model
 from leadloom.llm.decontamination import benchmark_hits
 from leadloom.llm.near_duplicates import near_duplicates
+from leadloom.llm.repeated_passages import remove_repeated_passages
 from leadloom.llm.rule_voting import vote_on_quality
 from leadloom.llm.samples import fold
 from leadloom.llm.source_mixing import domain_posteriors, mix_to_targets
@@ -103,3 +104,11 @@ def document_token_files(spark: SparkSession, base: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(read_table(spark, base, "documents"), tokenizer_path(), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    cut = remove_repeated_passages(read_table(spark, base, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
