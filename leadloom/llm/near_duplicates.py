@@ -13,7 +13,7 @@ a few in a million, which allows two short cuts when collisions are counted:
 Links are confirmed on the full shingle sets.  A large group of copies is
 linked through its most central member first.  Afterwards only sets that are
 still in different groups are compared, and of those only such as have few
-shingles that no other set has: a copy too far from the centre through edits
+shingles that no other group has: a copy too far from the centre through edits
 of its own is as far from every other copy.  So a group's pairs are never listed.
 """
 
@@ -112,20 +112,24 @@ def rarest_postings(sets: DataFrame) -> DataFrame:
     return own.select("node", "weight", keys.alias("keys")).withColumn("key", F.explode("keys"))
 
 
+def _differing_bits() -> Column:
+    return sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
+
+
 def _may_be_similar(percent: int) -> Column:
     """Whether sizes and sketches of ``a`` and ``b`` allow the similarity (misses 3 in a million)."""
     bits, agree = 64 * SKETCH_WORDS, (1 + percent / 100) / 2
     most_different = int(bits * (1 - agree) + 4.5 * (bits * agree * (1 - agree)) ** 0.5)
-    differ = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
     return ((100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-            & (differ <= most_different))
+            & (_differing_bits() <= most_different))
 
 
-def own_shingles(full: DataFrame) -> DataFrame:
-    """(node, own): how many shingles of a set are in no other set of ``full``."""
-    return (full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-            .agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("node")).filter("sets = 1")
-            .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+def own_shingles(grouped: DataFrame) -> DataFrame:
+    """(node, own): how many shingles of a set are in no set of another ``component``."""
+    held = grouped.select("node", "component", F.explode("shingles").alias("shingle"))
+    own = (held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+           .filter("low = high").select("shingle"))
+    return held.join(own, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
 
 
 def _can_share_enough(percent: int) -> Column:
@@ -143,6 +147,12 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("src", "dst"))
 
 
+def _joined(between: DataFrame, pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) components that are linked by one of the ``pairs``."""
+    links = between.join(confirm(pairs, full, percent), ["src", "dst"])
+    return links.select(F.col("from").alias("src"), F.col("to").alias("dst")).distinct()
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, kept.
@@ -178,22 +188,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                .withColumn("component", F.coalesce("component", "node")))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = stored(grouped.join(mixed.filter("low < high").select("key"), "key"), "apart")
-    own = own_shingles(full.join(apart.select("node").distinct(), "node", "left_semi"))
+    own = own_shingles(full.join(apart.select("node", "component").distinct(), "node"))
     apart = apart.join(own, "node", "left").fillna(0, ["own"])
     first_shared = F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))
     between = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key"))
                                      & (F.col("a.component") < F.col("b.component"))
                                      & _can_share_enough(percent) & _may_be_similar(percent) & first_shared)
                .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"),
-                       F.col("a.component").alias("from"), F.col("b.component").alias("to")))
+                       F.col("a.component").alias("from"), F.col("b.component").alias("to"),
+                       _differing_bits().alias("apart")))
     between = stored(between, "between")
-    joined = between.join(confirm(between.select("src", "dst"), full, percent), ["src", "dst"])
-    second = connected_components(joined.select(F.col("from").alias("src"), F.col("to").alias("dst")))
-    second = second.select(F.col("node").alias("component"), F.col("component").alias("larger"))
+    # The likeliest pair of two groups goes first; if it joins them, their other pairs need no look.
+    likeliest = between.groupBy("from", "to").agg(F.min(F.struct("apart", "src", "dst")).alias("pair"))
+    joined = stored(_joined(between, likeliest.select("pair.src", "pair.dst"), full, percent), "joined")
+    second = stored(connected_components(joined), "components")
+    one, other = (second.select(F.col("node").alias(side), F.col("component").alias(f"{side}_now")) for side in ("from", "to"))
+    rest = (between.join(one, "from", "left").join(other, "to", "left")
+            .filter(F.coalesce("from_now", "from") != F.coalesce("to_now", "to")))
+    last = connected_components(joined.unionByName(_joined(between, rest.select("src", "dst"), full, percent)))
+    last = last.select(F.col("node").alias("component"), F.col("component").alias("larger"))
 
     merged = (sets.select(*whole_set, "node").join(first, "node", "left")
               .withColumn("component", F.coalesce("component", "node"))
-              .join(second, "component", "left").select(*whole_set, F.coalesce("larger", "component").alias("component")))
+              .join(last, "component", "left").select(*whole_set, F.coalesce("larger", "component").alias("component")))
     component = F.coalesce("component", "doc_id")
     return (signed.drop("signature").join(merged, whole_set, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
