@@ -30,7 +30,7 @@ from leadloom.llm.textarrays import Texts, chunks, prefix_hash, runs, span_hash
 
 def anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     """(anchor hash, whole run's hash, first passage, end of passages) of each run, as positions in the chunk."""
-    n, piece = len(texts.data), max(1, length // 3)
+    n, piece = len(texts.data), max(1, length // 2)
     if n < length:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
     prefix = prefix_hash(texts.data)
