@@ -32,6 +32,8 @@ DEFAULT_PHRASES = [
     ("bidirectional", "Bidirectional/two-way sync", "MEDIUM"),
 ]
 CONTEXT_CHARS = 200
+# Characters before and after a hit's start that its verdict looks at.
+PASSAGE_REACH = 150
 ROUND_SIZE = 250
 # Context cues of the false-positive causes, tested in this order.
 FALSE_POSITIVE_CUES = [
@@ -64,9 +66,11 @@ def _occurrences(line_lower: Column, phrase: Column) -> Column:
 
 
 def claim_scan(pages: DataFrame, phrases: Sequence[tuple[str, str, str]] = tuple(DEFAULT_PHRASES),
-               text_col: str = "html") -> DataFrame:
+               text_col: str = "html", for_verdict: bool = False) -> DataFrame:
     """Every hit of every phrase: page_id, line, offset, phrase, category, severity, context.
 
+    With ``for_verdict`` also ``passage``, the words around the hit, and ``line_key``.
+
     The phrase list is a literal array (bounded by the caller); lines are
     exploded per page with no shuffle.
     """
@@ -81,37 +85,54 @@ def claim_scan(pages: DataFrame, phrases: Sequence[tuple[str, str, str]] = tuple
                         F.explode(F.filter(lex, lambda e: F.contains(low, e["needle"]))).alias("p"))
     found = hits.select("page_id", "idx", "text", "p.*",
                         F.explode(_occurrences(F.lower(F.col("text")), F.col("p.needle"))).alias("offset"))
+    extra = [words_around(F.col("text"), F.col("offset")).alias("passage"),
+             line_key(F.col("text")).alias("line_key")] if for_verdict else []
     return found.select("page_id", (F.col("idx") + 1).cast("int").alias("line"), F.col("offset").cast("int"),
                         "phrase", "category", "severity",
-                        F.substring(F.trim(F.col("text")), 1, CONTEXT_CHARS).alias("context"))
+                        F.substring(F.trim(F.col("text")), 1, CONTEXT_CHARS).alias("context"), *extra)
+
+
+def line_key(line: Column) -> Column:
+    """Identifies a whole line, however long, by its trimmed text."""
+    return F.xxhash64(F.trim(line))
+
+
+def words_around(line: Column, offset: Column, reach: int = PASSAGE_REACH) -> Column:
+    """Text around a hit without tags, also without those that the cut-out begins or ends in."""
+    first = F.greatest(offset - reach, F.lit(0))
+    near = F.substring(line, first + 1, offset - first + reach)
+    return F.regexp_replace(F.regexp_replace(near, r"^[^<>]*>|<[^>]*(>|$)", " "), r"\s+", " ")
 
 
 def claim_verify(findings: DataFrame, pages: DataFrame, capabilities: Sequence[str] = (),
                  text_col: str = "html") -> DataFrame:
     """Give each finding a verdict: supported, a false-positive cause, or critical.
 
+    ``findings`` come from ``claim_scan`` with ``for_verdict``: a claim is judged
+    by the words around it, not by the start of its line or by HTML attributes.
+
     A line that appears on more than half of all pages is boilerplate and
     counts as a generic testimonial.  ``capabilities`` lists categories the
     product really supports.
     """
     n_pages = pages.select("page_id").distinct().count()
     # Only lines that carry a finding can make it boilerplate, so page lines
-    # meet the (far smaller) set of finding contexts before any counting.
-    contexts = findings.select("context").distinct()
+    # meet the (far smaller) set of finding lines before any counting.
+    keys = findings.select("line_key").distinct()
     lines = (pages.select("page_id", F.explode(F.split(F.col(text_col), "\n")).alias("l"))
-             .select("page_id", F.substring(F.trim(F.col("l")), 1, CONTEXT_CHARS).alias("context"))
-             .join(contexts, "context", "left_semi"))
-    boiler = (lines.groupBy("context").agg(F.count_distinct("page_id").alias("n"))
+             .select("page_id", line_key(F.col("l")).alias("line_key"))
+             .join(keys, "line_key", "left_semi"))
+    boiler = (lines.groupBy("line_key").agg(F.count_distinct("page_id").alias("n"))
               .filter(F.col("n") > F.lit(n_pages * BOILERPLATE_SHARE))
-              .select("context", F.lit(True).alias("__boiler")))
-    f = findings.join(boiler, "context", "left")
+              .select("line_key", F.lit(True).alias("__boiler")))
+    f = findings.join(boiler, "line_key", "left")
     verdict = F.when(F.col("category").isin(list(capabilities)), F.lit("supported")) \
                .when(F.coalesce(F.col("__boiler"), F.lit(False)), F.lit("generic testimonial"))
     for name, cue in FALSE_POSITIVE_CUES:
-        verdict = verdict.when(F.col("context").rlike(cue), F.lit(name))
+        verdict = verdict.when(F.col("passage").rlike(cue), F.lit(name))
     verdict = verdict.otherwise(F.lit("critical"))
     return f.withColumn("verdict", verdict).withColumn(
-        "false_positive", ~F.col("verdict").isin("critical", "supported")).drop("__boiler")
+        "false_positive", ~F.col("verdict").isin("critical", "supported")).drop("__boiler", "line_key", "passage")
 
 
 def segment_of(position: Column, total: Column, segments=tuple(DEFAULT_SEGMENTS)) -> Column:

@@ -22,14 +22,14 @@ MAX_POST_AGE_DAYS = 30
 # Removal reasons, in the order they are tested.
 REMOVAL_REASONS = ["unsupported platform", "off topic", "already answered", "too old", "locked"]
 
-# Thread types with the reply strategy each one calls for.
+# What to do in a thread of each type, unless the caller has a playbook of their own.
 THREAD_STRATEGIES = [
-    ("ACTIVE_ENGAGED", "Match thread energy, add value to conversation"),
-    ("TECHNICAL_DEEP", "Lead with technical specifics, product as solution"),
-    ("CASUAL_BRIEF", "Keep response concise and conversational"),
-    ("PROMOTIONAL_SENSITIVE", "Help first, product mention at end only"),
-    ("SOLUTION_CROWDED", "Acknowledge existing answers, position as alternative"),
-    ("DEAD_THREAD", "Skip or minimal response"),
+    ("ACTIVE_ENGAGED", "join: answer the author's last question"),
+    ("TECHNICAL_DEEP", "explain: give steps that can be tried out"),
+    ("CASUAL_BRIEF", "answer: two sentences at most"),
+    ("PROMOTIONAL_SENSITIVE", "help: name no product"),
+    ("SOLUTION_CROWDED", "compare: say when the accepted fix is not enough"),
+    ("DEAD_THREAD", "skip"),
 ]
 SOLUTION_CROWDED_MIN = 3
 TECHNICAL_MEAN_WORDS = 80
@@ -101,19 +101,19 @@ def relevance_report(triaged: DataFrame) -> DataFrame:
     ).withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("relevance").desc())).cast("int"))
 
 
-def thread_profile(posts: DataFrame, comments: DataFrame, top_k: int = 5) -> DataFrame:
-    """Summarise each thread's top comments and assign a thread type and strategy.
+def thread_profile(posts: DataFrame, comments: DataFrame,
+                   strategies: Sequence[tuple[str, str]] = tuple(THREAD_STRATEGIES)) -> DataFrame:
+    """Summarise all comments of each thread and assign a thread type and its strategy.
+
+    ``strategies`` pairs thread types with what to do in them.
 
     First match wins: no comments is DEAD_THREAD; any pushback is
     PROMOTIONAL_SENSITIVE; three or more solutions is SOLUTION_CROWDED; an
     author reply is ACTIVE_ENGAGED; a mean reply of 80+ words is
     TECHNICAL_DEEP; anything else is CASUAL_BRIEF.
     """
-    top = top_comments(comments, top_k).select("post_id", "comment_id")
-    detail = comments.select("comment_id", "text", "is_author", "is_solution", "is_pushback")
     words = F.coalesce(F.regexp_count(F.col("text"), F.lit(r"\S+")), F.lit(0))
-    stats = (top.join(detail, "comment_id")
-             .groupBy("post_id")
+    stats = (comments.filter("post_id is not null").groupBy("post_id")
              .agg(F.count(F.lit(1)).alias("n_comments"),
                   F.avg(words).alias("mean_words"),
                   F.count_if(F.coalesce(F.col("is_solution"), F.lit(False))).alias("n_solutions"),
@@ -127,9 +127,9 @@ def thread_profile(posts: DataFrame, comments: DataFrame, top_k: int = 5) -> Dat
              .when(F.col("author_replied"), F.lit("ACTIVE_ENGAGED"))
              .when(F.col("mean_words") >= TECHNICAL_MEAN_WORDS, F.lit("TECHNICAL_DEEP"))
              .otherwise(F.lit("CASUAL_BRIEF")))
-    strategies = posts.sparkSession.createDataFrame(THREAD_STRATEGIES, "thread_type string, strategy string")
+    playbook = posts.sparkSession.createDataFrame(list(strategies), "thread_type string, strategy string")
     return (prof.withColumn("n_comments", n.cast("bigint"))
             .withColumn("thread_type", ttype)
-            .join(F.broadcast(strategies), "thread_type", "left")
+            .join(F.broadcast(playbook), "thread_type", "left")
             .select("post_id", "forum", "n_comments", "mean_words", "n_solutions", "author_replied",
                     "pushback", "thread_type", "strategy"))

@@ -22,7 +22,6 @@ from ..sources.responses import _payload_shape, payload_records, response_scan
 FINDER_PROVIDERS = ["bulk_finder", "mobile_finder"]
 VALID_EMAIL_STATUSES = ["valid", "valid_catch_all"]
 MIN_PHONE_DIGITS = 10
-ERROR_CUT = 50
 
 
 def _j(path: str) -> Column:
@@ -184,7 +183,7 @@ def contact_status(enriched: DataFrame, as_of: _dt.date) -> DataFrame:
     profile_status = (F.when(private, F.lit("Profile Private"))
                       .when(F.lower(err).contains("not found"), F.lit("LinkedIn Not Found"))
                       .when(F.lower(err).contains("retry"), F.lit("Profile Data Incomplete - Retry"))
-                      .when(~usable, F.concat(F.lit("Error: "), F.substring(err, 1, ERROR_CUT)))
+                      .when(~usable, F.concat(F.lit("Error: "), err))
                       .when(valid, F.lit("LinkedIn Validated"))
                       .otherwise(F.lit("No LinkedIn URL")))
     changed = F.coalesce(F.col("changed"), F.lit(False))

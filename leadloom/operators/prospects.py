@@ -220,7 +220,7 @@ def headline_tag(prospects: DataFrame) -> DataFrame:
     role = F.trim(F.regexp_extract(h, r"^(.*?) at ", 1))
     company = F.trim(F.regexp_extract(h, r" at ([^|]+)", 1))
     keywords = F.filter(F.split(F.lower(F.trim(F.regexp_extract(h, r"\|(.*)$", 1))), r"\s+"),
-                        lambda w: F.length(w) > 3)
+                        lambda w: w.rlike(r"[\p{L}\p{N}]{2}"))
 
     def first_match(table):
         out = F.lit(None).cast("string")

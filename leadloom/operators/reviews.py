@@ -17,9 +17,7 @@ from ..functions.ordering import global_position
 from ..functions.text import collapse_ws, is_blank
 from ..session import checkpoint_root
 
-MAX_CONTENT_CHARS = 2000
 MAX_NAME_CHARS = 50
-ELLIPSIS = "…"
 ANONYMOUS = "Anonymous"
 # Reviewer names that stand for no one in particular (compared lower-cased).
 ANONYMOUS_NAMES = ["anonymous", "anon", "verified user", "verified reviewer", "a user", "user", "guest", "n/a"]
@@ -112,7 +110,7 @@ def fix_mojibake(c: Column) -> Column:
 
 
 def clean_content(c: Column) -> Column:
-    """Strip tags and entities, drop injected promotions, repair encoding, cut to 2,000."""
+    """Strip tags and entities, drop injected promotions, repair encoding; the whole text is kept."""
     x = fix_mojibake(F.coalesce(c, F.lit("")))
     x = F.regexp_replace(x, r"<[^>]*>", " ")
     for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
@@ -121,14 +119,13 @@ def clean_content(c: Column) -> Column:
     x = F.replace(x, F.lit("&amp;"), F.lit("&"))
     x = F.regexp_replace(x, PROMO_PATTERN, "")
     x = collapse_ws(x)
-    return F.when(F.length(x) > MAX_CONTENT_CHARS,
-                  F.concat(F.substring(x, 1, MAX_CONTENT_CHARS - 1), F.lit(ELLIPSIS))).otherwise(x)
+    return x
 
 
 def clean_name(c: Column) -> Column:
     n = collapse_ws(F.coalesce(c, F.lit("")))
     anon = (n == "") | F.lower(n).isin(ANONYMOUS_NAMES)
-    return F.when(anon, F.lit(ANONYMOUS)).otherwise(F.substring(n, 1, MAX_NAME_CHARS))
+    return F.when(anon, F.lit(ANONYMOUS)).otherwise(n)
 
 
 def clean_link(c: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audit as ops
-from ..session import run_folder
+from ..session import checkpoint_root, run_folder
 from ..sources.tables import read_table
 
 
@@ -18,7 +18,9 @@ def _pages(spark: SparkSession, base: str) -> DataFrame:
 def _verified(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     pages = _pages(spark, base)
     findings = ops.claim_scan(pages)
-    return pages, findings, ops.claim_verify(findings, pages)
+    verified = ops.claim_verify(ops.claim_scan(pages, for_verdict=True), pages)
+    checkpoint_root(spark)
+    return pages, findings, verified.checkpoint()
 
 
 def run_claim_scan(spark: SparkSession, base: str) -> DataFrame:

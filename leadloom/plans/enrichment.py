@@ -277,7 +277,7 @@ def profile_url_discover(contacts: DataFrame, search_pages: DataFrame) -> DataFr
              .groupBy("search_key").agg(F.min_by("profile_url", "page_id").alias("profile_url")))
     c = contacts.filter(~is_blank(F.col("first_name")) & ~is_blank(F.col("last_name"))
                         & ~profile_url_valid(F.col("linkedin_url")))
-    ckey = F.lower(F.concat_ws(" ", F.trim(F.col("first_name")), F.trim(F.col("last_name")), F.trim(F.col("company_name"))))
+    ckey = F.lower(F.trim(F.concat_ws(" ", F.trim(F.col("first_name")), F.trim(F.col("last_name")), F.trim(F.col("company_name")))))
     return (c.select("row", ckey.alias("search_key")).join(pages, "search_key")
             .select("row", F.col("profile_url").alias("linkedin_url"), F.lit(True).alias("discovered")))
 

@@ -81,7 +81,7 @@ def issue_scan(mentions: DataFrame, seen: DataFrame, as_of, days_back: int = ops
     severity of the mention's issue, falling back to its own label.
     """
     screened = ops.issue_screen(mentions, as_of, days_back, keep_columns=True)
-    corroborated = ops.issue_corroborate(mentions).select(
+    corroborated = ops.issue_corroborate(screened).select(
         "title_key", "issue_date", F.col("severity").alias("__issue_sev"), "n_sources")
     new, next_seen = ops.issue_new_only(screened.select("mention_id", "url", "issue_date", "found_at")
                                         .dropDuplicates(["mention_id"]), seen)

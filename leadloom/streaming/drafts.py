@@ -23,12 +23,12 @@ from ..plans.corpus import publish
 from .state import path_exists, previous_state, read_all_batches, write_batch
 
 
-def _published(spark: SparkSession, root: str, posts_schema: T.StructType) -> DataFrame:
+def _published(spark: SparkSession, root: str, posts_schema: T.StructType, before: int) -> DataFrame:
     """Latest version of each post written by earlier batches."""
     path = f"{root}/posts"
     if not path_exists(spark, path):
         return spark.createDataFrame([], posts_schema)
-    got = spark.read.parquet(path)
+    got = spark.read.schema(posts_schema).parquet(path).filter(F.col("batch") < before)
     latest = Window.partitionBy("id").orderBy(F.col("batch").desc())
     return (got.withColumn("__r", F.row_number().over(latest)).filter("__r = 1")
             .select(*posts_schema.fieldNames()))
@@ -46,10 +46,10 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, cms_posts: Table,
     cms_posts, lookups = _current(cms_posts), _current(lookups)
     arrived = batch.select("doc_id", "file_name", "html", "landed_at")
     waiting = previous_state(spark, root, "inbox", batch_id, spark.createDataFrame([], arrived.schema))
-    archived = read_all_batches(spark, root, "archived", T.StructType([T.StructField("doc_id", T.LongType())]))
+    archived = read_all_batches(spark, root, "archived", T.StructType([T.StructField("doc_id", T.LongType())]), before=batch_id)
     inbox = (waiting.unionByName(arrived).dropDuplicates(["doc_id"])
              .join(archived, "doc_id", "left_anti").persist())
-    earlier = _published(spark, root, cms_posts.schema)
+    earlier = _published(spark, root, cms_posts.schema, batch_id)
     existing = cms_posts.join(earlier.select("id"), "id", "left_anti").unionByName(earlier)
     outcome, merged = publish(inbox, existing, lookups)
     outcome = outcome.withColumn("batch_id", F.lit(batch_id)).persist()

@@ -34,12 +34,12 @@ QUALIFIERS = T.StructType([T.StructField("lead_ref", T.LongType()), T.StructFiel
 SEEN = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("month", T.DateType())])
 
 
-def _since(spark: SparkSession, root: str, name: str, schema: T.StructType, lo) -> DataFrame:
-    """Rows of every batch of ``name`` with ts >= ``lo``, pruned by month partition."""
+def _since(spark: SparkSession, root: str, name: str, schema: T.StructType, lo, before: int) -> DataFrame:
+    """Rows of the batches below ``before`` of ``name`` with ts >= ``lo``, pruned by month partition."""
     path = f"{root.rstrip('/')}/{name}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    got = spark.read.parquet(path)
+    got = spark.read.schema(schema).parquet(path).filter(F.col("batch") < before)
     # One day of margin keeps the pruning safe whatever the local time zone.
     floor = (lo.date() - _dt.timedelta(days=1)).replace(day=1)
     return got.filter((F.col("month") >= F.lit(floor)) & (F.col("ts") >= F.lit(lo)))
@@ -53,7 +53,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, ip_limit: int = 5,
               .withColumn("ts", F.col("ts").cast("timestamp"))
               .withColumn("month", F.trunc(F.to_date("ts"), "month")))
     # Repeated deliveries carry the same ts, so earlier ids are looked up in their month only.
-    seen = read_all_batches(spark, root, "seen", SEEN)
+    seen = read_all_batches(spark, root, "seen", SEEN, before=batch_id)
     fresh = events.join(seen, ["submission_id", "month"], "left_anti").persist()
     new_leads = fresh.filter(F.col("form") == "lead").select(*LEADS.fieldNames())
     write_batch(new_leads.repartition("month"), root, "leads", batch_id, partition_by=["month"])
@@ -63,16 +63,16 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, ip_limit: int = 5,
                 partition_by=["month"])
     fresh.unpersist()
 
-    first = spark.read.parquet(f"{root}/leads/batch={batch_id}").agg(F.min("ts")).first()[0]
+    first = spark.read.schema(LEADS).parquet(f"{root}/leads/batch={batch_id}").agg(F.min("ts")).first()[0]
     if first is None:
         return
     # Attempts of the minute before the first new lead give the IP window its context.
-    history = _since(spark, root, "leads", LEADS, first - _dt.timedelta(seconds=ip_window_seconds))
+    history = _since(spark, root, "leads", LEADS, first - _dt.timedelta(seconds=ip_window_seconds), batch_id + 1)
     to_decide = history.filter(F.col("ts") >= F.lit(first))
     context = history.filter(F.col("ts") < F.lit(first))
     cands = ops.lead_candidates(to_decide, context, ip_limit, ip_window_seconds)
     # Leads accepted in the hour before, by their latest decision, seed the email quota.
-    prior = _since(spark, root, "decisions", DECISIONS, first - _dt.timedelta(seconds=email_window_seconds))
+    prior = _since(spark, root, "decisions", DECISIONS, first - _dt.timedelta(seconds=email_window_seconds), batch_id)
     seeds = (_latest(prior).filter(F.col("accepted") & (F.col("ts") < F.lit(first))).select("email", "ts"))
     decided = ops.admit_per_key(cands, email_limit, email_window_seconds, history=seeds)
     out = (to_decide.select("submission_id", "ts", ops.normalized_email().alias("email"), "month")

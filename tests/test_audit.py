@@ -35,7 +35,7 @@ def test_claim_scan_finds_every_hit(spark):
 
 def test_verdicts_and_reports(spark):
     pages = spark.createDataFrame(PAGES, "page_id bigint, url string, html string")
-    verified = au.claim_verify(au.claim_scan(pages), pages)
+    verified = au.claim_verify(au.claim_scan(pages, for_verdict=True), pages)
     v = {(r.page_id, r.line, r.phrase): r.verdict for r in verified.collect()}
     assert v[(1, 2, "push data back")] == "critical"
     assert v[(2, 1, "two-way sync")] == "generic testimonial"
@@ -57,3 +57,13 @@ def test_fetch_fallback_takes_cheapest_success(spark):
     got = {r.url: (r.tier, r.fetch_id, r.attempts, r.to_refetch, r.next_tier)
            for r in au.fetch_fallback(df).collect()}
     assert got == {"u1": (2, 11, 3, False, None), "u2": (None, None, 2, True, 3), "u3": (2, 29, 3, False, None)}
+
+
+def test_a_claim_deep_in_a_line_is_judged_by_its_own_words(spark):
+    # Made-up pages: attributes hold quotes, and the line starts with an unrelated quotation.
+    header = '<p class="top">“Great”, a customer said.</p>' + "<i>plain words</i> " * 40
+    pages = spark.createDataFrame([
+        (1, header + '<p class="a">We write back to your ledger.</p>'),
+        (2, '<p>“They write back at once”, a customer said.</p>')], "page_id long, html string")
+    verified = au.claim_verify(au.claim_scan(pages, for_verdict=True), pages)
+    assert {r.page_id: r.verdict for r in verified.collect()} == {1: "critical", 2: "generic testimonial"}

@@ -22,7 +22,7 @@ def test_thread_types(spark):
     got = {r.post_id: (r.thread_type, r.n_comments) for r in thread_profile(posts, comments).collect()}
     assert got == {1: ("DEAD_THREAD", 0), 2: ("PROMOTIONAL_SENSITIVE", 2), 3: ("SOLUTION_CROWDED", 3),
                    4: ("ACTIVE_ENGAGED", 1), 5: ("TECHNICAL_DEEP", 2), 6: ("CASUAL_BRIEF", 1),
-                   7: ("CASUAL_BRIEF", 5)}
+                   7: ("PROMOTIONAL_SENSITIVE", 6)}
 
 
 def test_top_comments_ties_and_nulls(spark):

@@ -67,7 +67,7 @@ def test_headline_tags(spark):
     r = got[1]
     assert (r.role, r.seniority, r.role_family, r.company, r.industry) == (
         "VP Finance", "vp", "finance", "Acme Corp", "software")
-    assert r.keywords == ["close", "automation"]
+    assert r.keywords == ["erp", "close", "automation", "and", "fp"]
     assert r.pains == [p for f, p in ROLE_PAINS if f == "finance"]
     assert (got[2].role_family, got[2].seniority, got[2].keywords) == ("data", None, ["pipelines"])
     assert (got[3].role, got[3].company, got[3].role_family) == (None, None, None)

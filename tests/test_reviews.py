@@ -152,9 +152,9 @@ def test_normalisation_rules(spark):
     assert got[1].content == "Great & fast"
     assert got[2].content == "Works well"
     assert got[3].content == ""
-    assert len(got[4].content) == 2000 and got[4].content.endswith("…")
+    assert len(got[4].content) > 2000 and not got[4].content.endswith("…")
     assert [got[i].reviewer_name for i in (1, 2, 3, 4)] == ["Anonymous", "Ann Lee", "Anonymous", "Anonymous"]
-    assert len(got[5].reviewer_name) == 50
+    assert len(got[5].reviewer_name) == 80
     assert got[1].review_link == "https://shop.io/r/1?page=2#top"
     assert got[2].review_link == "https://shop.io/r/2"
     assert got[3].review_link is None and got[4].review_link is None

@@ -183,3 +183,14 @@ def test_lead_stream_with_late_arrivals_matches_rules(spark, data_root):
                       f"{root}/out", f"{root}/ck").awaitTermination()
     got = {r.submission_id: (r.email, r.answer) for r in lead_stream.result(spark, f"{root}/out").collect()}
     assert got == _brute_leads(read_table(spark, src, "submissions").collect())
+
+
+def test_a_lead_batch_run_again_changes_nothing(spark, small_dir):
+    root = run_folder(spark, "test_lead_replay")
+    parts, _ = _land_in_parts(spark, small_dir, "submissions", "received_at", 2, root)
+    for batch_id, part in enumerate(parts):
+        lead_stream.process_batch(part, batch_id, root)
+        first = sorted(map(tuple, lead_stream.result(spark, root).collect()), key=str)
+        lead_stream.process_batch(part, batch_id, root)
+        assert sorted(map(tuple, lead_stream.result(spark, root).collect()), key=str) == first
+    assert first
