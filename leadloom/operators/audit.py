@@ -9,7 +9,9 @@ over the findings.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -199,3 +201,34 @@ def fetch_fallback(fetches: DataFrame, min_chars: int = 500) -> DataFrame:
     return per.select("url", F.col("best.tier").alias("tier"), F.col("best.fetch_id").alias("fetch_id"), "attempts",
                       F.col("best").isNull().alias("to_refetch"),
                       F.when(F.col("best").isNull(), F.col("__top") + 1).alias("next_tier"))
+
+
+# Phrases of product claims whose passages are to be rewritten.
+REWRITE_PHRASES = ["push data back", "write back", "two-way sync", "bulk update", "bulk edit", "mass update",
+                   "import to ERP", "push to ERP", "journal entry creation", "purchase order import", "bidirectional",
+                   "two-way"]
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def claiming_passages(pages: DataFrame, phrases: Sequence[str] = tuple(REWRITE_PHRASES)) -> DataFrame:
+    """(page_id, url, passage, alone): each distinct passage of a page that makes a listed claim.
+
+    A passage is a line with its white space made even; ``alone`` says that
+    the page holds no other one.
+    """
+    even = F.transform(F.split("content", "\n"), lambda x: F.trim(F.regexp_replace(x, r"[ \t\r]+", " ")))
+    claims = F.array_distinct(F.filter(even, lambda x: reduce(
+        Column.__or__, [F.contains(_ascii_lower(x), F.lit(p.lower())) for p in phrases])))
+    return (pages.select("page_id", "url", claims.alias("claims"))
+            .select("page_id", "url", F.explode("claims").alias("passage"), (F.size("claims") == 1).alias("alone")))
+
+
+def remediation_list(passages: DataFrame, phrases: Sequence[str] = tuple(REWRITE_PHRASES)) -> DataFrame:
+    """(passage, phrases, pages, pages_cleared): what each passage claims, and how many pages rewriting it clears."""
+    said = F.array_compact(F.array(*[F.when(F.contains(_ascii_lower(F.col("passage")), F.lit(p.lower())), F.lit(p))
+                                     for p in sorted(phrases)]))
+    return (passages.groupBy("passage").agg(F.count(F.lit(1)).alias("pages"), F.count_if("alone").alias("pages_cleared"))
+            .select("passage", said.alias("phrases"), "pages", "pages_cleared"))

@@ -1,9 +1,7 @@
-"""Editorial checks on written content: sentence rhythm, article metrics,
-outline structure, rubric gates, research citations, insight rollups and
-asset coverage.
+"""Editorial checks on written content: sentence rhythm, article metrics and keywords.
 
 Every per-document check is a row-wise expression over arrays derived from
-the text (sentences, words, headings), so it runs inside the scan's stage
+the text (sentences, words), so it runs inside the scan's stage
 with no shuffle, whatever the number of documents.  Only keyword statistics
 across documents aggregate, and they combine map-side before the shuffle.
 """
@@ -36,38 +34,6 @@ PRIMARY_DENSITY = (0.5, 1.5)
 SECONDARY_MENTIONS = (2, 4)
 SHORT_WORD_SHARE = (0.80, 0.90)
 
-# Sections each blog format must contain, as heading phrases.
-FORMAT_SECTIONS = {
-    "direct_comparison": ["Introduction", "What Sets Them Apart", "Head-to-Head", "The Verdict"],
-    "third_party_comparison": ["Introduction", "Overview", "Head-to-Head", "Limitations Both Share",
-                               "Better", "The Verdict"],
-}
-
-# Rubrics: section maximums and pass rules.  Ads pass at 31 of 34;
-# messaging passes above 80 of 100; an article passes only when all six
-# review phases pass; the 100-point blog rubric states no pass mark.
-RUBRICS = {
-    "ad": {"sections": {"best_practices": 6, "messaging": 6, "brand": 7, "production": 8,
-                        "connector_accuracy": 3, "research_alignment": 4},
-           "rule": "at_least", "mark": 31},
-    "messaging": {"sections": {"messaging_guide": 100}, "rule": "above", "mark": 80},
-    "article": {"sections": {"format_compliance": 1, "tone_readability": 1, "criticism_addressal": 1,
-                             "positioning_accuracy": 1, "proof_points": 1, "balance_credibility": 1},
-                "rule": "all_sections", "mark": None},
-    "blog": {"sections": {"content_depth": 25, "seo": 20, "writing_quality": 20, "structure": 15,
-                          "positioning": 10, "readability": 10},
-             "rule": "none", "mark": None},
-}
-
-# Research ids cited in creative work, such as BP_001 or DS_005.
-CITATION_ID = r"\b[A-Z]{2}_[0-9]{3}\b"
-# Insight categories and the insights expected per analysed video.
-INSIGHT_CATEGORIES = ["Hook", "Visual", "Copy", "CTA", "Format", "Other"]
-INSIGHTS_PER_VIDEO = (10, 15)
-# Ad sizes and versions every concept is delivered in.
-AD_SIZES = ["1080x1080", "1200x628", "1080x1920"]
-AD_VERSIONS = ["V1", "V2"]
-
 WORD = r"[\p{L}\p{N}][\p{L}\p{N}'’-]*"
 VOWELS = "aeiouyàáâãäåæèéêëìíîïòóôõöøùúûüýÿœ"
 # A syllable is a group of vowels; a word of three or more is not short.
@@ -230,178 +196,3 @@ def top_keywords(articles: DataFrame, key: str = "source", min_letters: int = 6,
         F.min_by("w", "r").alias("primary"),
         F.transform(F.array_sort(F.collect_list(F.when(F.col("r") > 1, F.struct("r", "w")))),
                     lambda s: s["w"]).alias("secondary"))
-
-
-HEADING = r"(?m)^[ \t]*(#{1,6})[ \t]+([^\n]*?)[ \t#]*$|<[hH]([1-6])\b[^>]*>(.*?)</[hH][1-6]>"
-
-
-def headings_of(text: Column) -> Column:
-    """Array of (level, title) for Markdown '#' lines and HTML h1-h6 tags, in order."""
-    t = F.coalesce(text, F.lit(""))
-    hashes = F.regexp_extract_all(t, F.lit(HEADING), 1)
-    md_title = F.regexp_extract_all(t, F.lit(HEADING), 2)
-    tag_level = F.regexp_extract_all(t, F.lit(HEADING), 3)
-    tag_title = F.regexp_extract_all(t, F.lit(HEADING), 4)
-    return F.zip_with(
-        F.arrays_zip(hashes.alias("h"), tag_level.alias("l")), F.arrays_zip(md_title.alias("a"), tag_title.alias("b")),
-        lambda lv, ti: F.struct(
-            F.when(lv["h"] != "", F.length(lv["h"])).otherwise(lv["l"].try_cast("int")).alias("level"),
-            F.trim(F.regexp_replace(F.when(lv["h"] != "", ti["a"]).otherwise(ti["b"]), "<[^>]*>", "")).alias("title")))
-
-
-def _has_section(titles: Column, phrase: str) -> Column:
-    p = phrase.lower()
-    return F.exists(titles, lambda t: F.contains(F.lower(t), F.lit(p)))
-
-
-def outline_check(articles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per document: heading nesting and the sections its format requires.
-
-    Nesting: one H1, first; no level skipped on the way down (H2 to H4); no
-    H3 before the first H2.  The format is the third-party comparison when
-    a heading names an overview or shared limitations, else the direct
-    comparison; ``missing_sections`` lists its required sections with no
-    heading containing them (case-insensitive).  ``keep`` columns pass through.
-    """
-    keep = list(keep)
-    h = articles.select("doc_id", *keep, headings_of(F.col("text")).alias("h"))
-    levels = F.transform("h", lambda x: x["level"])
-    titles = F.transform("h", lambda x: x["title"])
-    idx = F.sequence(F.lit(1), F.greatest(F.size("h") - 1, F.lit(1)))
-    jumps = F.when(F.size("h") > 1, F.size(F.filter(
-        idx, lambda i: F.try_element_at(levels, i + 1) > F.try_element_at(levels, i) + 1))).otherwise(F.lit(0))
-    first_h2 = F.array_position(levels, 2)
-    first_h3 = F.array_position(levels, 3)
-    third_party = _has_section(titles, "overview") | _has_section(titles, "limitations")
-    fmt = F.when(third_party, F.lit("third_party_comparison")).otherwise(F.lit("direct_comparison"))
-
-    def missing(name: str) -> Column:
-        return F.filter(F.array(*[F.when(~_has_section(titles, s), F.lit(s)) for s in FORMAT_SECTIONS[name]]),
-                        lambda v: v.isNotNull())
-
-    out = h.select(
-        "doc_id", *keep, F.size("h").alias("headings"),
-        F.size(F.filter(levels, lambda x: x == 1)).alias("h1_count"),
-        (F.try_element_at(levels, F.lit(1)) == 1).alias("h1_first"),
-        jumps.alias("level_jumps"),
-        ((first_h3 > 0) & ((first_h2 == 0) | (first_h3 < first_h2))).alias("h3_before_h2"),
-        fmt.alias("format"),
-        F.when(third_party, missing("third_party_comparison")).otherwise(missing("direct_comparison"))
-        .alias("missing_sections"))
-    out = out.withColumn("h1_first", F.coalesce("h1_first", F.lit(False)))
-    return out.withColumn("passed", (F.col("h1_count") == 1) & F.col("h1_first") & (F.col("level_jumps") == 0)
-                          & ~F.col("h3_before_h2") & (F.size("missing_sections") == 0))
-
-
-def rubric_table(spark) -> DataFrame:
-    """(rubric, section, max_points, rule, mark) for the known rubrics."""
-    rows = [(r, s, p, spec["rule"], spec["mark"]) for r, spec in RUBRICS.items() for s, p in spec["sections"].items()]
-    return spark.createDataFrame(rows, "rubric string, section string, max_points int, rule string, mark int")
-
-
-def rubric_gate(marks: DataFrame, rubrics: DataFrame) -> DataFrame:
-    """Total supplied marks per item and give the verdict of its rubric.
-
-    ``marks`` is (item_id, rubric, section, points); a section with no mark
-    counts as failed and scores nothing.  ``failed_sections`` lists sections
-    below their maximum, sorted.  Verdicts: ``at_least`` passes at the mark,
-    ``above`` needs more than it, ``all_sections`` needs every section at its
-    maximum, and ``none`` gives no verdict (NULL).
-    """
-    items = marks.select("item_id", "rubric").distinct()
-    grid = items.join(F.broadcast(rubrics), "rubric")
-    got = marks.groupBy("item_id", "rubric", "section").agg(F.sum("points").alias("points"))
-    full = grid.join(got, ["item_id", "rubric", "section"], "left")
-    agg = full.groupBy("item_id", "rubric").agg(
-        F.sum(F.coalesce("points", F.lit(0))).alias("total"),
-        F.sum("max_points").alias("max_total"),
-        F.first("rule").alias("rule"), F.first("mark").alias("mark"),
-        F.sort_array(F.collect_list(F.when(F.coalesce("points", F.lit(-1)) < F.col("max_points"), F.col("section"))))
-        .alias("failed_sections"))
-    rule = F.col("rule")
-    verdict = (F.when(rule == "at_least", F.col("total") >= F.col("mark"))
-               .when(rule == "above", F.col("total") > F.col("mark"))
-               .when(rule == "all_sections", F.size("failed_sections") == 0))
-    return agg.select("item_id", "rubric", "total", "max_total", verdict.alias("passed"), "failed_sections")
-
-
-def article_phase_marks(articles: DataFrame) -> DataFrame:
-    """Marks (item_id, rubric, section, points) of the article review phases
-    that text checks can decide: format compliance (outline and word count),
-    criticism addressal (no choppy sentences) and proof points (3-5
-    testimonials).  Phases that need a reviewer are left unmarked.
-
-    The three checks run as one chain of narrow projections over
-    ``articles`` (doc_id, text): one scan, no join.
-    """
-    o = outline_check(articles, keep=["text"]).select("doc_id", "text", F.col("passed").alias("outline_passed"))
-    r = sentence_rhythm(o, keep=["text", "outline_passed"]).select("doc_id", "text", "outline_passed",
-                                                                  "three_short_runs")
-    m = article_metrics(r, keep=["outline_passed", "three_short_runs"])
-    phases = F.array(
-        F.struct(F.lit("format_compliance").alias("section"),
-                 (F.col("outline_passed") & _in_range(F.col("words"), *COMPARISON_WORDS)).alias("ok")),
-        F.struct(F.lit("criticism_addressal").alias("section"), (F.col("three_short_runs") == 0).alias("ok")),
-        F.struct(F.lit("proof_points").alias("section"),
-                 _in_range(F.col("testimonials"), *COMPARISON_TESTIMONIALS).alias("ok")))
-    return (m.select(F.col("doc_id").alias("item_id"), F.explode(phases).alias("p"))
-            .select("item_id", F.lit("article").alias("rubric"), "p.section", F.col("p.ok").cast("int").alias("points")))
-
-
-def practice_catalogue(spark, prefix: str = "BP", count: int = 38) -> DataFrame:
-    """(practice_id) BP_001 .. BP_038: the synthesised best practices."""
-    return spark.range(1, count + 1).select(F.format_string(f"{prefix}_%03d", F.col("id")).alias("practice_id"))
-
-
-def citation_check(assets: DataFrame, known: DataFrame, id_col: str = "practice_id") -> DataFrame:
-    """Per asset: the research ids it cites, those not in ``known``, and
-    whether it cites nothing.  ``assets`` is (doc_id, text)."""
-    cited = assets.select("doc_id", F.array_distinct(F.regexp_extract_all(
-        F.coalesce(F.col("text"), F.lit("")), F.lit(f"({CITATION_ID})"), 1)).alias("cited"))
-    pairs = cited.select("doc_id", F.explode("cited").alias("cid"))
-    unknown = (pairs.join(known.select(F.col(id_col).alias("cid")), "cid", "left_anti")
-               .groupBy("doc_id").agg(F.sort_array(F.collect_list("cid")).alias("unknown")))
-    return (cited.join(unknown, "doc_id", "left")
-            .select("doc_id", F.sort_array("cited").alias("cited"),
-                    F.coalesce("unknown", F.array().cast("array<string>")).alias("unknown"),
-                    (F.size("cited") == 0).alias("cites_nothing")))
-
-
-def insight_rollup(videos: DataFrame, insights: DataFrame, links: DataFrame, target_year: int,
-                   topic_col: str = "on_topic") -> tuple[DataFrame, DataFrame]:
-    """Gather insights per best practice and category, and check insights per video.
-
-    ``videos`` is (video_id, published DATE, on_topic BOOLEAN, user_supplied
-    BOOLEAN); ``insights`` is (insight_id, video_id, category, text);
-    ``links`` is (practice_id, insight_id).  Kept videos are on topic and
-    from ``target_year``; user-supplied videos skip the year test.
-    Returns (per practice and category: insights, videos and insight ids;
-    per kept video: insight count and whether it lies in 10-15).
-    """
-    kept = videos.filter(F.coalesce(F.col(topic_col), F.lit(False))
-                         & (F.coalesce(F.col("user_supplied"), F.lit(False))
-                            | (F.year("published") == F.lit(target_year)))).select("video_id")
-    ins = insights.join(kept, "video_id", "left_semi")
-    per_practice = (links.join(ins, "insight_id")
-                    .groupBy("practice_id", "category")
-                    .agg(F.count(F.lit(1)).alias("insights"), F.countDistinct("video_id").alias("videos"),
-                         F.sort_array(F.collect_set("insight_id")).alias("insight_ids")))
-    lo, hi = INSIGHTS_PER_VIDEO
-    per_video = (kept.join(ins.groupBy("video_id").agg(F.count(F.lit(1)).alias("insights")), "video_id", "left")
-                 .select("video_id", F.coalesce("insights", F.lit(0)).alias("insights"))
-                 .withColumn("in_range", _in_range(F.col("insights"), lo, hi)))
-    return per_practice, per_video
-
-
-def asset_coverage(concepts: DataFrame, delivered: DataFrame, sizes: Sequence[str] = tuple(AD_SIZES),
-                   versions: Sequence[str] = tuple(AD_VERSIONS)) -> DataFrame:
-    """(concept_id, size, version) combinations expected but not delivered.
-
-    Sizes and versions are a handful of values, so the expansion is a
-    projection with ``explode`` over literal arrays, not a join.
-    """
-    expected = (concepts.select("concept_id").distinct()
-                .select("concept_id", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size"))
-                .select("concept_id", "size", F.explode(F.array(*[F.lit(v) for v in versions])).alias("version")))
-    return expected.join(delivered.select("concept_id", "size", "version"), ["concept_id", "size", "version"],
-                         "left_anti")

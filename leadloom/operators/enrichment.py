@@ -233,3 +233,28 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
         F.count_if(~skipped & (F.col("profile_status") == "error")).alias("profiles_not_found"),
         F.count_if(F.coalesce(F.col("discovered"), F.lit(False))).alias("profiles_discovered"),
     )
+
+
+def discover_profiles(contacts: DataFrame, pages: DataFrame) -> DataFrame:
+    """(row, outcome, discovered_url) of contacts without a valid profile link, from landed search pages.
+
+    The latest successful page searched for a contact's names and company
+    decides; the first profile link on it is taken.  Links are cut out before
+    pages are grouped, so no page text is shuffled.
+    """
+    names = ["first_name", "last_name", "company"]
+    link = F.regexp_extract(F.coalesce("content", F.lit("")),
+                            r"https?://(?:www\.)?linkedin\.com/in/([A-Za-z0-9_-]+)", 1)
+    searched = (pages.filter("kind = 'search' and status = 200")
+                .select(*[F.lower(F.coalesce(c, F.lit(""))).alias(c) for c in names], link.alias("name"),
+                        "fetched_at", "page_id")
+                .groupBy(*names).agg(F.max_by("name", F.struct("fetched_at", "page_id")).alias("name")))
+    nameless = is_blank("first_name") | is_blank("last_name")
+    wanted = contacts.filter(~profile_url_valid(F.col("linkedin_url"))).select(
+        "row", nameless.alias("nameless"), F.lower("first_name").alias("first_name"), F.lower("last_name").alias("last_name"),
+        F.lower(F.coalesce("company_name", F.lit(""))).alias("company"))
+    outcome = (F.when(F.col("nameless"), F.lit("no name")).when(F.col("name").isNull(), F.lit("not searched"))
+               .when(F.col("name") != "", F.lit("found")).otherwise(F.lit("not found")))
+    url = F.concat(F.lit("https://linkedin.com/in/"), F.col("name"))
+    return (wanted.join(searched, names, "left").select("row", outcome.alias("outcome"), url.alias("url"))
+            .select("row", "outcome", F.when(F.col("outcome") == "found", F.col("url")).alias("discovered_url")))

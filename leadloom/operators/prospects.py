@@ -33,10 +33,8 @@ ICP_PARTS = ["company fit", "triggers", "pain", "individual"]
 ICP_TIERS = [(90, "HOT"), (80, "WARM"), (70, "QUALIFIED"), (60, "MARGINAL")]
 BELOW_TIERS = "DEPRIORITIZE"
 
-TRIGGER_CRITERIA = [c for c, part, _ in ICP_CRITERIA if part == "triggers"]
-PAIN_CRITERIA = [c for c, part, _ in ICP_CRITERIA if part == "pain"]
-# Titles that mark an executive in a headline.
-EXECUTIVE_PATTERN = r"(?i)\b(ceo|cfo|cto|coo|cio|chief|vp|vice president|head of|director|founder|president)\b"
+# Kinds of research findings that are counted, and the names of their counts.
+RESEARCH_KINDS = {"trigger": "triggers", "pain_point": "pain_points", "executive": "executives", "use_case": "use_cases"}
 RESEARCH_FIELD_TOTAL = 32
 COMPLETE_SHARE = 0.8
 
@@ -119,29 +117,38 @@ def prospect_company_join(prospects: DataFrame) -> DataFrame:
                     (to_research & (F.col("prospect_id") == F.col("__first"))).alias("first_for_company"))
 
 
-def research_completeness(prospects: DataFrame, fields_total: int = RESEARCH_FIELD_TOTAL) -> DataFrame:
-    """Complete when over 80% of the research fields are filled, with a
+def research_completeness(prospects: DataFrame, facts: DataFrame, fields_total: int = RESEARCH_FIELD_TOTAL) -> DataFrame:
+    """Complete when over 80% of ``fields_total`` fields are filled, with a
     trigger, two pain points, an executive and a use case.
 
-    Filled fields count the scalar research columns, a non-empty tech stack
-    and every criterion with a level other than none, out of ``fields_total``.
+    Facts without a prospect belong to every prospect of their company.
+    Company findings are counted once per company, and of a prospect's own
+    findings only those its company lacks, so company facts are never copied
+    to its prospects.
     """
-    scalar = ["name", "email", "headline", "persona", "engagement", "company_domain", "employees",
-              "industry", "location", "funding", "growth_stage", "researched_at"]
-    filled = sum(F.when(F.col(c).isNotNull() & (F.col(c).cast("string") != ""), 1).otherwise(0) for c in scalar)
-    filled = filled + F.when(F.size(F.coalesce(F.col("tech_stack"), F.array())) > 0, 1).otherwise(0)
-    levels = {c: criterion_level(c) for c, _, _ in ICP_CRITERIA}
-    filled = filled + sum(F.when(lv != "none", 1).otherwise(0) for lv in levels.values())
-    triggers = sum(F.when(levels[c] != "none", 1).otherwise(0) for c in TRIGGER_CRITERIA)
-    pains = sum(F.when(levels[c] != "none", 1).otherwise(0) for c in PAIN_CRITERIA)
-    executive = F.coalesce(F.col("headline").rlike(EXECUTIVE_PATTERN), F.lit(False))
-    use_case = (levels["product_engagement"] != "none") | (F.size(F.coalesce(F.col("tech_stack"), F.array())) > 0)
-    share = filled / F.lit(float(fields_total))
-    complete = (share > COMPLETE_SHARE) & (triggers >= 1) & (pains >= 2) & executive & use_case
-    return prospects.select("prospect_id", filled.alias("fields_filled"), share.alias("filled_share"),
-                            triggers.alias("triggers"), pains.alias("pain_points"),
-                            executive.alias("has_executive"), use_case.alias("has_use_case"),
-                            complete.alias("complete"))
+    filled = facts.filter(F.trim("value") != "")
+    tags = F.array_compact(F.array(
+        F.when(F.col("field").isNotNull(), F.struct(F.lit("fields_filled").alias("measure"), F.col("field").alias("item"))),
+        *[F.when(F.col("kind") == kind, F.struct(F.lit(measure).alias("measure"), F.lower(F.trim("value")).alias("item")))
+          for kind, measure in RESEARCH_KINDS.items()]))
+    found = filled.select("prospect_id", F.lower(F.trim("company_domain")).alias("company_key"),
+                          F.explode(tags).alias("t")).select("prospect_id", "company_key", "t.*")
+    company = (found.filter("prospect_id is null and company_key is not null")
+               .select("company_key", "measure", "item").distinct())
+    keys = prospects.select("prospect_id", F.lower(F.trim("company_domain")).alias("company_key"))
+    own = (found.filter("prospect_id is not null").select("prospect_id", "measure", "item").distinct()
+           .join(keys, "prospect_id").join(company, ["company_key", "measure", "item"], "left_anti"))
+    measures = ["fields_filled", *RESEARCH_KINDS.values()]
+
+    def counts(items: DataFrame, key: str, prefix: str) -> DataFrame:
+        return items.groupBy(key).agg(*[F.count_if(F.col("measure") == m).alias(prefix + m) for m in measures])
+    out = (keys.join(counts(company, "company_key", "c_"), "company_key", "left")
+           .join(counts(own, "prospect_id", "p_"), "prospect_id", "left")
+           .select("prospect_id", *[(F.coalesce(F.col("c_" + m), F.lit(0)) + F.coalesce(F.col("p_" + m), F.lit(0))).alias(m)
+                                    for m in measures]))
+    complete = ((F.col("fields_filled") > COMPLETE_SHARE * fields_total) & (F.col("triggers") >= 1)
+                & (F.col("pain_points") >= 2) & (F.col("executives") >= 1) & (F.col("use_cases") >= 1))
+    return out.withColumn("complete", complete)
 
 
 def email_format(local: Column, first: Column, last: Column) -> Column:
@@ -210,11 +217,21 @@ ROLE_PAINS = [
     ("engineering", "maintaining custom integrations"),
     ("leadership", "slow access to trustworthy numbers"),
 ]
+# Pains that come with an industry, whatever the role.
+INDUSTRY_PAINS = [
+    ("software", "recurring revenue spread over several systems"),
+    ("retail", "stock and sales figures that disagree"),
+    ("manufacturing", "material costs known only after month end"),
+    ("logistics", "shipment costs missing from margins"),
+    ("financial services", "audit trails kept by hand"),
+    ("education", "budgets of many departments merged by hand"),
+    ("healthcare", "billing data locked in clinical systems"),
+]
 
 
 def headline_tag(prospects: DataFrame) -> DataFrame:
     """Role, seniority, company, industry and keywords from each headline,
-    with pains mapped from the role family.  Patterns are literal arrays
+    with pains mapped from the role family, then the industry.  Patterns are literal arrays
     filtered per row; no join and no shuffle."""
     h = F.coalesce(F.col("headline"), F.lit(""))
     role = F.trim(F.regexp_extract(h, r"^(.*?) at ", 1))
@@ -228,8 +245,12 @@ def headline_tag(prospects: DataFrame) -> DataFrame:
             out = F.when(role.rlike(pat), F.lit(name)).otherwise(out)
         return out
     family = first_match(ROLE_FAMILIES)
-    pains = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(p).alias("p")) for f, p in ROLE_PAINS])
-    mapped = F.transform(F.filter(pains, lambda x: x["f"] == family), lambda x: x["p"])
+
+    def pains_of(table, value):
+        pains = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(p).alias("p")) for f, p in table])
+        return F.transform(F.filter(pains, lambda x: x["f"] == value), lambda x: x["p"])
+    mapped = F.array_distinct(F.concat(pains_of(ROLE_PAINS, family),
+                                       pains_of(INDUSTRY_PAINS, F.lower(F.trim("industry")))))
     return prospects.select(
         "prospect_id", F.when(role != "", role).alias("role"), first_match(SENIORITY).alias("seniority"),
         family.alias("role_family"), F.when(company != "", company).alias("company"),

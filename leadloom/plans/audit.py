@@ -90,3 +90,25 @@ def run_fetch_fallback(spark: SparkSession, base: str) -> DataFrame:
                            F.lit(1).alias("tier"), F.col("page_id").alias("fetch_id"),
                            F.regexp_replace(F.col("html"), r"<[^>]*>", " ").alias("text"))
     return ops.fetch_fallback(fetches)
+
+
+def run_audit_remediation_job(spark: SparkSession, base: str) -> DataFrame:
+    """Passages to rewrite; the pages that carry each are written to the job's folder."""
+    path = run_folder(spark, "remediation_pages")
+    site = read_table(spark, base, "web_pages").filter("kind = 'site'")
+    ops.claiming_passages(site).write.parquet(path)
+    return ops.remediation_list(spark.read.parquet(path))
+
+
+AUDIT_REMEDIATION_JOB_SQL = r"""
+WITH p(phrase) AS (VALUES ('push data back'), ('write back'), ('two-way sync'), ('bulk update'), ('bulk edit'),
+                          ('mass update'), ('import to ERP'), ('push to ERP'), ('journal entry creation'),
+                          ('purchase order import'), ('bidirectional'), ('two-way')),
+l AS (SELECT DISTINCT page_id, trim(regexp_replace(line, '[ \t\r]+', ' ', 'g')) AS passage
+      FROM (SELECT page_id, unnest(string_split(content, chr(10))) AS line FROM web_pages WHERE kind = 'site')),
+h AS (SELECT page_id, passage, list(phrase ORDER BY phrase) AS phrases
+      FROM l JOIN p ON contains(lower(passage), lower(phrase)) GROUP BY ALL),
+n AS (SELECT page_id, count(*) AS n FROM h GROUP BY 1)
+SELECT passage, any_value(phrases) AS phrases, count(*) AS pages, count(*) FILTER (WHERE n = 1) AS pages_cleared
+FROM h JOIN n USING (page_id) GROUP BY passage
+"""

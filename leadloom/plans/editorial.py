@@ -1,9 +1,8 @@
 """Editorial queries over the document corpus.
 
-Each document is checked as an article: sentence rhythm, word and proof
-counts with keyword density, outline structure, the review phases that text
-checks can decide, and research citations.  Keywords are the most frequent
-long words of each document's source.
+Each document is checked as an article: sentence rhythm, and word and proof
+counts with keyword density.  Keywords are the most frequent long words of
+each document's source.
 """
 
 from __future__ import annotations
@@ -25,18 +24,3 @@ def run_sentence_rhythm(spark: SparkSession, base: str) -> DataFrame:
 def run_article_metrics(spark: SparkSession, base: str) -> DataFrame:
     docs = _documents(spark, base)
     return ops.article_metrics(docs, ops.top_keywords(docs))
-
-
-def run_outline_check(spark: SparkSession, base: str) -> DataFrame:
-    return ops.outline_check(_documents(spark, base))
-
-
-def run_rubric_gate(spark: SparkSession, base: str) -> DataFrame:
-    """Article verdicts from the review phases the text checks decide; the
-    phases that need a reviewer stay unmarked and so fail the article."""
-    marks = ops.article_phase_marks(_documents(spark, base).select("doc_id", "text"))
-    return ops.rubric_gate(marks, ops.rubric_table(spark))
-
-
-def run_citation_check(spark: SparkSession, base: str) -> DataFrame:
-    return ops.citation_check(_documents(spark, base), ops.practice_catalogue(spark))

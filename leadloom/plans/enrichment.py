@@ -24,6 +24,7 @@ from ..sources.contacts import contact_scan
 from ..sources.responses import response_scan
 from ..sources.tables import read_table
 from .common import latest_date
+from .contacts import CONTACT_SCREEN_SQL, PROFILE_URL_KEYS_SQL
 
 SHEET_FIRST_ROW = 2
 
@@ -285,3 +286,41 @@ def profile_url_discover(contacts: DataFrame, search_pages: DataFrame) -> DataFr
 def run_profile_url_discover(spark: SparkSession, base: str) -> DataFrame:
     return profile_url_discover(contact_scan(read_table(spark, base, "contacts"), SHEET_FIRST_ROW, None),
                                 read_table(spark, base, "pages"))
+
+
+def run_contact_discovery_job(spark: SparkSession, base: str) -> DataFrame:
+    """Find missing profile links on landed search pages and refresh those contacts.
+
+    The new sheet, with links and refreshed cells, and the run's counters are
+    written to the job's folder.
+    """
+    contacts, responses = _inputs(spark, base)
+    sheet = contact_scan(contacts)
+    kept = sheet.filter(cops.screen_reason(F.col("email"), F.col("first_name"), F.col("last_name")) == "")
+    root = run_folder(spark, "contact_discovery")
+    ops.discover_profiles(kept, read_table(spark, base, "web_pages")).write.parquet(f"{root}/outcomes")
+    outcomes = spark.read.parquet(f"{root}/outcomes")
+    links = outcomes.filter("outcome = 'found'").select("row", F.lit(0).alias("seq"), F.col("discovered_url").alias("linkedin_url"))
+    linked = cops.contact_patch(sheet, links)
+    new_sheet, patches, refreshed = contact_refresh(linked.join(links, "row", "left_semi"), responses, None, None,
+                                                    run_date(responses))
+    cops.contact_patch(linked, patches).write.parquet(f"{root}/contacts")
+    ops.run_summary(refreshed.withColumn("discovered", F.lit(True))).write.parquet(f"{root}/counters")
+    return outcomes
+
+
+CONTACT_DISCOVERY_JOB_SQL = f"""
+WITH screened AS ({CONTACT_SCREEN_SQL}), keys AS ({PROFILE_URL_KEYS_SQL}),
+s AS (SELECT lower(coalesce(first_name, '')) AS f, lower(coalesce(last_name, '')) AS l, lower(coalesce(company, '')) AS c,
+             arg_max(coalesce(content, ''), (fetched_at, page_id)) AS content
+      FROM web_pages WHERE kind = 'search' AND status = 200 GROUP BY ALL),
+j AS (SELECT row, coalesce(first_name, '') = '' OR coalesce(last_name, '') = '' AS nameless, content,
+             regexp_extract(content, 'https?://(?:www\\.)?linkedin\\.com/in/([A-Za-z0-9_-]+)', 1) AS name
+      FROM contacts LEFT JOIN s ON f = lower(coalesce(first_name, '')) AND l = lower(coalesce(last_name, ''))
+                               AND c = lower(coalesce(company_name, ''))
+      WHERE row IN (SELECT row FROM screened WHERE skip_reason = '') AND row IN (SELECT row FROM keys WHERE NOT url_valid))
+SELECT row, CASE WHEN nameless THEN 'no name' WHEN content IS NULL THEN 'not searched'
+                 WHEN name <> '' THEN 'found' ELSE 'not found' END AS outcome,
+       CASE WHEN NOT nameless AND name <> '' THEN 'https://linkedin.com/in/' || name END AS discovered_url
+FROM j
+"""

@@ -72,7 +72,27 @@ FROM p LEFT JOIN rec USING (company_key) JOIN f USING (company_key)
 
 
 def run_research_completeness(spark: SparkSession, base: str) -> DataFrame:
-    return ops.research_completeness(_prospects(spark, base))
+    return ops.research_completeness(_prospects(spark, base), read_table(spark, base, "research_facts"))
+
+
+RESEARCH_COMPLETENESS_SQL = """
+WITH f AS (SELECT p.prospect_id, r.field, r.kind, lower(trim(r.value)) AS v
+           FROM prospects p JOIN research_facts r
+             ON r.prospect_id = p.prospect_id
+             OR (r.prospect_id IS NULL AND lower(trim(r.company_domain)) = lower(trim(p.company_domain)))
+           WHERE trim(r.value) <> ''),
+c AS (SELECT prospect_id, count(DISTINCT field) AS fields_filled,
+        count(DISTINCT v) FILTER (WHERE kind = 'trigger') AS triggers,
+        count(DISTINCT v) FILTER (WHERE kind = 'pain_point') AS pain_points,
+        count(DISTINCT v) FILTER (WHERE kind = 'executive') AS executives,
+        count(DISTINCT v) FILTER (WHERE kind = 'use_case') AS use_cases
+      FROM f GROUP BY 1)
+SELECT prospect_id, coalesce(fields_filled, 0) AS fields_filled, coalesce(triggers, 0) AS triggers,
+       coalesce(pain_points, 0) AS pain_points, coalesce(executives, 0) AS executives, coalesce(use_cases, 0) AS use_cases,
+       coalesce(fields_filled >= 26 AND triggers >= 1 AND pain_points >= 2 AND executives >= 1 AND use_cases >= 1, false)
+         AS complete
+FROM prospects LEFT JOIN c USING (prospect_id)
+"""
 
 
 def run_prospect_search_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -121,15 +141,14 @@ MESSAGE_GATE_SQL = _gate_sql()
 
 def run_prospect_qualification_job(spark: SparkSession, base: str) -> DataFrame:
     """Whole prospect run: shared company research, completeness, fit score
-    and tier, and the gate verdict of each prospect's latest message."""
+    and tier, with how many of the prospect's messages there are and pass the gate."""
     prospects = _prospects(spark, base)
     shared = ops.prospect_company_join(prospects)
-    complete = ops.research_completeness(prospects).select("prospect_id", "complete", "filled_share")
-    scored = ops.icp_score(prospects)
+    complete = (ops.research_completeness(prospects, read_table(spark, base, "research_facts"))
+                .select("prospect_id", "fields_filled", "complete"))
     messages = read_table(spark, base, "outreach_messages")
-    latest = (messages.groupBy("prospect_id")
-              .agg(F.max_by("message_id", F.struct("written_at", "message_id")).alias("message_id")))
-    gate = ops.message_gate(messages.join(latest, ["prospect_id", "message_id"], "left_semi"))
-    gated = latest.join(gate, "message_id").select("prospect_id", "message_id", "verdict", "violations")
-    return (shared.join(complete, "prospect_id").join(scored, "prospect_id")
-            .join(gated, "prospect_id", "left"))
+    gated = (messages.select("prospect_id", "message_id")
+             .join(ops.message_gate(messages), "message_id").groupBy("prospect_id")
+             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("verdict") == "pass").alias("messages_passed")))
+    return (shared.join(complete, "prospect_id").join(ops.icp_score(prospects), "prospect_id")
+            .join(gated, "prospect_id", "left").fillna(0, ["messages", "messages_passed"]))

@@ -47,40 +47,6 @@ def test_rhythm_matches_python_on_tables(spark, small_dir):
     assert got == want
 
 
-def test_outline_nesting_and_sections(spark):
-    good = "\n".join(["# Tool A vs Tool B", "## Introduction", "text", "## What Sets Them Apart",
-                      "## Head-to-Head", "### Pricing", "## The Verdict"])
-    skipped = "\n".join(["## Introduction", "# Title", "#### Deep", "## The Verdict"])
-    html = "<h1>T</h1><h2>Introduction</h2><h2>Tool A Overview</h2><h2>Tool B Overview</h2><h2>Head-to-Head</h2>" \
-           "<h2>Limitations Both Share</h2><h2>Why Ours Is Better</h2><h2>The Verdict</h2>"
-    rows = [(1, good), (2, skipped), (3, html), (4, None), (5, "plain prose only.")]
-    got = {r.doc_id: r for r in ed.outline_check(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert got[1].passed and got[1].format == "direct_comparison"
-    assert not got[2].passed and not got[2].h1_first and got[2].level_jumps == 1
-    assert got[2].missing_sections == ["What Sets Them Apart", "Head-to-Head"]
-    assert got[3].passed and got[3].format == "third_party_comparison"
-    assert got[4].headings == 0 and not got[4].passed
-    assert got[5].h1_count == 0
-
-
-def test_rubric_gate_thresholds(spark):
-    ad = [("a31", "ad", s, p) for s, p in
-          zip(["best_practices", "messaging", "brand", "production", "connector_accuracy", "research_alignment"],
-              [6, 6, 6, 8, 2, 3])]
-    ad30 = [("a30", "ad", s, p if s != "brand" else 5) for _, _, s, p in ad]
-    msg = [("m81", "messaging", "messaging_guide", 81), ("m80", "messaging", "messaging_guide", 80)]
-    phases = list(ed.RUBRICS["article"]["sections"])
-    art = [("ok", "article", p, 1) for p in phases] + [("bad", "article", p, 1) for p in phases[:-1]]
-    blog = [("b", "blog", "seo", 20)]
-    marks = spark.createDataFrame(ad + ad30 + msg + art + blog, "item_id string, rubric string, section string, points int")
-    got = {r.item_id: r for r in ed.rubric_gate(marks, ed.rubric_table(spark)).collect()}
-    assert (got["a31"].total, got["a31"].max_total, got["a31"].passed) == (31, 34, True)
-    assert got["a30"].passed is False and "brand" in got["a30"].failed_sections
-    assert got["m81"].passed and got["m80"].passed is False
-    assert got["ok"].passed and got["bad"].passed is False and got["bad"].failed_sections == ["balance_credibility"]
-    assert got["b"].passed is None
-
-
 def test_article_metrics_counts(spark):
     text = ('# Title\n"This tool saved our finance team hours every week." said a user. '
             "![chart of sync](a.png) ![](b.png) <img src='c.png' alt='dash'> Is it fast? Yes. "
@@ -97,38 +63,6 @@ def test_article_metrics_counts(spark):
     assert got[2].words == 0 and got[2].primary_density is None
 
 
-def test_citations(spark):
-    rows = [(1, "Uses BP_001 and BP_039, also DS_005 and BP_001 again."), (2, "No ids here"), (3, None)]
-    got = {r.doc_id: r for r in ed.citation_check(spark.createDataFrame(rows, "doc_id bigint, text string"),
-                                                   ed.practice_catalogue(spark)).collect()}
-    assert got[1].cited == ["BP_001", "BP_039", "DS_005"] and got[1].unknown == ["BP_039", "DS_005"]
-    assert got[2].cites_nothing and got[3].cites_nothing
-
-
-def test_insight_rollup_and_asset_coverage(spark):
-    import datetime as dt
-    # Made-up research videos, insights and practice links for the test.
-    videos = spark.createDataFrame([
-        ("v1", dt.date(2025, 3, 1), True, False), ("v2", dt.date(2024, 3, 1), True, False),
-        ("v3", dt.date(2023, 1, 1), True, True), ("v4", dt.date(2025, 5, 1), False, False)],
-        "video_id string, published date, on_topic boolean, user_supplied boolean")
-    insights = spark.createDataFrame([(f"i{n}", v, "Hook", "t") for n, v in
-                                      enumerate(["v1"] * 12 + ["v2"] * 3 + ["v3"] * 2 + ["v4"])],
-                                     "insight_id string, video_id string, category string, text string")
-    links = spark.createDataFrame([("BP_001", "i0"), ("BP_001", "i12"), ("BP_002", "i15")],
-                                  "practice_id string, insight_id string")
-    per_practice, per_video = ed.insight_rollup(videos, insights, links, 2025)
-    pv = {r.video_id: (r.insights, r.in_range) for r in per_video.collect()}
-    assert pv == {"v1": (12, True), "v3": (2, False)}
-    pp = {(r.practice_id, r.category): r.insight_ids for r in per_practice.collect()}
-    assert pp == {("BP_001", "Hook"): ["i0"], ("BP_002", "Hook"): ["i15"]}
-    concepts = spark.createDataFrame([("c1",), ("c2",)], "concept_id string")
-    delivered = spark.createDataFrame([("c1", s, v) for s in ed.AD_SIZES for v in ed.AD_VERSIONS]
-                                      + [("c2", "1080x1080", "V1")], "concept_id string, size string, version string")
-    missing = ed.asset_coverage(concepts, delivered).collect()
-    assert len(missing) == 5 and all(r.concept_id == "c2" for r in missing)
-
-
 def test_top_keywords(spark):
     rows = [(1, "Ledger ledger LEDGER planning planning reconcile-tool cafés cafés cafés cafés", "a"),
             (2, "ledger short words only", "a"), (3, None, "b")]

@@ -29,34 +29,23 @@ def test_email_formats_and_strategy_order(spark):
 
 
 def test_research_completeness_rule(spark):
-    import datetime as dt
-
-    from leadloom.operators.prospects import ICP_CRITERIA, research_completeness
-    full = [(c, "full", "seen") for c, _, _ in ICP_CRITERIA]
-    no_pain = [(c, "none" if part == "pain" else "full", "seen") for c, part, _ in ICP_CRITERIA]
-    base = ("Ann Lee", "ann@acme.io", "CFO at Acme", "finance", "active", "acme.io", 200, "software", "NYC",
-            "Series B", "growth", ["erp", "crm"])
-    when = dt.datetime(2024, 5, 1)
-    # Made-up research records for the test.
-    rows = [(1,) + base + (full, when),
-            (2,) + base + (no_pain, when),
-            (3,) + base[:2] + ("Analyst at Acme",) + base[3:] + (full, when),
-            (4, None, None, None, None, None, "acme.io", None, None, None, None, None, None, None, None)]
-    schema = ("prospect_id bigint, name string, email string, headline string, persona string, engagement string, "
-              "company_domain string, employees int, industry string, location string, funding string, "
-              "growth_stage string, tech_stack array<string>, "
-              "signals array<struct<criterion:string,level:string,evidence:string>>, researched_at timestamp")
-    df = spark.createDataFrame(rows, schema)
-    got = {r.prospect_id: r for r in research_completeness(df, fields_total=24).collect()}
-    assert got[1].fields_filled == 24 and got[1].complete
-    assert got[2].pain_points == 0 and not got[2].complete
-    assert not got[3].has_executive and not got[3].complete
-    assert got[4].fields_filled == 1 and not got[4].complete
-    assert not any(r.complete for r in research_completeness(df).collect())
+    from leadloom.operators.prospects import research_completeness
+    prospects = spark.createDataFrame([(1, "acme.io"), (2, " ACME.io"), (3, "empty.io")],
+                                      "prospect_id bigint, company_domain string")
+    # Made-up research facts for the test: 24 company fields, then one prospect's own.
+    facts = [("acme.io", None, f"field{i}", "profile", "x") for i in range(20)]
+    facts += [("Acme.io ", None, "hiring", "trigger", "New CFO"), ("acme.io", None, "pain", "pain_point", "Slow close"),
+              ("acme.io", None, "cfo", "executive", "Ann"), ("acme.io", None, "sync", "use_case", "Reports"),
+              ("acme.io", None, "blank", "profile", "  "), ("acme.io", None, None, "profile", "x")]
+    facts += [(None, 1, "pain", "pain_point", "slow close "), (None, 1, "pain", "pain_point", "Manual exports"),
+              (None, 1, "role", "person", "CFO"), (None, 1, "team", "person", "5"), (None, 2, "role", "person", "CFO")]
+    df = spark.createDataFrame(facts, "company_domain string, prospect_id bigint, field string, kind string, value string")
+    got = {r.prospect_id: tuple(r)[1:] for r in research_completeness(prospects, df).collect()}
+    assert got == {1: (26, 1, 2, 1, 1, True), 2: (25, 1, 1, 1, 1, False), 3: (0, 0, 0, 0, 0, False)}
 
 
 def test_headline_tags(spark):
-    from leadloom.operators.prospects import ROLE_PAINS, headline_tag
+    from leadloom.operators.prospects import INDUSTRY_PAINS, ROLE_PAINS, headline_tag
     # Made-up headlines for the test.
     rows = [(1, "VP Finance at Acme Corp | erp close automation and fp", "software"),
             (2, "Data Engineer at Beta | pipelines dbt", None),
@@ -68,7 +57,8 @@ def test_headline_tags(spark):
     assert (r.role, r.seniority, r.role_family, r.company, r.industry) == (
         "VP Finance", "vp", "finance", "Acme Corp", "software")
     assert r.keywords == ["erp", "close", "automation", "and", "fp"]
-    assert r.pains == [p for f, p in ROLE_PAINS if f == "finance"]
-    assert (got[2].role_family, got[2].seniority, got[2].keywords) == ("data", None, ["pipelines"])
+    assert r.pains == ([p for f, p in ROLE_PAINS if f == "finance"]
+                       + [p for i, p in INDUSTRY_PAINS if i == "software"])
+    assert (got[2].role_family, got[2].seniority, got[2].keywords) == ("data", None, ["pipelines", "dbt"])
     assert (got[3].role, got[3].company, got[3].role_family) == (None, None, None)
     assert got[4].role is None and got[4].keywords == [] and got[4].pains == []
