@@ -61,10 +61,16 @@ def audit_rounds(pages: DataFrame, round_size: int = ROUND_SIZE) -> DataFrame:
 
 
 def _occurrences(line_lower: Column, phrase: Column) -> Column:
-    n = F.length(phrase)
-    last = F.length(line_lower) - n
-    return F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                    lambda i: (last >= 0) & (F.substring(line_lower, i + 1, n) == phrase))
+    """Offsets of all places where ``phrase`` starts, overlapping ones too.
+
+    The line is cut before each of them, and the lengths of the pieces add up to the offsets.
+    """
+    pieces = F.split(line_lower, F.concat(F.lit("(?=\\Q"), phrase, F.lit("\\E)")))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("found"))
+    return F.aggregate(pieces, start, lambda acc, piece: F.struct(
+        (acc["at"] + F.length(piece)).alias("at"),
+        F.when(F.startswith(piece, phrase), F.array_append(acc["found"], acc["at"])).otherwise(acc["found"])
+        .alias("found")), lambda acc: acc["found"])
 
 
 def claim_scan(pages: DataFrame, phrases: Sequence[tuple[str, str, str]] = tuple(DEFAULT_PHRASES),

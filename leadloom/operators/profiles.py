@@ -89,7 +89,7 @@ def _experience(e: Column) -> Column:
 
 def flatten_profile_records(records: DataFrame) -> DataFrame:
     """Flatten profile records (seq, ord, record, ...) into typed profile columns."""
-    v = F.parse_json(F.col("record"))
+    v = F.try_parse_json(F.col("record"))
     df = records.withColumn("__v", v)
     v = F.col("__v")
     exps = F.transform(F.coalesce(F.try_variant_get(v, "$.experience", "array<variant>"),

@@ -271,30 +271,35 @@ def _word_sets(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def review_fuzzy_dups(reviews: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Reviews whose content word sets have Jaccard similarity above ``threshold``.
 
-    Identical word sets are collapsed first (each copy linked to the lowest
-    id).  Distinct sets order their words by rarity and join on their first
+    Identical word sets are collapsed first: each copy is linked to the lowest
+    id, and similar sets are linked by theirs, so every link between different
+    sets is there and a set repeated often doesn't fan out into all its pairs.  Distinct sets order their words by rarity and join on their first
     ``n - ceil(t n) + 1`` words, which no qualifying pair can miss; candidates
     then pass a size filter and an exact Jaccard check.
     """
     r, sets, members = _word_sets(reviews)
     freq = sets.select(F.explode("toks").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
-    exploded = sets.select("rep", "toks", F.size("toks").alias("n"), F.explode("toks").alias("tok"))
+    exploded = sets.select("rep", F.size("toks").alias("n"), F.explode("toks").alias("tok"))
     ranked = exploded.join(freq, "tok")
     w = Window.partitionBy("rep").orderBy("f", "tok")
     prefix = (ranked.withColumn("__i", F.row_number().over(w))
               .filter(F.col("__i") <= F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1)
-              .select("rep", "toks", "n", "tok"))
+              .select("rep", "n", "tok"))
     a = prefix.select(*[F.col(c).alias(f"a_{c}") for c in prefix.columns])
     b = prefix.select(*[F.col(c).alias(f"b_{c}") for c in prefix.columns])
     cand = (a.join(b, (a.a_tok == b.b_tok) & (a.a_rep < b.b_rep)
                    & (b.b_n >= a.a_n * F.lit(threshold)) & (a.a_n >= b.b_n * F.lit(threshold)))
-            .select("a_rep", "b_rep", "a_toks", "b_toks").dropDuplicates(["a_rep", "b_rep"]))
-    inter = F.size(F.array_intersect("a_toks", "b_toks"))
-    union = F.size(F.array_union("a_toks", "b_toks"))
-    sim = (inter / union).cast("double")
-    similar = (cand.withColumn("similarity", sim).filter(F.col("similarity") > threshold)
-               .select(F.col("a_rep").alias("review_id_a"), F.col("b_rep").alias("review_id_b"), "similarity"))
-    return members.unionByName(similar)
+            .select("a_rep", "b_rep").distinct())
+    return members.unionByName(_confirmed(cand, sets, threshold))
+
+
+def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Candidate pairs (a_rep, b_rep) whose word sets, fetched only now, are similar enough."""
+    pairs = (candidates.join(sets.select(F.col("rep").alias("a_rep"), F.col("toks").alias("a_toks")), "a_rep")
+             .join(sets.select(F.col("rep").alias("b_rep"), F.col("toks").alias("b_toks")), "b_rep"))
+    similarity = (F.size(F.array_intersect("a_toks", "b_toks")) / F.size(F.array_union("a_toks", "b_toks"))).cast("double")
+    return (pairs.select(F.col("a_rep").alias("review_id_a"), F.col("b_rep").alias("review_id_b"),
+                         similarity.alias("similarity")).filter(F.col("similarity") > threshold))
 
 
 def lsh_candidate_probability(similarity: float, rows: int, bands: int) -> float:
@@ -328,16 +333,12 @@ def review_fuzzy_dups_approx(reviews: DataFrame, threshold: float = 0.9, rows: i
                                    F.xxhash64(*[F.col(f"h{i}") for i in range(b * rows, (b + 1) * rows)]).alias("key"))
                           for b in range(bands)])
     banded = (sig.select("rep", F.explode(band_keys).alias("bk"))
-              .select("rep", "bk.band", "bk.key")
-              .join(sets, "rep"))
+              .select("rep", "bk.band", "bk.key"))
     a = banded.select(*[F.col(c).alias(f"a_{c}") for c in banded.columns])
     b = banded.select(*[F.col(c).alias(f"b_{c}") for c in banded.columns])
     cand = (a.join(b, (a.a_band == b.b_band) & (a.a_key == b.b_key) & (a.a_rep < b.b_rep))
-            .select("a_rep", "b_rep", "a_toks", "b_toks").dropDuplicates(["a_rep", "b_rep"]))
-    sim = (F.size(F.array_intersect("a_toks", "b_toks")) / F.size(F.array_union("a_toks", "b_toks"))).cast("double")
-    similar = (cand.withColumn("similarity", sim).filter(F.col("similarity") > threshold)
-               .select(F.col("a_rep").alias("review_id_a"), F.col("b_rep").alias("review_id_b"), "similarity"))
-    return members.unionByName(similar)
+            .select("a_rep", "b_rep").distinct())
+    return members.unionByName(_confirmed(cand, sets, threshold))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import leads as ops
+from ..session import run_folder
 from ..sources.tables import read_table
 
 
@@ -43,12 +44,17 @@ GROUP BY a.submission_id, a.ip
 
 
 def run_email_rate_limit(spark: SparkSession, base: str) -> DataFrame:
-    return ops.email_rate_limit(read_table(spark, base, "submissions"))
+    """Decide all leads; the quota they leave is written to the job's folder for the next batch."""
+    submissions = read_table(spark, base, "submissions")
+    root = run_folder(spark, "email_quota")
+    ops.email_rate_limit(submissions).write.parquet(f"{root}/decisions")
+    decisions = spark.read.parquet(f"{root}/decisions")
+    ops.email_quota(submissions, decisions).write.parquet(f"{root}/quota")
+    return decisions
 
 
 def run_lead_intake_stream(spark: SparkSession, base: str) -> DataFrame:
     """Read submissions as a stream, admit leads batch by batch, return the accepted leads."""
-    from ..session import run_folder
     from ..sources.tables import read_stream
     from ..streaming import leads as stream
     root = run_folder(spark, "lead_intake")

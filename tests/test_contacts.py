@@ -80,7 +80,7 @@ def test_contact_status_priority(spark):
     status = {k: r.enrichment_status for k, r in got.items()}
     assert status == {1: "Invalid email", 2: "Email Found", 3: "Phone Found (bulk_finder)", 4: "Email Not Found",
                       5: "Profile Private", 6: "LinkedIn Not Found", 7: "Profile Data Incomplete - Retry",
-                      8: "Error: " + long_err[:50], 9: "LinkedIn Validated", 10: "Email Not Found"}
+                      8: "Error: " + long_err, 9: "LinkedIn Validated", 10: "Email Not Found"}
     assert (got[1].confirmed_linkedin, got[1].job_changed, got[1].new_email, got[1].linkedin_validation_date) == \
         (None, None, None, None)
     assert got[1].last_processed_date == "2024-06-01"
@@ -172,3 +172,15 @@ def test_enrichment_worklist_rules(spark):
                    (2, "email", "changer", "NewCo", key), (2, "phone", "changer", "NewCo", key),
                    (3, "email", "changer", "NewCo", key), (3, "phone", "changer", "NewCo", key),
                    (3, "phone", "general", "OldCo", key)]
+
+
+def test_next_refresh_continues_after_the_noted_row(spark, tmp_path):
+    from leadloom.operators.contacts import contacts_pending
+    from leadloom.plans.contacts import save_high_water, saved_high_water
+    sheet = spark.createDataFrame([(r, None) for r in range(2, 10)], "row bigint, last_processed_date string")
+    path = str(tmp_path / "progress")
+    assert saved_high_water(sheet, path) is None
+    for stop in (4, 7):
+        save_high_water(sheet.filter(f"row <= {stop}"), path)
+        pending = contacts_pending(sheet, saved_high_water(sheet, path), 2, None)
+        assert sorted(r.row for r in pending.collect()) == list(range(stop + 1, 10))

@@ -61,3 +61,16 @@ def test_ip_flag_counts_every_attempt(spark):
     assert got[6] == (6, True)
     assert got[7] == (7, True)
     assert got[50] == (1, False)
+
+
+def test_email_quota_carries_over_to_the_next_batch(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from leadloom.operators.leads import email_quota
+    from leadloom.sources.tables import read_table
+    subs = read_table(spark, odd_dir, "submissions").filter("form = 'lead'")
+    middle = subs.agg(F.percentile_approx("ts", 0.5)).first()[0]
+    first, second = subs.filter(F.col("ts") <= F.lit(middle)), subs.filter(F.col("ts") > F.lit(middle))
+    decided = email_rate_limit(first)
+    later = email_rate_limit(second, quota=email_quota(first, decided))
+    assert sorted(map(tuple, decided.union(later).collect())) == sorted(map(tuple, email_rate_limit(subs).collect()))
