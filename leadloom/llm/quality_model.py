@@ -23,6 +23,10 @@ BITS = 18
 _KINDS = np.where(ALPHANUMERIC, 1, np.where(NOT_SPACE, 2, 0)).astype(np.uint8)
 
 
+#: Most labelled rows that a model is fitted on.
+SAMPLE_ROWS = 6_000
+
+
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(bucket, value, first feature of each text): distinct n-grams, values of unit length per text."""
     found = words(texts, _KINDS, FOLDED)
@@ -60,7 +64,7 @@ def train_ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 3,
 
 
 def fit(labelled: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text",
-        rows: int = 6_000) -> np.ndarray:
+        rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit on at most about ``rows`` whole texts labelled 0 or 1, in their natural proportion.
 
     Executors make the sparse features; the driver, which trains, receives

@@ -12,7 +12,7 @@ from leadloom.llm.decontamination import benchmark_hits
 from leadloom.llm.near_duplicates import near_duplicates
 from leadloom.llm.repeated_passages import remove_repeated_passages
 from leadloom.llm.rule_voting import vote_on_quality
-from leadloom.llm.samples import fold
+from leadloom.llm.samples import bounded, fold
 from leadloom.llm.source_mixing import domain_posteriors, mix_to_targets
 from leadloom.llm.token_counts import token_counts
 from leadloom.llm.token_files import read_token_files, write_token_files
@@ -51,9 +51,14 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame):
-    """Quality weights from the labelled documents outside fold 2 of 4."""
-    known = labels.filter(fold(F.col("doc_id"), 4) != 2).select("doc_id", "quality")
-    return quality_model.fit(documents.select("doc_id", "text").join(known, "doc_id"), "quality")
+    """Quality weights from the labelled documents outside fold 2 of 4.
+
+    The sample is drawn from the labels, and its bounded number of ids is sent
+    to the documents, so no text is shuffled.
+    """
+    known = labels.filter((fold(F.col("doc_id"), 4) != 2) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    chosen = F.broadcast(bounded(known, [], quality_model.SAMPLE_ROWS))
+    return quality_model.fit(documents.select("doc_id", "text").join(chosen, "doc_id"), "quality")
 
 
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
