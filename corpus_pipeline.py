@@ -25,7 +25,7 @@ from leadloom.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality model, fitted on the labelled ones, takes for poor."""
     others = tuple(c for c in docs.columns if c != "doc_id")
-    scored = score_quality(docs, fit_quality(docs, read_table(spark, base, "labels")), accept_from=0.5, keep=others)
+    scored = score_quality(docs, fit_quality(docs, read_table(spark, base, "labels")), keep=others)
     return scored.filter("predicted = 1").select(*docs.columns)
 
 
