@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm.decontamination import benchmark_hits
+from leadloom.llm.decontamination import benchmark_hits, text_key
 from leadloom.llm.near_duplicates import near_duplicates
 from leadloom.llm.quality_model import score_quality
 from leadloom.llm.queries import LANGUAGE_WEIGHTS, fit_quality, tokenizer_path
@@ -30,15 +30,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near-duplicates, and one of repeated rows."""
-    copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep the document with the lowest id of each group of near-duplicates, and one of repeated rows.
+
+    Rows are told apart by id and text, so different texts that share an id, or
+    have none, are judged each for itself.
+    """
+    keyed = docs.withColumn("_row", text_key("doc_id", "text"))
+    groups = near_duplicates(keyed, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = (keyed.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(lowest.alias("lowest"))
+            .select("lowest._row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a ten-word passage of the benchmark."""
-    hits = benchmark_hits(docs, read_table(spark, base, "benchmark")).filter("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+    others = tuple(c for c in docs.columns if c != "doc_id")
+    return benchmark_hits(docs, read_table(spark, base, "benchmark"), keep=others).filter("n_hit = 0").select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -72,8 +72,8 @@ def phrase_candidates(documents: DataFrame, phrases: DataFrame, doc_id: str, tex
 
 
 def benchmark_hits(documents: DataFrame, items: DataFrame, length: int = 10, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
-    """One row per input row: doc_id, n_words, n_hit, item_ids.
+                   text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per input row: doc_id, the columns of ``keep``, n_words, n_hit, item_ids.
 
     ``n_hit`` counts the document's words inside any occurrence of a window of
     ``length`` consecutive item words (an item of fewer is one window), and
@@ -95,10 +95,10 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, length: int = 10, doc
                         .otherwise(F.array_sort(F.array_distinct(ids))).alias("item_ids"))
 
     # The words are bound once as a lambda's argument; a plain column could be split anew for each candidate.
-    keyed = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_key(doc_id, text).alias("key"))
-    return (keyed.join(found, "key", "left")
-            .select("doc_id", F.transform(F.array(terms(F.col("text"))), matched)[0].alias("m"))
-            .select("doc_id", "m.n_words", "m.n_hit", "m.item_ids"))
+    keyed = documents.select(*dict.fromkeys((doc_id, text, *keep)), text_key(doc_id, text).alias("_key"))
+    return (keyed.join(found.withColumnRenamed("key", "_key"), "_key", "left")
+            .select(F.col(doc_id).alias("doc_id"), *keep, F.transform(F.array(terms(F.col(text))), matched)[0].alias("_match"))
+            .select("doc_id", *keep, "_match.n_words", "_match.n_hit", "_match.item_ids"))
 
 
 def proximity_matches(documents: DataFrame, items: DataFrame, length: int = 10, slack: int = 5,

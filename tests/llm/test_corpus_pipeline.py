@@ -16,3 +16,18 @@ def test_quality_stage_drops_what_the_model_rejects(spark, small_dir, monkeypatc
         monkeypatch.setattr(corpus_pipeline, "fit_quality", lambda *_, w=weights: w)
         assert score_quality(docs, weights).first().predicted == kept
         assert corpus_pipeline.keep_good_quality(spark, docs, small_dir).count() == kept
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_own_text(spark, monkeypatch):
+    passage, clean, other = (" ".join(f"{kind}{i}" for i in range(40)) for kind in ("leak", "clean", "other"))
+    docs = spark.createDataFrame([(None, passage, "en"), (5, passage, "en"), (5, clean, "en"), (None, other, "en")],
+                                 "doc_id long, text string, lang string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: items)
+    left = corpus_pipeline.drop_benchmark_passages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(5, clean), (None, other)}
+
+    copies = docs.union(spark.createDataFrame([(3, passage + " end", "en"), (5, clean, "en")], docs.schema))
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, copies, "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, other), (3, passage + " end"), (5, clean)]
