@@ -136,6 +136,17 @@ def test_models_tell_held_out_texts_apart(spark):
     assert abs({r.lang: r.n for r in share}["de"] / sum(r.n for r in share) - 0.75) < 0.05
 
 
+def test_mixing_goes_on_until_targets_are_met_or_tells_the_gap(spark):
+    rows = [(i, 100, [0.6, 0.4] if i % 2 else [0.4, 0.6]) for i in range(20)]
+    unclear = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>").coalesce(1)
+    met = mix_to_targets(unclear, ["de", "en"], {"de": 0.55, "en": 0.45}).collect()
+    share = sum(r.rate * r.posterior[0] for r in met) / sum(r.rate for r in met)
+    assert abs(share - 0.55) < 0.002 and met[0].gap <= 1e-3
+    with pytest.warns(UserWarning, match="misses its targets"):
+        missed = mix_to_targets(unclear, ["de", "en"], {"de": 0.9, "en": 0.1}).first()
+    assert missed.gap > 0.1
+
+
 def test_url_rules_and_mined_tokens(spark):
     urls = [f"http://bad.example.com/ads/{i}" for i in range(20)] + [f"http://ok.example.com/x/{i}" for i in range(30)]
     seen = spark.createDataFrame([(u, "bad." in u) for u in urls], "url string, bad boolean")
