@@ -3,7 +3,8 @@
 Every distinct set of word shingles gets a signature of ``COORDINATES``
 minima.  The set is posted under each (coordinate, value) pair.  Two sets of
 the wanted similarity agree in at least ``MIN_MATCHES`` coordinates, save for
-a few in a million, which allows two short cuts when collisions are counted:
+a few in a million, which allows two short cuts instead of counting every
+pair's collisions:
 
 - a pair that only one set has cannot collide and is dropped, and a set left
   with fewer than ``MIN_MATCHES`` pairs is dropped with it;
