@@ -13,9 +13,11 @@ from leadloom.llm.near_duplicates import near_duplicates
 from leadloom.llm.repeated_passages import remove_repeated_passages
 from leadloom.llm.rule_voting import vote_on_quality
 from leadloom.llm.samples import bounded, fold
+from leadloom.llm.shards import read_shards, write_shards
 from leadloom.llm.source_mixing import domain_posteriors, mix_to_targets
 from leadloom.llm.token_counts import token_counts
 from leadloom.llm.token_files import read_token_files, write_token_files
+from leadloom.llm.tokenizer_alignment import align_tokenizers
 from leadloom.llm.url_rules import Rule, judge_urls, mine_rules
 from leadloom.session import run_folder
 from leadloom.sources.tables import read_table
@@ -117,3 +119,19 @@ def document_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer overlap in every document."""
+    return align_tokenizers(read_table(spark, base, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                            tokenizer_path("piece_bpe_32k.model"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents to 40 shuffled shards of equal length and report where each one lies."""
+    documents, path = read_table(spark, base, "documents"), run_folder(spark, "shards")
+    write_shards(documents, path, shards=40, seed=17)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, path, documents).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
