@@ -33,7 +33,9 @@ from leadloom.llm.tables import stored
 from leadloom.llm.textarrays import Texts, chunks, per_text
 
 #: Bytes of text whose distinct parts are aligned together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+#: Parts given to a tokenizer in one call; its answers hold far more than the ids.
+_AT_ONCE = 5_000
 
 #: White space with the letters and digits, or the other characters, that follow it.  An apostrophe keeps the
 #: letters after it, as a tokenizer may take "'s" for one token.
@@ -102,13 +104,18 @@ class TokenizerPair:
 
     def encode(self, parts: list[str]) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
         """(A's ids, B's ids, whether both give back the part's bytes); parts that differ have no ids."""
-        a, b = self._encode_a(parts), self._encode_b(parts)
-        same = np.ones(len(parts), bool)
-        for i, part in enumerate(parts):
-            raw = part.encode()
-            if b"".join([self.b_bytes[x] for x in b[i]]) != raw or b"".join([self.a_bytes[x] for x in a[i]]) != raw:
-                same[i], a[i], b[i] = False, [], []
-        return pa.array(a, pa.list_(pa.int32())), pa.array(b, pa.list_(pa.int32())), same
+        same, found = np.ones(len(parts), bool), ([], [])
+        for first in range(0, len(parts), _AT_ONCE):
+            some = parts[first:first + _AT_ONCE]
+            a, b = self._encode_a(some), self._encode_b(some)
+            for i, part in enumerate(some):
+                raw = part.encode()
+                if b"".join([self.b_bytes[x] for x in b[i]]) != raw or b"".join([self.a_bytes[x] for x in a[i]]) != raw:
+                    same[first + i], a[i], b[i] = False, [], []
+            for ids, new in zip(found, (a, b), strict=True):
+                ids.append(pa.array(new, pa.list_(pa.int32())))
+        a, b = (pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks() for ids in found)
+        return a, b, same
 
 
 def _ends(ids: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
