@@ -16,6 +16,7 @@ broadcast.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -59,6 +60,8 @@ class TokenizerPair:
     """Tokenizer A (byte-level, a ``tokenizer.json`` text) and B (a sentencepiece model's bytes)."""
 
     def __init__(self, a: str, b: bytes) -> None:
+        # Each task has one core; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_str(a)
         self.a.encode_special_tokens = True
         self.a.no_truncation()
@@ -217,6 +220,8 @@ def align_tokenizers(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, d
                 number += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v]) if isinstance(v, (int, bytes)) else _one_list(v) for v in made.values()], names=list(made))
+                del made
+                pa.default_memory_pool().release_unused()
 
     names = [c.split()[0] for c in _BLOCK.split(", ")]
     ids = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
