@@ -1,22 +1,25 @@
 """Page audits for unsupported product claims.
 
-Pages are split into lines inside their own task; a cheap combined
-``rlike`` keeps only lines naming some phrase, and only those lines are
-searched for every occurrence of every phrase (overlapping hits included).
-Verification, segment and cause reports are joins and grouped aggregates
+An automaton finds all phrases in one pass over a page, overlapping hits
+included, inside the task that reads the page.  Verification, segment and cause reports are joins and grouped aggregates
 over the findings.
 """
 
 from __future__ import annotations
 
+import hashlib
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 
 from ..functions.ordering import global_position
+from ..functions.passages import Passage, phrase_automaton, phrase_hits
 
 # Claim phrases with their issue category and severity.
 DEFAULT_PHRASES = [
@@ -34,12 +37,9 @@ DEFAULT_PHRASES = [
     ("bidirectional", "Bidirectional/two-way sync", "MEDIUM"),
 ]
 CONTEXT_CHARS = 200
-# Characters before and after a hit's start that its verdict looks at.
-PASSAGE_REACH = 150
 ROUND_SIZE = 250
-# Context cues of the false-positive causes, tested in this order.
+# Cues of the false-positive causes in a claim's sentence, tested in this order.
 FALSE_POSITIVE_CUES = [
-    ("generic testimonial", r"(?i)(“|\"|testimonial|customer said|says|\bsaid\b|—\s*[A-Z])"),
     ("export from", r"(?i)\b(export(s|ed|ing)? from|pull(s|ed)? from|extract(s|ed)? from)\b"),
     ("data preparation", r"(?i)\b(prepar(e|es|ed|ing|ation)|template|format(ted)? (the )?data)\b"),
     ("api documentation", r"(?i)\b(suitescript|api reference|api documentation|endpoint|sdk)\b"),
@@ -60,64 +60,60 @@ def audit_rounds(pages: DataFrame, round_size: int = ROUND_SIZE) -> DataFrame:
                          F.ceil(F.col("position") / F.lit(round_size)).cast("int").alias("round"))
 
 
-def _occurrences(line_lower: Column, phrase: Column) -> Column:
-    """Offsets of all places where ``phrase`` starts, overlapping ones too.
-
-    The line is cut before each of them, and the lengths of the pieces add up to the offsets.
-    """
-    pieces = F.split(line_lower, F.concat(F.lit("(?=\\Q"), phrase, F.lit("\\E)")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("found"))
-    return F.aggregate(pieces, start, lambda acc, piece: F.struct(
-        (acc["at"] + F.length(piece)).alias("at"),
-        F.when(F.startswith(piece, phrase), F.array_append(acc["found"], acc["at"])).otherwise(acc["found"])
-        .alias("found")), lambda acc: acc["found"])
-
-
 def claim_scan(pages: DataFrame, phrases: Sequence[tuple[str, str, str]] = tuple(DEFAULT_PHRASES),
                text_col: str = "html", for_verdict: bool = False) -> DataFrame:
     """Every hit of every phrase: page_id, line, offset, phrase, category, severity, context.
 
-    With ``for_verdict`` also ``passage``, the words around the hit, and ``line_key``.
+    With ``for_verdict`` also ``sentence`` and ``quoted``, the visible sentence
+    around the hit and whether somebody is quoted with it, and ``line_key``.
 
-    The phrase list is a literal array (bounded by the caller); lines are
-    exploded per page with no shuffle.
+    Each page is read once, whatever the number of phrases, and nothing is
+    shuffled.
     """
-    import re
-    lex = F.array(*[F.struct(F.lit(p.lower()).alias("needle"), F.lit(p).alias("phrase"), F.lit(c).alias("category"),
-                             F.lit(s).alias("severity")) for p, c, s in phrases])
-    any_phrase = "(?i)(" + "|".join(re.escape(p) for p, _, _ in phrases) + ")"
-    lines = (pages.select("page_id", F.posexplode(F.split(F.col(text_col), "\n")).alias("idx", "text"))
-             .filter(F.col("text").rlike(any_phrase)))
-    low = F.lower(F.col("text"))
-    hits = lines.select("page_id", "idx", "text",
-                        F.explode(F.filter(lex, lambda e: F.contains(low, e["needle"]))).alias("p"))
-    found = hits.select("page_id", "idx", "text", "p.*",
-                        F.explode(_occurrences(F.lower(F.col("text")), F.col("p.needle"))).alias("offset"))
-    extra = [words_around(F.col("text"), F.col("offset")).alias("passage"),
-             line_key(F.col("text")).alias("line_key")] if for_verdict else []
-    return found.select("page_id", (F.col("idx") + 1).cast("int").alias("line"), F.col("offset").cast("int"),
-                        "phrase", "category", "severity",
-                        F.substring(F.trim(F.col("text")), 1, CONTEXT_CHARS).alias("context"), *extra)
+    kind = pages.schema["page_id"].dataType.simpleString()
+    extra = ", sentence string, quoted boolean, line_key string" if for_verdict else ""
+    schema = _parse_datatype_string(f"page_id {kind}, line int, offset int, phrase string, category string, severity string, "
+                                    f"context string{extra}")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = phrase_automaton([p if "\n" not in p else "" for p, _, _ in phrases])
+        for batch in batches:
+            found = []
+            for page, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                number, start, line, passage = 1, 0, None, None
+                for at, which in sorted(phrase_hits(automaton, text or "")):
+                    first = text.rfind("\n", 0, at) + 1
+                    if line is None or first != start:
+                        number += text.count("\n", start, first)
+                        start, end = first, text.find("\n", at)
+                        line = text[first:end if end >= 0 else None]
+                        passage = Passage(line) if for_verdict else None
+                    hit = [page, number, at - start, *phrases[which], line.strip(" ")[:CONTEXT_CHARS]]
+                    if passage:
+                        span = at - start, at - start + len(phrases[which][0])
+                        hit += [passage.sentence(*span), passage.quoted(*span), hashlib.md5(line.strip(" ").encode()).hexdigest()]
+                    found.append(hit)
+            if found:
+                arrow = to_arrow_schema(schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), arrow, strict=True)],
+                                                 schema=arrow)
+
+    return pages.select("page_id", text_col).mapInArrow(scan, schema)
 
 
 def line_key(line: Column) -> Column:
     """Identifies a whole line, however long, by its trimmed text."""
-    return F.xxhash64(F.trim(line))
-
-
-def words_around(line: Column, offset: Column, reach: int = PASSAGE_REACH) -> Column:
-    """Text around a hit without tags, also without those that the cut-out begins or ends in."""
-    first = F.greatest(offset - reach, F.lit(0))
-    near = F.substring(line, first + 1, offset - first + reach)
-    return F.regexp_replace(F.regexp_replace(near, r"^[^<>]*>|<[^>]*(>|$)", " "), r"\s+", " ")
+    return F.md5(F.trim(line))
 
 
 def claim_verify(findings: DataFrame, pages: DataFrame, capabilities: Sequence[str] = (),
                  text_col: str = "html") -> DataFrame:
     """Give each finding a verdict: supported, a false-positive cause, or critical.
 
-    ``findings`` come from ``claim_scan`` with ``for_verdict``: a claim is judged
-    by the words around it, not by the start of its line or by HTML attributes.
+    ``findings`` come from ``claim_scan`` with ``for_verdict``.  A claim is a
+    testimonial if it stands inside a quotation or its passage ends with a
+    speaker's name; quotation marks elsewhere in the sentence don't excuse it.
+    The other causes are read from the claim's own sentence.
 
     A line that appears on more than half of all pages is boilerplate and
     counts as a generic testimonial.  ``capabilities`` lists categories the
@@ -135,12 +131,12 @@ def claim_verify(findings: DataFrame, pages: DataFrame, capabilities: Sequence[s
               .select("line_key", F.lit(True).alias("__boiler")))
     f = findings.join(boiler, "line_key", "left")
     verdict = F.when(F.col("category").isin(list(capabilities)), F.lit("supported")) \
-               .when(F.coalesce(F.col("__boiler"), F.lit(False)), F.lit("generic testimonial"))
+               .when(F.coalesce(F.col("__boiler"), F.lit(False)) | F.col("quoted"), F.lit("generic testimonial"))
     for name, cue in FALSE_POSITIVE_CUES:
-        verdict = verdict.when(F.col("passage").rlike(cue), F.lit(name))
+        verdict = verdict.when(F.col("sentence").rlike(cue), F.lit(name))
     verdict = verdict.otherwise(F.lit("critical"))
     return f.withColumn("verdict", verdict).withColumn(
-        "false_positive", ~F.col("verdict").isin("critical", "supported")).drop("__boiler", "line_key", "passage")
+        "false_positive", ~F.col("verdict").isin("critical", "supported")).drop("__boiler", "line_key", "sentence", "quoted")
 
 
 def segment_of(position: Column, total: Column, segments=tuple(DEFAULT_SEGMENTS)) -> Column:

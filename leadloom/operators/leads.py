@@ -12,7 +12,6 @@ a constant-size admission state.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections import deque
 from collections.abc import Iterator
 
@@ -176,25 +175,9 @@ def _leads_with_email(submissions: DataFrame) -> DataFrame:
             .filter(F.col("email").isNotNull() & (F.col("email") != "")))
 
 
-def email_rate_limit(submissions: DataFrame, limit: int = 3, window_seconds: int = 3600,
-                     quota: DataFrame | None = None) -> DataFrame:
-    """(submission_id, email, accepted) for distinct leads with a non-empty email.
-
-    ``quota`` is what :func:`email_quota` kept of the batch before.
-    """
-    return admit_per_key(_leads_with_email(submissions), limit, window_seconds, history=quota)
-
-
-def email_quota(submissions: DataFrame, decisions: DataFrame, window_seconds: int = 3600,
-                quota: DataFrame | None = None) -> DataFrame:
-    """(email, ts) of the accepted leads that still count when the next, later batch is decided."""
-    leads = _leads_with_email(submissions)
-    kept = leads.join(decisions.filter("accepted").select("submission_id"), "submission_id").select("email", "ts")
-    kept = kept if quota is None else kept.unionByName(quota)
-    newest = leads.agg(F.max("ts")).first()[0]
-    if newest is None:
-        return kept
-    return kept.filter(F.col("ts") > F.lit(newest - _dt.timedelta(seconds=window_seconds)))
+def email_rate_limit(submissions: DataFrame, limit: int = 3, window_seconds: int = 3600) -> DataFrame:
+    """(submission_id, email, accepted) for distinct leads with a non-empty email."""
+    return admit_per_key(_leads_with_email(submissions), limit, window_seconds)
 
 
 def lead_candidates(leads: DataFrame, ip_history: DataFrame | None = None, ip_limit: int = 5,

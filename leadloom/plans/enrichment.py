@@ -19,6 +19,7 @@ from ..functions.urls import profile_url_key, profile_url_valid
 from ..operators import contacts as cops
 from ..operators import enrichment as ops
 from ..operators import profiles as prof
+from ..operators.progress import continue_refresh
 from ..session import run_folder
 from ..sources.contacts import contact_scan
 from ..sources.responses import response_scan
@@ -204,13 +205,22 @@ def run_run_summary(spark: SparkSession, base: str) -> DataFrame:
     return ops.run_summary(outcomes)
 
 
-def run_contact_refresh_job(spark: SparkSession, base: str) -> DataFrame:
-    """Refresh the whole sheet and write the new snapshot to the job's folder."""
+def run_contact_refresh_job(spark: SparkSession, base: str, progress: str | None = None) -> DataFrame:
+    """Refresh the sheet and write the new snapshot to the job's folder.
+
+    With ``progress``, a folder that the caller keeps between runs, only rows
+    after those of the last finished run are refreshed; without it, all are.
+    """
     c, r = _inputs(spark, base)
-    new_sheet, _, _ = contact_refresh(c, r, SHEET_FIRST_ROW, None, run_date(r))
     path = run_folder(spark, "contacts_snapshot")
-    new_sheet.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def refresh(pending: DataFrame) -> DataFrame:
+        first, last = pending.agg(F.min("row"), F.max("row")).first()
+        sheet = (contact_scan(c) if first is None else contact_refresh(c, r, first, last, run_date(r))[0])
+        sheet.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return continue_refresh(c, progress or run_folder(spark, "refresh_progress"), refresh, SHEET_FIRST_ROW, force=not progress)
 
 
 def contact_backfill(contacts: DataFrame, responses: DataFrame, start_row: int, as_of: _dt.date) -> DataFrame:

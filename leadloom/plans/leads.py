@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import leads as ops
 from ..session import run_folder
-from ..sources.tables import read_table
+from ..sources.tables import read_stream, read_table
+from ..streaming import email_limit
 
 
 def run_lead_intake(spark: SparkSession, base: str) -> DataFrame:
@@ -43,19 +44,19 @@ GROUP BY a.submission_id, a.ip
 """
 
 
-def run_email_rate_limit(spark: SparkSession, base: str) -> DataFrame:
-    """Decide all leads; the quota they leave is written to the job's folder for the next batch."""
-    submissions = read_table(spark, base, "submissions")
-    root = run_folder(spark, "email_quota")
-    ops.email_rate_limit(submissions).write.parquet(f"{root}/decisions")
-    decisions = spark.read.parquet(f"{root}/decisions")
-    ops.email_quota(submissions, decisions).write.parquet(f"{root}/quota")
-    return decisions
+def run_email_rate_limit(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Decide every lead that has arrived since the last run, and return all decisions.
+
+    ``state`` is a folder that the caller keeps between runs: it holds the
+    decisions and each email's accepted leads.  Without it, a run starts anew.
+    """
+    root = state or run_folder(spark, "email_limit")
+    email_limit.start(read_stream(spark, base, "submissions"), root).awaitTermination()
+    return email_limit.result(spark, root)
 
 
 def run_lead_intake_stream(spark: SparkSession, base: str) -> DataFrame:
     """Read submissions as a stream, admit leads batch by batch, return the accepted leads."""
-    from ..sources.tables import read_stream
     from ..streaming import leads as stream
     root = run_folder(spark, "lead_intake")
     stream.start(read_stream(spark, base, "submissions"), f"{root}/out", f"{root}/checkpoint").awaitTermination()

@@ -67,3 +67,33 @@ def test_a_claim_deep_in_a_line_is_judged_by_its_own_words(spark):
         (2, '<p>“They write back at once”, a customer said.</p>')], "page_id long, html string")
     verified = au.claim_verify(au.claim_scan(pages, for_verdict=True), pages)
     assert {r.page_id: r.verdict for r in verified.collect()} == {1: "critical", 2: "generic testimonial"}
+
+
+def test_overlapping_hits_and_letters_that_grow_in_lower_case(spark):
+    phrases = [("no no", "a", "LOW"), ("no", "b", "LOW"), ("No No No", "c", "LOW")]
+    pages = spark.createDataFrame([(1, "İ no no no\nnono", "x")], "page_id long, html string, line string")
+    got = sorted((r.line, r.offset, r.phrase) for r in au.claim_scan(pages, phrases).collect())
+    assert got == [(1, 2, "No No No"), (1, 2, "no"), (1, 2, "no no"), (1, 5, "no"), (1, 5, "no no"), (1, 8, "no"),
+                   (2, 0, "no"), (2, 2, "no")]
+
+
+# Made-up sentences of a product page with the cause that excuses their claim.
+CLAIMS = [
+    ("We write back to your ledger — no exports needed.", "critical"),
+    ('Our "smart" tool can write back at night.', "critical"),
+    ('<p class="a">“Great”, a customer said.</p><p>We write back to "any" ledger.</p>', "critical"),
+    ("We write back. Export from your ledger comes next.", "critical"),
+    ('"They write back at once," said a customer.', "generic testimonial"),
+    ("<p>“The tools <b>write</b> well. They write back at once”, a customer said.</p>", "generic testimonial"),
+    ("They write back at once. — Jane Doe, CFO", "generic testimonial"),
+    ("<p>They write back at once — Jane, controller</p><p>More</p>", "generic testimonial"),
+    ("<li>You export from the ledger and write back by hand.</li>", "export from"),
+    ("Use a template to write back yourself.", "data preparation"),
+    ("The API reference shows how to write back.", "api documentation"),
+]
+
+
+def test_a_claim_is_excused_by_its_own_quotation_or_sentence(spark):
+    pages = spark.createDataFrame(list(enumerate(t for t, _ in CLAIMS)), "page_id long, html string")
+    verified = au.claim_verify(au.claim_scan(pages, for_verdict=True), pages).collect()
+    assert [v for _, v in sorted((r.page_id, r.verdict) for r in verified)] == [v for _, v in CLAIMS]

@@ -5,7 +5,11 @@ from __future__ import annotations
 import difflib
 import re
 
+import pytest
+
+from leadloom.operators.progress import continue_refresh, last_row_done
 from leadloom.plans.contacts import run_job_change_detect
+from leadloom.sources.contacts import contact_scan
 from leadloom.sources.tables import read_table
 
 SUFFIXES = ["inc\\.?", "llc\\.?", "ltd\\.?", "corp\\.?", "corporation", "co\\.?", "company", "limited", "gmbh",
@@ -174,13 +178,39 @@ def test_enrichment_worklist_rules(spark):
                    (3, "phone", "general", "OldCo", key)]
 
 
-def test_next_refresh_continues_after_the_noted_row(spark, tmp_path):
-    from leadloom.operators.contacts import contacts_pending
-    from leadloom.plans.contacts import save_high_water, saved_high_water
-    sheet = spark.createDataFrame([(r, None) for r in range(2, 10)], "row bigint, last_processed_date string")
-    path = str(tmp_path / "progress")
-    assert saved_high_water(sheet, path) is None
-    for stop in (4, 7):
-        save_high_water(sheet.filter(f"row <= {stop}"), path)
-        pending = contacts_pending(sheet, saved_high_water(sheet, path), 2, None)
-        assert sorted(r.row for r in pending.collect()) == list(range(stop + 1, 10))
+def test_each_refresh_goes_on_where_the_last_one_ended(spark, tmp_path):
+    # Made-up sheet that grows between runs; the second run fails before its work is done.
+    sheet = spark.createDataFrame([(r, "2024-01-01" if r < 4 else None) for r in range(2, 12)],
+                                  "row bigint, last_processed_date string")
+    folder, rows = str(tmp_path / "progress"), lambda pending: sorted(r.row for r in pending.collect())
+
+    def fail(pending):
+        raise OSError("lost")
+
+    assert continue_refresh(sheet.filter("row < 7"), folder, rows, 2) == [4, 5, 6]
+    with pytest.raises(OSError, match="lost"):
+        continue_refresh(sheet, folder, fail, 2)
+    assert continue_refresh(sheet, folder, rows, 2, end_row=9) == [7, 8, 9]
+    assert continue_refresh(sheet, folder, rows, 2) == [10, 11]
+    assert continue_refresh(sheet, folder, rows, 2) == []
+    assert last_row_done(spark, folder) == 11
+    assert continue_refresh(sheet, folder, rows, 8, reverse=True) == [8, 9, 10, 11]
+    assert continue_refresh(sheet, folder, rows, 2, reverse=True) == [2, 3, 4, 5, 6, 7]
+    assert continue_refresh(sheet, folder, rows, 2, force=True) == list(range(2, 12))
+
+
+def test_the_refresh_job_changes_only_rows_after_the_last_run(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from leadloom.plans.contacts import run_contact_refresh_resume
+    from leadloom.plans.enrichment import run_contact_refresh_job
+    base, folder = str(tmp_path), str(tmp_path / "progress")
+    read_table(spark, small_dir, "responses").write.parquet(f"{base}/responses.parquet")
+    sheet = read_table(spark, small_dir, "contacts").withColumn("last_processed_date", F.lit(None).cast("string"))
+    sheet.filter("row <= 50").write.parquet(f"{base}/contacts.parquet")
+    assert run_contact_refresh_resume(spark, base, folder).count() > 0
+    assert run_contact_refresh_resume(spark, base, folder).count() == 0
+    sheet.filter("row > 50").write.mode("append").parquet(f"{base}/contacts.parquet")
+    got = run_contact_refresh_job(spark, base, folder).filter("last_processed_date != ''")
+    assert got.agg(F.min("row")).first()[0] > 50
+    assert run_contact_refresh_resume(spark, base, folder).count() == 0

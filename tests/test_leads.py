@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from leadloom.operators.leads import email_rate_limit, ip_rate_limit
+from leadloom.plans.leads import run_email_rate_limit
+from leadloom.session import run_folder
 from leadloom.sources.tables import read_table
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
@@ -63,14 +67,27 @@ def test_ip_flag_counts_every_attempt(spark):
     assert got[50] == (1, False)
 
 
-def test_email_quota_carries_over_to_the_next_batch(spark, odd_dir):
-    from pyspark.sql import functions as F
-
-    from leadloom.operators.leads import email_quota
-    from leadloom.sources.tables import read_table
-    subs = read_table(spark, odd_dir, "submissions").filter("form = 'lead'")
-    middle = subs.agg(F.percentile_approx("ts", 0.5)).first()[0]
-    first, second = subs.filter(F.col("ts") <= F.lit(middle)), subs.filter(F.col("ts") > F.lit(middle))
-    decided = email_rate_limit(first)
-    later = email_rate_limit(second, quota=email_quota(first, decided))
-    assert sorted(map(tuple, decided.union(later).collect())) == sorted(map(tuple, email_rate_limit(subs).collect()))
+def test_email_limit_goes_on_from_earlier_batches(spark, odd_dir):
+    """Three batches, each by a query started anew, decide like one batch."""
+    subs = read_table(spark, odd_dir, "submissions").withColumn("received_at", F.col("ts"))  # nothing arrives late
+    first, second = subs.agg(F.percentile_approx("ts", [0.3, 0.7])).first()[0]
+    root = run_folder(spark, "test_email_limit")
+    for part in (subs.filter(F.col("ts") <= F.lit(first)), subs.filter(F.col("ts").between(F.lit(first), F.lit(second))),
+                 subs.filter(F.col("ts") > F.lit(second))):
+        part.write.mode("append").parquet(f"{root}/submissions.parquet")
+        run_email_rate_limit(spark, root, f"{root}/limit")
+    got = run_email_rate_limit(spark, root, f"{root}/limit")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, email_rate_limit(subs).collect()))
+
+
+def test_late_and_repeated_leads(spark):
+    """A late lead counts the leads accepted before it; a repeated one is decided once."""
+    root = run_folder(spark, "test_late_leads")
+    arrived = lambda row, minutes: (*row[:2], T0 + dt.timedelta(minutes=minutes), *row[3:])
+    leads = [arrived(_lead(i, m, "a@b.io"), 100) for i, m in enumerate([0, 10, 20, 90])]
+    batches = [leads, [arrived(_lead(7, 30, "a@b.io"), 101), arrived(_lead(8, 75, "a@b.io"), 101), leads[0]]]
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(f"{root}/submissions.parquet")
+        got = run_email_rate_limit(spark, root, f"{root}/limit")
+    assert sorted((r.submission_id, r.accepted) for r in got.collect()) == [
+        (0, True), (1, True), (2, True), (3, True), (7, False), (8, True)]
