@@ -8,8 +8,13 @@ the tokenizers library only for new ones.  Tokenizers that keep white space
 
 from __future__ import annotations
 
+import ctypes
 import json
+import os
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,8 +22,11 @@ from tokenizers import Tokenizer
 
 from leadloom.llm.textarrays import Texts
 
-#: Bytes of pieces that a worker remembers before it starts anew.
-REMEMBER_BYTES = 12 << 20
+#: Memory that a worker's pieces may take before it starts anew, and what one takes besides its text.
+REMEMBER_BYTES = 256 << 20
+_PER_ENTRY = 200
+#: Seconds that a worker keeps its encoder for a next task.
+IDLE_SECONDS = 2.0
 
 #: Latin letters, then ASCII punctuation that no tokenizer rule ties to them.
 _PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")
@@ -50,6 +58,8 @@ class Encoder:
     frequent: list[bytes] = field(default_factory=list)
 
     def __post_init__(self) -> None:
+        # Each task has one core; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -61,6 +71,7 @@ class Encoder:
         word, mark, both, joined = self._library(["Word", "###", "Word###", "Word Word"])
         self.by_part = self.by_piece and both == word + mark and joined == word + word
         suffix = json.loads(self.definition).get("model", {}).get("end_of_word_suffix")
+        self.parts: dict[str, bytes] = {"": b""}  # ids as 4-byte integers, which join cheaply
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
@@ -70,8 +81,10 @@ class Encoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
+        """Start anew with the pieces; their parts, from which they are soon put together again, stay while they are few."""
         self.index = _Index()
-        self.parts: dict[str, bytes] = {"": b""}  # ids as 4-byte integers, which join cheaply
+        if _PER_ENTRY * len(self.parts) > REMEMBER_BYTES // 2:
+            self.parts = {"": b""}
         self.lengths, self.flat, self.kept_bytes = np.zeros(0, np.int64), np.zeros(0, np.uint32), 0
         if self.by_piece and self.frequent:
             for piece in self.frequent:
@@ -115,7 +128,7 @@ class Encoder:
         ids = [self.parts[head] + self.parts[tail] for head, tail in split]
         self.lengths = np.append(self.lengths, np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
         self.flat = np.append(self.flat, np.frombuffer(b"".join(ids), np.uint32))
-        self.kept_bytes += sum(map(len, fresh))
+        self.kept_bytes = _PER_ENTRY * (len(self.index) + len(self.parts)) + 4 * len(self.flat)
 
     def _pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """(number of each piece, first piece of each text)."""
@@ -159,12 +172,38 @@ class Encoder:
 
 
 _encoders: dict[int, Encoder] = {}
+_lock = threading.Lock()
+_release: threading.Timer | None = None
 
 
-def worker_encoder(definition: str, frequent: list[bytes] | None = None) -> Encoder:
-    """This worker process's encoder for a tokenizer, kept between tasks."""
+def _drop() -> None:
+    with _lock:
+        _encoders.clear()
+    # The C library keeps freed memory for itself unless told to hand it back.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+@contextmanager
+def worker_encoder(definition: str, frequent: list[bytes] | None = None) -> Iterator[Encoder]:
+    """This worker process's encoder for a tokenizer.
+
+    The next task gets the same one if it starts within ``IDLE_SECONDS``;
+    after that its memory is free for other stages.
+    """
+    global _release
+    if _release:
+        _release.cancel()
     key = hash((definition, len(frequent or ())))
-    if key not in _encoders:
+    with _lock:
+        encoder = _encoders.get(key)
         _encoders.clear()
-        _encoders[key] = Encoder(definition, frequent or [])
-    return _encoders[key]
+    encoder = encoder or Encoder(definition, frequent or [])
+    try:
+        yield encoder
+    finally:
+        with _lock:
+            _encoders[key] = encoder
+        _release = threading.Timer(IDLE_SECONDS, _drop)
+        _release.daemon = True
+        _release.start()

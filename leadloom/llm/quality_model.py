@@ -100,17 +100,20 @@ def score_quality(documents: DataFrame, weights: np.ndarray, accept_from: float
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = shared.value
+        w, first_kept = shared.value, 0 if text in keep else 1
         for batch in batches:
             for texts in chunks(batch.column(0)):
                 at, x, first = features(texts)
                 total = np.concatenate([[0.0], np.cumsum(w[at] * x)])
                 margin = total[first[1:]] - total[first[:-1]] + w[-1]
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(texts.first, texts.n) for c in batch.columns[1:]), pa.array(1 / (1 + np.exp(-margin)), pa.float64())],
-                    names=[*batch.schema.names[1:], "score"])
-
-    rows = documents.select(F.col(text).alias("_scored_text"), F.col(doc_id).alias("doc_id"), *keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return (rows.mapInArrow(score, f"{schema}, score double")
+                    [*(c.slice(texts.first, texts.n) for c in batch.columns[first_kept:]), pa.array(1 / (1 + np.exp(-margin)), pa.float64())],
+                    names=[*batch.schema.names[first_kept:], "score"])
+
+    # The text goes to Python once, also where it is kept.
+    others = [c for c in keep if c != text]
+    rows = documents.select(F.col(text), F.col(doc_id).alias("doc_id"), *others)
+    kept = rows.schema.fields if text in keep else rows.schema.fields[1:]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
+    return (rows.mapInArrow(score, f"{schema}, score double").select("doc_id", *keep, "score")
             .withColumn("predicted", (F.col("score") >= accept_from).cast("int")))

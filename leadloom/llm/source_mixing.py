@@ -9,6 +9,7 @@ no more than needed.
 
 from __future__ import annotations
 
+import math
 import warnings
 
 import numpy as np
@@ -55,17 +56,17 @@ def domain_posteriors(documents: DataFrame, label: str, rows_per_domain: int = 1
 STEPS_AT_ONCE = 60
 
 
-def _rate(steps: list[np.ndarray], least: float) -> Column:
+def _rate(steps: list[np.ndarray], least: float, most: float) -> Column:
     """A document's ``rate`` after the given further gradient steps, each a number for each domain."""
     if not steps:
         return F.col("rate")
     taken = F.array(*[F.array(*[F.lit(float(v)) for v in step]) for step in steps])
     pull = lambda step: F.aggregate(F.zip_with("posterior", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(taken, F.col("rate"), lambda w, step: F.greatest(F.lit(float(least)), w - pull(step)))
+    return F.aggregate(taken, F.col("rate"), lambda w, step: F.least(F.lit(float(most)), F.greatest(F.lit(float(least)), w - pull(step))))
 
 
 def mix_to_targets(posteriors: DataFrame, domains: list[str], targets: dict[str, float], keep_all: bool = False,
-                   tolerance: float = 1e-3) -> DataFrame:
+                   tolerance: float = 1e-3, most_copies: float = math.inf) -> DataFrame:
     """``posteriors`` with ``rate``, ``copies`` and ``gap``, so that expected domain tokens match ``targets``.
 
     ``targets`` are weights, scaled to 1; a domain without one is to have no
@@ -76,6 +77,7 @@ def mix_to_targets(posteriors: DataFrame, domains: list[str], targets: dict[str,
     of a wanted domain.  ``gap``, the same in all rows, is the share of the total
     by which the worst domain then misses its target; over ``tolerance`` it is
     also given as a warning.
+    No rate exceeds ``most_copies``, so a scarce domain may miss its target by a gap.
     A target for a domain without documents cannot be met and is left out.
     ``copies`` is the rate, rounded up or down by chance with the id as seed.
     Only one sum for each domain reaches the driver in a step.
@@ -101,11 +103,11 @@ def mix_to_targets(posteriors: DataFrame, domains: list[str], targets: dict[str,
         while (gap := np.abs(over).max() / total) > tolerance and before - distance() > tolerance / 1000:
             before = distance()
             if len(steps) == STEPS_AT_ONCE:
-                weighed, steps = stored(weighed.withColumn("rate", _rate(steps, least)), "posteriors"), []
+                weighed, steps = stored(weighed.withColumn("rate", _rate(steps, least, most_copies)), "posteriors"), []
             steps.append(over / scale)
-            over = expected(_rate(steps, least)) - want * total
+            over = expected(_rate(steps, least, most_copies)) - want * total
         if gap > tolerance:
             warnings.warn(f"the mixture misses its targets by up to {gap:.2%} of its tokens", stacklevel=2)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (weighed.withColumn("rate", _rate(steps, least))
+    return (weighed.withColumn("rate", _rate(steps, least, most_copies))
             .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).withColumn("gap", F.lit(float(gap))))

@@ -43,12 +43,12 @@ def token_counts(documents: DataFrame, tokenizer: str, max_tokens: int = 2048,
     shared = spark.sparkContext.broadcast((Path(tokenizer).read_text("utf-8"), frequent_pieces(documents, text)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(*shared.value)
-        for batch in batches:
-            for texts in chunks(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, texts.n), pa.array(texts.offsets[1:] - texts.offsets[:-1]),
-                     pa.array(encoder.counts(texts))], names=["doc_id", "n_bytes", "n_tokens"])
+        with worker_encoder(*shared.value) as encoder:
+            for batch in batches:
+                for texts in chunks(batch.column(1)):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(texts.first, texts.n), pa.array(texts.offsets[1:] - texts.offsets[:-1]),
+                         pa.array(encoder.counts(texts))], names=["doc_id", "n_bytes", "n_tokens"])
 
     over: Column = F.col("n_tokens") > max_tokens
     kind = documents.schema[doc_id].dataType.simpleString()

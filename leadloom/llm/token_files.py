@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.encoder import worker_encoder
+from leadloom.llm.encoder import Encoder, worker_encoder
 from leadloom.llm.textarrays import chunks
 
 BLOCK_IDS = 1 << 20
@@ -131,7 +131,10 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     shared = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value)
+        with worker_encoder(shared.value) as encoder:
+            yield from blocks_of(batches, encoder)
+
+    def blocks_of(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
         terminals = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         shard, block, held = TaskContext.get().partitionId(), 0, 0
         docs, ids, sizes = [], [], []
