@@ -8,6 +8,9 @@ folder and starts the next one from there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,24 @@ from leadloom.session import run_folder
 from leadloom.sources.tables import read_table
 
 
+#: Columns that stages read; any others are only handed on.
+READ = ("doc_id", "text", "lang")
+#: Most times that a document of a scarce language is repeated; more would be learnt by heart.
+MOST_COPIES = 4
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def hands_on_other_columns(stage: Stage) -> Stage:
+    """Rename columns that a stage doesn't read while it runs, so that none clashes with those it adds."""
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+        names = [c if c in READ else f"_other_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), base).toDF(*docs.columns)
+    return apart
+
+
+@hands_on_other_columns
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality model, fitted on the labelled ones, takes for poor."""
     others = tuple(c for c in docs.columns if c != "doc_id")
@@ -29,6 +50,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
     return scored.filter("predicted = 1").select(*docs.columns)
 
 
+@hands_on_other_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near-duplicates, and one of repeated rows.
 
@@ -43,16 +65,24 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str)
     return keyed.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
+@hands_on_other_columns
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a ten-word passage of the benchmark."""
     others = tuple(c for c in docs.columns if c != "doc_id")
     return benchmark_hits(docs, read_table(spark, base, "benchmark"), keep=others).filter("n_hit = 0").select(*docs.columns)
 
 
+@hands_on_other_columns
 def mix_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat documents of scarce languages until each has its share of the tokens; none is dropped."""
+    """Repeat documents of scarce languages until each has its share of the tokens; none is dropped.
+
+    No document is repeated more than ``MOST_COPIES`` times.  Where that leaves
+    a language short of its share, the gap is given as a warning.  Rows with a
+    shared id get the largest number of copies among them, rows without an id
+    one.
+    """
     domains, posteriors = domain_posteriors(docs, "lang")
-    rates = (mix_to_targets(posteriors, domains, LANGUAGE_WEIGHTS, keep_all=True)
+    rates = (mix_to_targets(posteriors, domains, LANGUAGE_WEIGHTS, keep_all=True, most_copies=MOST_COPIES)
              .groupBy("doc_id").agg(F.max("copies").alias("copies")))
     repeats = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.coalesce("copies", F.lit(1)))))
     return docs.join(rates, "doc_id", "left").withColumn("copies", repeats).select(*docs.columns)
