@@ -5,7 +5,9 @@ arrived plus those still waiting from earlier batches, against the CMS posts
 overlaid with the posts earlier batches created or updated.  Successes are
 archived and never published again; drafts with a missing image, author,
 tag or category stay in the inbox and are tried again with the next batch.
-Outputs are written per batch id, so a replayed batch rewrites only itself.
+Outputs are written per batch id, so a replayed batch rewrites only itself,
+and gathered into snapshots from time to time, so a batch reads the newest
+snapshot and the changes since, not all that was ever published.
 The CMS posts and lookups may be given as functions that read them, so each
 batch sees lookups added since the last one and a retried draft can succeed.
 """
@@ -20,18 +22,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.corpus import publish
-from .state import path_exists, previous_state, read_all_batches, write_batch
+from .state import latest_rows, previous_state, snapshot_rows, write_batch
 
 
-def _published(spark: SparkSession, root: str, posts_schema: T.StructType, before: int) -> DataFrame:
-    """Latest version of each post written by earlier batches."""
-    path = f"{root}/posts"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], posts_schema)
-    got = spark.read.schema(posts_schema).parquet(path).filter(F.col("batch") < before)
-    latest = Window.partitionBy("id").orderBy(F.col("batch").desc())
-    return (got.withColumn("__r", F.row_number().over(latest)).filter("__r = 1")
-            .select(*posts_schema.fieldNames()))
+ARCHIVED = T.StructType([T.StructField("doc_id", T.LongType())])
 
 
 Table = DataFrame | Callable[[], DataFrame]
@@ -46,10 +40,10 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, cms_posts: Table,
     cms_posts, lookups = _current(cms_posts), _current(lookups)
     arrived = batch.select("doc_id", "file_name", "html", "landed_at")
     waiting = previous_state(spark, root, "inbox", batch_id, spark.createDataFrame([], arrived.schema))
-    archived = read_all_batches(spark, root, "archived", T.StructType([T.StructField("doc_id", T.LongType())]), before=batch_id)
+    archived = latest_rows(spark, root, "archived", ARCHIVED, "doc_id", batch_id)
     inbox = (waiting.unionByName(arrived).dropDuplicates(["doc_id"])
              .join(archived, "doc_id", "left_anti").persist())
-    earlier = _published(spark, root, cms_posts.schema, batch_id)
+    earlier = latest_rows(spark, root, "posts", cms_posts.schema, "id", batch_id)
     existing = cms_posts.join(earlier.select("id"), "id", "left_anti").unionByName(earlier)
     outcome, merged = publish(inbox, existing, lookups)
     outcome = outcome.withColumn("batch_id", F.lit(batch_id)).persist()
@@ -58,6 +52,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, cms_posts: Table,
     write_batch(merged.join(done.select(F.col("post_id").alias("id")), "id", "left_semi"), root, "posts", batch_id)
     write_batch(done.select("doc_id"), root, "archived", batch_id)
     write_batch(inbox.join(done.select("doc_id"), "doc_id", "left_anti"), root, "inbox", batch_id)
+    snapshot_rows(spark, root, "archived", ARCHIVED, "doc_id", batch_id)
+    snapshot_rows(spark, root, "posts", cms_posts.schema, "id", batch_id)
     outcome.unpersist()
     inbox.unpersist()
 

@@ -33,7 +33,8 @@ def _on_group(lookback_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(pdfs), ignore_index=True)
+        # The identity's own columns come from the key; only ids and times are held.
+        rows = pd.concat([p[["mention_id", "found_at"]] for p in pdfs], ignore_index=True)
         rows["__us"] = rows["found_at"].astype("int64") // 1000
         rows = rows.sort_values(["__us", "mention_id"], kind="stable").reset_index(drop=True)
         last = state.get[0] if state.exists else None
@@ -42,7 +43,8 @@ def _on_group(lookback_us: int):
             state.update((int(last),))
             state.setTimeoutTimestamp(int(last // 1000 + lookback_us // 1000))
         if picked:
-            yield rows.iloc[picked][["mention_id", "url", "issue_date", "found_at"]]
+            out = rows.iloc[picked]
+            yield pd.DataFrame({"mention_id": out["mention_id"], "url": key[0], "issue_date": key[1], "found_at": out["found_at"]})
     return run
 
 

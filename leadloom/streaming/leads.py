@@ -53,7 +53,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, ip_limit: int = 5,
               .withColumn("ts", F.col("ts").cast("timestamp"))
               .withColumn("month", F.trunc(F.to_date("ts"), "month")))
     # Repeated deliveries carry the same ts, so earlier ids are looked up in their month only.
-    seen = read_all_batches(spark, root, "seen", SEEN, before=batch_id)
+    months = [r["month"] for r in events.select("month").distinct().collect()]
+    seen = read_all_batches(spark, root, "seen", SEEN, before=batch_id).filter(F.col("month").isin(months))
     fresh = events.join(seen, ["submission_id", "month"], "left_anti").persist()
     new_leads = fresh.filter(F.col("form") == "lead").select(*LEADS.fieldNames())
     write_batch(new_leads.repartition("month"), root, "leads", batch_id, partition_by=["month"])

@@ -194,3 +194,22 @@ def test_a_lead_batch_run_again_changes_nothing(spark, small_dir):
         lead_stream.process_batch(part, batch_id, root)
         assert sorted(map(tuple, lead_stream.result(spark, root).collect()), key=str) == first
     assert first
+
+
+def test_snapshots_hold_the_newest_rows_of_all_batches(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from leadloom.streaming.state import batch_path, latest_rows, path_exists, snapshot_rows, write_batch
+    schema = StructType([StructField("id", LongType()), StructField("text", StringType())])
+    root, want = run_folder(spark, "test_snapshots"), {}
+    for batch in range(8):
+        for _ in range(2 if batch in (2, 5) else 1):  # a batch that is run again, also where it writes a snapshot
+            assert {r.id: r.text for r in latest_rows(spark, root, "posts", schema, "id", batch, every=3).collect()} == want
+            changes = {batch: f"new {batch}", 0: f"changed {batch}"}
+            write_batch(spark.createDataFrame(list(changes.items()), schema), root, "posts", batch)
+            snapshot_rows(spark, root, "posts", schema, "id", batch, every=3)
+        want |= changes
+    assert [b for b in range(8) if path_exists(spark, batch_path(root, "posts_snapshot", b))] == [2, 5]
+    # With its changes gone, a snapshot still answers for them.
+    older = latest_rows(spark, root, "posts", schema, "id", 7, every=3)
+    assert all("batch=0" not in f and "batch=4" not in f for f in older.inputFiles())
