@@ -28,10 +28,10 @@ _PER_ENTRY = 200
 #: Seconds that a worker keeps its encoder for a next task.
 IDLE_SECONDS = 2.0
 
-#: Latin letters, then ASCII punctuation that no tokenizer rule ties to them.
-_PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")
+#: In lines of a piece each: Latin letters and ASCII punctuation that no tokenizer rule ties to them, or else the piece.
+_PARTS = re.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)|(.+))$", re.MULTILINE)
 _PROBES = ("Two words", "a, b. C!", " lead\n\n\ttrail  ", "it's 12 34x", "Über façade ###", "x<|y|> z")
-_JOINED = 50
+_JOINED = 200
 
 
 class _Index(dict):
@@ -111,21 +111,15 @@ class Encoder:
 
     def _learn(self) -> None:
         """Encode the fresh pieces and append their ids."""
-        fresh, self.index.fresh = [p.decode("utf-8", "replace") for p in self.index.fresh], []
+        fresh, self.index.fresh = b"\n".join(self.index.fresh).decode("utf-8", "replace"), []
         if not fresh:
             return
-        heads, rest, split = set(), set(), []
-        for piece in fresh:
-            found = _PARTS.fullmatch(piece) if self.by_part else None
-            head, tail = found.groups() if found else (piece, "")
-            split.append((head, tail))
-            if head not in self.parts:
-                (heads if found else rest).add(head)
-            if tail not in self.parts:
-                rest.add(tail)
-        self._letters(list(heads))
-        self._others(list(rest))
-        ids = [self.parts[head] + self.parts[tail] for head, tail in split]
+        split = _PARTS.findall(fresh) if self.by_part else [("", "", piece) for piece in fresh.split("\n")]
+        heads, tails, others = map(set, zip(*split, strict=True))
+        self._letters(list(heads.difference(self.parts)))
+        self._others(list((tails | others).difference(self.parts)))
+        parts = self.parts
+        ids = [parts[head] + parts[tail] + parts[other] for head, tail, other in split]
         self.lengths = np.append(self.lengths, np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
         self.flat = np.append(self.flat, np.frombuffer(b"".join(ids), np.uint32))
         self.kept_bytes = _PER_ENTRY * (len(self.index) + len(self.parts)) + 4 * len(self.flat)
