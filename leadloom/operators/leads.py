@@ -180,9 +180,9 @@ def email_rate_limit(submissions: DataFrame, limit: int = 3, window_seconds: int
     return admit_per_key(_leads_with_email(submissions), limit, window_seconds)
 
 
-def lead_candidates(leads: DataFrame, ip_history: DataFrame | None = None, ip_limit: int = 5,
-                    ip_window_seconds: int = 60) -> DataFrame:
-    """Distinct lead rows that pass the per-IP limit, validation and the bot trap.
+def screened_leads(leads: DataFrame, ip_history: DataFrame | None = None, ip_limit: int = 5,
+                   ip_window_seconds: int = 60) -> DataFrame:
+    """Distinct lead rows with ``ip_blocked``, ``valid`` and ``bot``.
 
     ``ip_blocked`` counts every lead attempt of the IP in the window ending at
     the lead, valid or not; ``ip_history`` holds (submission_id, ip, ts) of
@@ -193,8 +193,14 @@ def lead_candidates(leads: DataFrame, ip_history: DataFrame | None = None, ip_li
         attempts = attempts.unionByName(ip_history.select("submission_id", "ip", "ts", F.lit(False).alias("__new")))
     counted = window_counts(attempts, "ip", ip_window_seconds).filter("__new")
     blocked = counted.select("submission_id", (F.col("n_in_window") > ip_limit).alias("ip_blocked"))
-    return (leads.join(blocked, "submission_id")
-            .filter(~F.col("ip_blocked") & valid_lead() & ~bot_hit())
+    return leads.join(blocked, "submission_id").withColumns({"valid": valid_lead(), "bot": bot_hit()})
+
+
+def lead_candidates(leads: DataFrame, ip_history: DataFrame | None = None, ip_limit: int = 5,
+                    ip_window_seconds: int = 60) -> DataFrame:
+    """Distinct lead rows that pass the per-IP limit, validation and the bot trap."""
+    return (screened_leads(leads, ip_history, ip_limit, ip_window_seconds)
+            .filter("not ip_blocked and valid and not bot")
             .select("submission_id", "ts", normalized_email().alias("email")))
 
 
@@ -208,3 +214,34 @@ def accepted_leads(submissions: DataFrame, ip_limit: int = 5, ip_window_seconds:
     return (cands.join(decided.select("submission_id"), "submission_id")
             .join(latest_answers(submissions), "submission_id", "left")
             .select("submission_id", "ts", "email", "answer"))
+
+
+FUNNEL_STAGES = ["blocked", "invalid", "bots", "limited", "accepted"]
+
+
+def lead_outcomes(submissions: DataFrame, email_limit: int = 3, email_window_seconds: int = 3600) -> DataFrame:
+    """(submission_id, ts, source, stage, qualified) per distinct lead.
+
+    ``stage`` is the first check that stops the lead (see ``FUNNEL_STAGES``),
+    else ``accepted``; ``qualified`` marks accepted leads with an answer.
+    """
+    leads = distinct_events(submissions.filter(F.col("form") == "lead"), [*LEAD_COLUMNS, "source"])
+    stopped = (F.when(F.col("ip_blocked"), "blocked").when(~F.col("valid"), "invalid").when(F.col("bot"), "bots"))
+    screened = screened_leads(leads).select("submission_id", "ts", "source", normalized_email().alias("email"),
+                                            stopped.alias("stopped"))
+    admitted = admit_per_key(screened.filter("stopped is null"), email_limit, email_window_seconds)
+    stage = F.coalesce("stopped", F.when(F.col("accepted"), "accepted").otherwise("limited"))
+    answered = F.coalesce(F.trim("answer") != "", F.lit(False))
+    return (screened.join(admitted.select("submission_id", "accepted"), "submission_id", "left")
+            .join(latest_answers(submissions), "submission_id", "left")
+            .select("submission_id", "ts", "source", stage.alias("stage"),
+                    ((stage == "accepted") & answered).alias("qualified")))
+
+
+def lead_funnel(outcomes: DataFrame) -> DataFrame:
+    """Per month and source: leads, how many end at each stage, and how many are qualified."""
+    source = F.coalesce(F.nullif(F.lower(F.trim("source")), F.lit("")), F.lit("unknown"))
+    return (outcomes.groupBy(F.trunc("ts", "month").alias("month"), source.alias("source"))
+            .agg(F.count(F.lit(1)).alias("leads"),
+                 *[F.count_if(F.col("stage") == s).alias(s) for s in FUNNEL_STAGES],
+                 F.count_if("qualified").alias("qualified")))

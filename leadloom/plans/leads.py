@@ -1,4 +1,4 @@
-"""Lead-form queries: intake, the per-IP flag and per-email admission."""
+"""Lead-form queries: intake, the per-IP flag, per-email admission and the funnel."""
 
 from __future__ import annotations
 
@@ -61,3 +61,8 @@ def run_lead_intake_stream(spark: SparkSession, base: str) -> DataFrame:
     root = run_folder(spark, "lead_intake")
     stream.start(read_stream(spark, base, "submissions"), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return stream.result(spark, f"{root}/out")
+
+
+def run_lead_funnel_job(spark: SparkSession, base: str) -> DataFrame:
+    """Where leads are lost between request and saved lead, per month and source."""
+    return ops.lead_funnel(ops.lead_outcomes(read_table(spark, base, "submissions")))
