@@ -28,8 +28,8 @@ def _j(path: str) -> Column:
     return F.get_json_object(F.col("record"), path)
 
 
-def enrichment_accept(responses: DataFrame) -> DataFrame:
-    """One row per accepted email or phone in finder results.
+def _accepted(responses: DataFrame) -> DataFrame:
+    """One row per accepted email or phone in finder results, with its ``request``.
 
     Bulk finder: an email needs '@' and no 'noreply' prefix; a phone needs
     ten characters once '+', '-' and spaces are gone.  Mobile finder: any
@@ -49,9 +49,15 @@ def enrichment_accept(responses: DataFrame) -> DataFrame:
     values = F.array(
         F.struct(F.lit("email").alias("value_kind"), email.alias("value"), F.lit(None).cast("string").alias("phone_type")),
         F.struct(F.lit("phone").alias("value_kind"), phone.alias("value"), ptype.alias("phone_type")))
-    return (recs.select("seq", "ord", "provider", F.col("request.url").alias("request_url"),
+    return (recs.select("seq", "ord", "provider", "request",
                         F.explode(F.filter(values, lambda v: v["value"].isNotNull())).alias("v"))
-            .select("seq", "ord", "provider", "v.value_kind", "v.value", "v.phone_type", "request_url"))
+            .select("seq", "ord", "provider", "v.value_kind", "v.value", "v.phone_type", "request"))
+
+
+def enrichment_accept(responses: DataFrame) -> DataFrame:
+    """One row per email or phone in finder results that passes its provider's test."""
+    return _accepted(responses).select("seq", "ord", "provider", "value_kind", "value", "phone_type",
+                                       F.col("request.url").alias("request_url"))
 
 
 def provider_yield(responses: DataFrame) -> DataFrame:
@@ -104,11 +110,10 @@ def enrichment_worklist(verdicts: DataFrame) -> DataFrame:
 
 def finder_candidates(responses: DataFrame) -> DataFrame:
     """Accepted values keyed for matching: url_key and normalised company of the request."""
-    acc = enrichment_accept(responses)
-    req = responses.select("seq", F.col("request.company").alias("req_company"))
-    return (acc.join(req, "seq")
-            .withColumn("url_key", profile_url_key(F.col("request_url")))
-            .withColumn("company_key", normalize_company(F.col("req_company"))))
+    return (_accepted(responses)
+            .withColumn("url_key", profile_url_key(F.col("request.url")))
+            .withColumn("company_key", normalize_company(F.col("request.company")))
+            .drop("request"))
 
 
 def _passes(worklist: DataFrame, candidates: DataFrame, kind: str) -> DataFrame:

@@ -215,6 +215,33 @@ def review_exact_dups(reviews: DataFrame) -> DataFrame:
     return by_link.select(*cols).unionByName(by_text.select(*cols)).dropDuplicates(["review_id_a", "review_id_b"])
 
 
+def _dated(reviews: DataFrame) -> DataFrame:
+    """Reviews with a reviewer, a rating and an ISO date ``d``."""
+    return (reviews.filter(F.trim(F.col("review_date")).rlike(r"^\d{4}-\d{2}-\d{2}$")
+                           & ~is_blank(F.col("reviewer_name")) & ~is_blank(F.col("rating")))
+            .select("review_id", "reviewer_name", "rating", "marketplace",
+                    F.try_to_date(F.col("review_date"), "yyyy-MM-dd").alias("d"))
+            .filter(F.col("d").isNotNull()))
+
+
+def near_date_links(reviews: DataFrame, days: int = 3) -> DataFrame:
+    """Links (review_id_a, review_id_b) that join the same reviews into groups as
+    :func:`review_near_date_dups` does, one per review instead of every pair.
+
+    Reviews of one day are linked to the lowest id of that day, and that to the
+    day before it with a review, if near enough.
+    """
+    key = ["reviewer_name", "rating", "marketplace"]
+    r = _dated(reviews).filter(F.col("marketplace").isNotNull())
+    firsts = r.groupBy(*key, "d").agg(F.min("review_id").alias("first"))
+    same_day = r.join(firsts, [*key, "d"]).filter("review_id > first").select("first", "review_id")
+    # One row per day and reviewer: however many reviews share a reviewer, a window holds no more rows than days.
+    before = Window.partitionBy(*key).orderBy("d")
+    near = (firsts.select(F.lag("first").over(before).alias("last"), "first", F.datediff("d", F.lag("d").over(before)).alias("gap"))
+            .filter(F.col("gap") <= days).select("last", "first"))
+    return same_day.union(near).toDF("x", "y").select(F.least("x", "y").alias("review_id_a"), F.greatest("x", "y").alias("review_id_b"))
+
+
 def review_near_date_dups(reviews: DataFrame, days: int = 3) -> DataFrame:
     """Same reviewer, rating and marketplace, ISO dates at most ``days`` apart.
 
@@ -222,13 +249,7 @@ def review_near_date_dups(reviews: DataFrame, days: int = 3) -> DataFrame:
     probes the previous bucket, so a busy reviewer spreads over its buckets
     and only reviews close in time are compared.
     """
-    width = days + 1
-    r = (reviews.filter(F.trim(F.col("review_date")).rlike(r"^\d{4}-\d{2}-\d{2}$")
-                        & ~is_blank(F.col("reviewer_name")) & ~is_blank(F.col("rating")))
-         .select("review_id", "reviewer_name", "rating", "marketplace",
-                 F.try_to_date(F.col("review_date"), "yyyy-MM-dd").alias("d"))
-         .filter(F.col("d").isNotNull())
-         .withColumn("__b", F.floor(F.unix_date(F.col("d")) / width)))
+    r = _dated(reviews).withColumn("__b", F.floor(F.unix_date(F.col("d")) / (days + 1)))
     left = r.select(*[F.col(c).alias(f"a_{c}") for c in r.columns])
     right = r.withColumn("__probe", F.explode(F.array(F.col("__b"), F.col("__b") + 1)))
     right = right.select(*[F.col(c).alias(f"b_{c}") for c in right.columns])

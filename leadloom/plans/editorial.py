@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import editorial as ops
+from ..session import run_folder
 from ..sources.tables import read_table
 
 
@@ -22,5 +23,8 @@ def run_sentence_rhythm(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_article_metrics(spark: SparkSession, base: str) -> DataFrame:
-    docs = _documents(spark, base)
-    return ops.article_metrics(docs, ops.top_keywords(docs))
+    """Keywords are written first, so that Spark knows their size before it plans the join: a small table is
+    broadcast, and the texts stay where they are."""
+    docs, path = _documents(spark, base), run_folder(spark, "keywords")
+    ops.top_keywords(docs).write.parquet(path)
+    return ops.article_metrics(docs, spark.read.parquet(path))
