@@ -59,10 +59,12 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_rules(urls: DataFrame, bad: Column, url: str = "url", min_support: float = 0.002,
-               min_confidence: float = 0.5) -> DataFrame:
+               min_confidence: float = 0.5, min_bad: int = 5, min_lift: float = 1.5) -> DataFrame:
     """(rule_id, tokens, confidence, support): token combinations whose URLs are mostly ``bad``.
 
-    A rule is dropped if one with fewer of its tokens is at least as confident.
+    A rule needs at least ``min_bad`` bad URLs, and ``min_lift`` times the share
+    of bad ones that all URLs have.  It is dropped if one with fewer of its
+    tokens is at least as confident.
     No labelled URL, or none that is bad often enough, gives no rule.  Each URL
     of at most t tokens supports 2^t combinations, so there are at most
     2^t / ``min_support`` of them, however many URLs there are.
@@ -70,8 +72,12 @@ def mine_rules(urls: DataFrame, bad: Column, url: str = "url", min_support: floa
     baskets = (urls.filter(F.col(url).isNotNull() & bad.isNotNull())
                .select(url_tokens(host_of(F.col(url)), path_of(F.col(url))).alias("items"), bad.alias("bad"))
                .select(F.when(F.col("bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items")))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    baskets = stored(baskets, "url-tokens")
+    n = baskets.count()
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, min_bad / max(n, 1))),
+                     minConfidence=min_confidence).fit(baskets)
     found = (model.associationRules.filter(F.col("consequent")[0] == _BAD)
+             .filter((F.round(F.col("support") * n) >= min_bad) & (F.col("lift") >= min_lift))
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
     rules = stored(found.withColumn("rule_id", F.xxhash64("tokens")), "url-rules")
     wide = rules.select("rule_id", F.col("confidence").alias("c"), F.size("tokens").alias("n"),
@@ -102,8 +108,11 @@ def judge_urls(pages: DataFrame, written: list[Rule], mined: DataFrame, page_id:
     hits = (open_tokens.select("key", F.explode("tokens").alias("token")).join(index, "token")
             .groupBy("key", "rule_id", "confidence", "n").count().filter("count = n")
             .groupBy("key").agg(F.max("confidence").alias("confidence")))
-    key = F.when(F.col("fit").isNull() & (F.col("host") != ""), F.xxhash64(url_tokens(F.col("host"), F.col("path"))))
+    # Pages that no mined rule may judge get keys of their own, which spread them over the join's tasks.
+    is_open = F.col("fit").isNull() & (F.col("host") != "")
+    key = F.when(is_open, F.xxhash64(url_tokens(F.col("host"), F.col("path")))).otherwise(F.xxhash64("page_id", "path"))
     return (judged.withColumn("key", key).join(hits, "key", "left")
+            .withColumn("confidence", F.when(is_open, F.col("confidence")))
             .select("page_id", "host", "path", "fit.rule",
                     F.coalesce("fit.verdict", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow"))
                     .alias("verdict"), "confidence"))

@@ -159,3 +159,33 @@ def test_url_rules_and_mined_tokens(spark):
     assert got == {0: ("bad.example.com", "/ads/99", None, "block"), 1: ("ok.example.com", "/x/1", None, "allow"),
                    2: ("", "", None, "allow"), 3: ("", "", None, "allow"),
                    4: ("a.example.net", "/en/1", "example.net/en/", "allow"), 5: ("b.net", "", None, "allow")}
+
+
+def test_url_rules_need_several_bad_pages(spark):
+    """One bad page makes no rule, nor does a host no worse than the rest; no labels make none at all."""
+    urls = ([("http://once.example/a/1", True)] + [(f"http://bad.example/b/{i}", True) for i in range(5)]
+            + [(f"http://good.example/c/{i}", False) for i in range(20)])
+    seen = spark.createDataFrame(urls, "url string, bad boolean")
+    tokens = {t for r in mine_rules(seen, F.col("bad")).collect() for t in r.tokens}
+    assert "host:bad.example" in tokens and "host:once.example" not in tokens
+    assert mine_rules(seen.filter("bad"), F.col("bad")).count() == 0
+    assert mine_rules(seen.limit(0), F.col("bad")).count() == 0
+
+
+def test_urls_match_a_plain_reading_of_the_written_rules(spark):
+    rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
+    urls = [None, "", "no scheme", "http://A.Example.NET/en/x?q#f", "http://example.net/en", "http://net", "http://net/",
+            "x://y://example.net/en/", "http://badexample.net/en/", "http://example.net?/en/", "http://example.net/en/\nx"]
+    none = spark.createDataFrame([], "rule_id long, tokens array<string>, confidence double, support double")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+
+    def plain(url):
+        _, scheme, rest = (url or "").partition("://")
+        end = min([rest.find(c) for c in "/?#" if c in rest] or [len(rest)])
+        host, path = rest[:end].lower(), rest[end:].split("?")[0].split("#")[0]
+        fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        best = max(fits, key=lambda r: len(r.host + r.path), default=None)
+        return host, path, best and best.host + best.path, best.verdict if best else "allow"
+
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules, none).collect()}
+    assert got == {i: plain(u) for i, u in enumerate(urls)}
