@@ -24,33 +24,17 @@ from ..session import run_folder
 from ..sources.contacts import contact_scan
 from ..sources.responses import response_scan
 from ..sources.tables import read_table
-from .common import latest_date
+from .common import UNNEST_RESPONSES_SQL, latest_date
 from .contacts import CONTACT_SCREEN_SQL, PROFILE_URL_KEYS_SQL
 
 SHEET_FIRST_ROW = 2
 
-_UNNEST_CTE = """
-r AS (SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) END AS t FROM responses),
-s AS (
-  SELECT *, CASE
-    WHEN t = 'ARRAY' THEN json_extract(payload, '$[*]')
-    WHEN t = 'OBJECT' AND json_type(payload, '$.results') = 'ARRAY' THEN json_extract(payload, '$.results[*]')
-    WHEN t = 'OBJECT' AND json_type(payload, '$.data') = 'ARRAY' THEN json_extract(payload, '$.data[*]')
-    WHEN t = 'OBJECT' AND coalesce(lower(json_extract_string(payload, '$.status')) IN ('running', 'in_progress'), false)
-      THEN CAST([] AS JSON[])
-    WHEN t = 'OBJECT' THEN [json(payload)]
-    ELSE CAST([] AS JSON[]) END AS recs
-  FROM r),
-u AS (SELECT seq, provider, kind, attempt, received_at, request, unnest(recs) AS rec,
-             CAST(generate_subscripts(recs, 1) - 1 AS INTEGER) AS ord FROM s)
-"""
-
 
 def run_response_scan(spark: SparkSession, base: str) -> DataFrame:
     return response_scan(read_table(spark, base, "responses")).drop("request")
 
 
-RESPONSE_SCAN_SQL = "WITH " + _UNNEST_CTE + """
+RESPONSE_SCAN_SQL = "WITH " + UNNEST_RESPONSES_SQL + """
 SELECT seq, ord, provider, kind, attempt, received_at, CAST(rec AS VARCHAR) AS record FROM u
 """
 
@@ -59,7 +43,7 @@ def run_enrichment_accept(spark: SparkSession, base: str) -> DataFrame:
     return ops.enrichment_accept(read_table(spark, base, "responses"))
 
 
-ENRICHMENT_ACCEPT_SQL = "WITH " + _UNNEST_CTE + r""",
+ENRICHMENT_ACCEPT_SQL = "WITH " + UNNEST_RESPONSES_SQL + r""",
 f AS (
   SELECT seq, ord, provider, request.url AS request_url,
     coalesce(nullif(rec->>'contact_email_address', ''), nullif(rec->>'email', ''), nullif(rec->>'email_address', '')) AS be,

@@ -6,8 +6,9 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from leadloom.operators.reviews import (content_tokens, lsh_candidate_probability,
-                                        review_fuzzy_dups, review_fuzzy_dups_approx)
+from leadloom.operators.reviews import (content_tokens, lsh_candidate_probability, near_date_links,
+                                        review_fuzzy_dups, review_fuzzy_dups_approx, review_near_date_dups,
+                                        review_survivors)
 from leadloom.sources.tables import read_table
 
 ODD_ROWS = [
@@ -183,3 +184,33 @@ def test_stage_reconcile_reports_lost_and_double_keys(spark):
     got = sorted((r.review_id is None, r.review_id, r.lost, r.double)
                  for r in stage_reconcile(before, kept, removed).collect())
     assert got == [(False, 2, False, True), (False, 3, True, False), (True, None, True, False)]
+
+
+def _groups(edges):
+    """Components with more than one member, by plain merging."""
+    groups = []
+    for pair in edges:
+        touched = [g for g in groups if g & set(pair)]
+        groups = [g for g in groups if g not in touched] + [set(pair).union(*touched)]
+    return sorted(map(sorted, groups))
+
+
+def test_near_date_links_join_the_same_groups_as_all_pairs(spark, small_dir, odd_dir):
+    days = ["2024-02-28", "2024-03-01", "2024-03-01", "2024-03-04", "2024-03-08", "2024-03-11", "2024-13-01", "", None]
+    made_up = spark.createDataFrame([(90 - i, "Ann", "5", "store", d) for i, d in enumerate(days)]
+                                    + [(100 + i, "Ann", "4", None, days[0]) for i in range(3)],
+                                    "review_id bigint, reviewer_name string, rating string, marketplace string, review_date string")
+    for reviews in (made_up, read_table(spark, small_dir, "reviews"), read_table(spark, odd_dir, "reviews")):
+        links = [(r.review_id_a, r.review_id_b) for r in near_date_links(reviews).collect()]
+        pairs = [(r.review_id_a, r.review_id_b) for r in review_near_date_dups(reviews).collect()]
+        assert _groups(links) == _groups(pairs) and len(links) <= len(pairs)
+
+
+def test_survivor_is_the_fullest_copy(spark):
+    """Most filled fields, then the longest text, then the lowest id; links reach across further copies."""
+    reviews = spark.createDataFrame([(1, "text", None), (2, "text", "Ann"), (3, "longer text", "Ann"), (4, "longer text", "Ann"),
+                                     (5, None, "")], "review_id bigint, content string, reviewer_name string")
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "review_id_a bigint, review_id_b bigint")
+    got = sorted(map(tuple, review_survivors(reviews, links).collect()))
+    assert got == [(1, 1, 3, False), (2, 1, 3, False), (3, 1, 3, True), (4, 1, 3, False), (5, 5, 5, True)]
+    assert {r.is_survivor for r in review_survivors(reviews, links.limit(0)).collect()} == {True}
