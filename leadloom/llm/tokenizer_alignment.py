@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from leadloom.llm.tables import stored
+from leadloom.llm.tables import FEW_ROWS_AT_ONCE, stored
 from leadloom.llm.textarrays import Texts, chunks, per_text
 
 #: Bytes of text whose distinct parts are aligned together.
@@ -225,7 +225,7 @@ def align_tokenizers(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, d
 
     names = [c.split()[0] for c in _BLOCK.split(", ")]
     ids = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    blocks = stored(ids.mapInArrow(blocks_of, _BLOCK.format(doc_id=kind)).select(*names), "aligned-blocks")
+    blocks = stored(ids.mapInArrow(blocks_of, _BLOCK.format(doc_id=kind)).select(*names), "aligned-blocks", FEW_ROWS_AT_ONCE)
 
     own = blocks.select("block", F.posexplode(F.arrays_zip("a", "b", "n"))).select("block", "pos", "col.*")
     counts = own.groupBy("a", "b").agg(F.sum("n").alias("count"))
@@ -233,26 +233,25 @@ def align_tokenizers(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, d
     usual = (own.join(counts.join(highest, "b"), ["a", "b"])
              .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pos", "count", "highest"))).alias("known")))
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                counted = row["known"].values
-                count, highest = ((np.zeros(0, np.int64),) * 2 if counted is None else
-                                  (counted.field(c).to_numpy() for c in ("count", "highest")))
-                links = np.frombuffer(row["links"].as_py(), np.uint32)
-                in_part, in_doc = (np.concatenate([[0], np.cumsum(np.frombuffer(row[c].as_py(), np.int64))])
-                                   for c in ("link_counts", "part_counts"))
-                parts = np.frombuffer(row["parts"].as_py(), np.uint32)
-                sums = [per_text(per_text(x[links], in_part)[parts], in_doc) for x in (count == highest, count)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(row[c].values for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")), *map(pa.array, sums),
-                     row["groups_sha256"].values],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return (blocks.drop("a", "b", "n").join(usual, "block", "left")
-            .mapInArrow(finish, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                                "count_sum long, groups_sha256 string"))
+    def finish(block: pa.Table) -> pa.Table:
+        row = {name: block.column(name)[0] for name in block.schema.names}
+        counted = row["known"].values
+        count, highest = ((np.zeros(0, np.int64),) * 2 if counted is None else
+                          (counted.field(c).to_numpy() for c in ("count", "highest")))
+        links = np.frombuffer(row["links"].as_py(), np.uint32)
+        in_part, in_doc = (np.concatenate([[0], np.cumsum(np.frombuffer(row[c].as_py(), np.int64))])
+                           for c in ("link_counts", "part_counts"))
+        parts = np.frombuffer(row["parts"].as_py(), np.uint32)
+        sums = [per_text(per_text(x[links], in_part)[parts], in_doc) for x in (count == highest, count)]
+        return pa.Table.from_arrays(
+            [*(row[c].values for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")), *map(pa.array, sums),
+             row["groups_sha256"].values],
+            names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+
+    # A group is one block.  Batches of a whole partition would grow with the corpus.
+    return (blocks.drop("a", "b", "n").join(usual, "block", "left").groupBy("block")
+            .applyInArrow(finish, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
+                                  "count_sum long, groups_sha256 string"))
 
 
 def _one_list(values: object) -> pa.ListArray:

@@ -8,8 +8,11 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from leadloom.llm.tables import FEW_ROWS_AT_ONCE, stored
 from leadloom.llm.tokenizer_alignment import TokenizerPair, align_tokenizers
 
 A, B = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -64,3 +67,15 @@ def test_only_texts_without_tokens_and_no_rows(spark):
     documents = spark.createDataFrame([(None, None), (None, "▁"), (3, "")], "doc_id long, text string")
     assert [tuple(r)[1:] for r in align_tokenizers(documents, A, B).collect()] == [(0, 0, 0, 0, 0, 0, "")] * 3
     assert align_tokenizers(documents.limit(0), A, B).count() == 0
+
+
+def test_large_rows_are_held_a_few_at_a_time(spark, texts):
+    rows = spark.range(0, 60, 1, 1).select("id", F.expr(
+        "array_join(transform(sequence(1, 15000), i -> sha2(concat(id, ' ', i), 256)), '')").alias("large"))
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in stored(rows, "large", FEW_ROWS_AT_ONCE).inputFiles()]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == 60 and max(groups) < 30
+    # Blocks reach Python one by one, not as a batch of all that lie in a partition.
+    documents = spark.createDataFrame(list(enumerate(texts[:20])), "doc_id long, text string")
+    plan = align_tokenizers(documents, A, B)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "MapInArrow " not in plan
