@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from leadloom.operators.reviews import (content_tokens, lsh_candidate_probability, near_date_links,
+from leadloom.operators.reviews import (_unchanged_parts, content_tokens, lsh_candidate_probability, near_date_links,
                                         review_fuzzy_dups, review_fuzzy_dups_approx, review_near_date_dups,
                                         review_survivors)
 from leadloom.sources.tables import read_table
@@ -214,3 +215,13 @@ def test_survivor_is_the_fullest_copy(spark):
     got = sorted(map(tuple, review_survivors(reviews, links).collect()))
     assert got == [(1, 1, 3, False), (2, 1, 3, False), (3, 1, 3, True), (4, 1, 3, False), (5, 5, 5, True)]
     assert {r.is_survivor for r in review_survivors(reviews, links.limit(0)).collect()} == {True}
+
+
+def test_common_words_make_no_candidates(spark):
+    """Reviews that share most words, but are not similar, don't meet in the join."""
+    words = [f"w{i}" for i in range(400)]
+    rng = random.Random(3)
+    sets = spark.createDataFrame([(i, sorted(rng.sample(words, rng.randint(20, 40)))) for i in range(3_000)],
+                                 "rep long, toks array<string>")
+    shared = _unchanged_parts(sets, 0.9).groupBy("key").count().filter("count > 1")
+    assert shared.selectExpr("coalesce(sum(count * (count - 1) / 2), 0)").first()[0] < 3_000
