@@ -161,7 +161,7 @@ def admit_per_key(leads: DataFrame, limit: int, window_seconds: int, num_partiti
                           F.unix_micros(F.col("ts").cast("timestamp")).alias("us"), F.lit(False).alias("seed"))
     if history is not None:
         staged = staged.unionByName(history.select(
-            F.lit(None).cast("bigint").alias("submission_id"), "email",
+            F.lit(0).cast("bigint").alias("submission_id"), "email",
             F.unix_micros(F.col("ts").cast("timestamp")).alias("us"), F.lit(True).alias("seed")))
     parts = staged.repartition(num_partitions, "email") if num_partitions else staged.repartition("email")
     # Seeds sort before undecided rows at the same instant: they were decided first.
@@ -169,7 +169,8 @@ def admit_per_key(leads: DataFrame, limit: int, window_seconds: int, num_partiti
     return ordered.mapInPandas(_admit_sorted(limit, window_seconds * 1_000_000), ADMISSION_SCHEMA)
 
 
-def _leads_with_email(submissions: DataFrame) -> DataFrame:
+def leads_with_email(submissions: DataFrame) -> DataFrame:
+    """(submission_id, email, ts) of distinct leads with a non-empty email."""
     return (distinct_events(submissions.filter(F.col("form") == "lead"), ["submission_id", "email", "ts"])
             .select("submission_id", normalized_email().alias("email"), "ts")
             .filter(F.col("email").isNotNull() & (F.col("email") != "")))
@@ -177,7 +178,7 @@ def _leads_with_email(submissions: DataFrame) -> DataFrame:
 
 def email_rate_limit(submissions: DataFrame, limit: int = 3, window_seconds: int = 3600) -> DataFrame:
     """(submission_id, email, accepted) for distinct leads with a non-empty email."""
-    return admit_per_key(_leads_with_email(submissions), limit, window_seconds)
+    return admit_per_key(leads_with_email(submissions), limit, window_seconds)
 
 
 def screened_leads(leads: DataFrame, ip_history: DataFrame | None = None, ip_limit: int = 5,

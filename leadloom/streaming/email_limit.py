@@ -1,90 +1,54 @@
 """The hourly limit of leads per email as a stream.
 
-Each email keeps the times of its accepted leads in the query's state store,
-so a batch, or a restarted query, goes on from the decisions made before it.
-Leads are decided as they arrive, those of one batch in time order.  A lead
-that arrives late is held against the leads accepted in the hour before it.
-
-The watermark follows ``received_at``, which only grows, ``REPEAT_HOURS``
-behind, so no lead comes too late to be decided.  A timer drops an email's state once nothing has arrived
-for it during ``KEEP_DAYS``; second deliveries of an event are dropped while
-the watermark has not passed the first.
+Every micro-batch writes its decisions to a folder of its own.  The next one,
+also of a restarted query, takes the leads accepted before it from there, so
+it goes on from the decisions made before.  Leads are decided as they arrive,
+those of one batch in time order.  A lead that arrives late is held against
+the leads accepted in the hour before it.
+
+A batch is one pass over its leads sorted by email and time.  It looks up
+earlier decisions only between its own first and last lead and the hour
+before, and a second delivery of a lead, which carries the time of the first,
+is found there too.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator
+import datetime as dt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
-
-from ..operators.leads import ADMISSION_SCHEMA, normalized_email
-from .state import path_exists
-
-KEEP_DAYS = 7
-REPEAT_HOURS = 24
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class EmailLimit(StatefulProcessor):
-    """Admits at most ``limit`` leads of an email within ``window_us`` microseconds."""
-
-    def __init__(self, limit: int, window_us: int) -> None:
-        self.limit, self.window_us, self.keep_ms = limit, window_us, KEEP_DAYS * 86_400_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.accepted = handle.getValueState("accepted", "times array<bigint>, last_ms bigint")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        leads = sorted((r.us, r.submission_id, r.received_ms) for r in rows)
-        known, last = self.accepted.get() or ([], 0)
-        accepted, last = list(known), max(last, *(ms for *_, ms in leads))
-        for us, lead, _ in leads:
-            admitted = bisect_right(accepted, us) - bisect_right(accepted, us - self.window_us) < self.limit
-            if admitted:
-                insort(accepted, us)
-            yield Row(submission_id=lead, email=key[0], accepted=admitted)
-        # Times that no lead within the kept days can still be held against are let go.
-        oldest = (last - self.keep_ms) * 1_000 - self.window_us
-        self.accepted.update((accepted[bisect_left(accepted, oldest):], last))
-        self.handle.registerTimer(last + self.keep_ms)
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        state = self.accepted.get()
-        if state and state[1] + self.keep_ms <= expiredTimerInfo.getExpiryTimeInMs():
-            self.accepted.clear()
-        return iter(())
+from ..operators.leads import ADMISSION_SCHEMA, admit_per_key, leads_with_email
+from .state import read_all_batches, write_batch
 
-    def close(self) -> None:
-        pass
+DECISIONS = T.StructType([*ADMISSION_SCHEMA.fields, T.StructField("ts", T.TimestampType())])
 
 
-def decisions(submissions: DataFrame, limit: int = 3, window_seconds: int = 3600) -> DataFrame:
-    """(submission_id, email, accepted) of every lead with an email in a stream of submissions."""
-    leads = (submissions.filter("form = 'lead'")
-             .select("submission_id", normalized_email().alias("email"), F.unix_micros(F.col("ts").cast("timestamp")).alias("us"),
-                     F.col("received_at").cast("timestamp").alias("received_at"))
-             .filter("email != ''")
-             .withWatermark("received_at", f"{REPEAT_HOURS} hours").dropDuplicatesWithinWatermark(["submission_id"])
-             .withColumn("received_ms", F.unix_millis("received_at")))
-    return leads.groupBy("email").transformWithState(
-        EmailLimit(limit, window_seconds * 1_000_000), ADMISSION_SCHEMA, "append", "eventTime")
+def process_batch(batch: DataFrame, batch_id: int, root: str, limit: int = 3, window_seconds: int = 3600) -> None:
+    """Decide the leads of one micro-batch and write the decisions below ``root``."""
+    leads = leads_with_email(batch).withColumn("ts", F.col("ts").cast("timestamp")).persist()
+    first, last = leads.agg(F.min("ts"), F.max("ts")).first()
+    if first is not None:
+        earlier = (read_all_batches(batch.sparkSession, root, "decisions", DECISIONS, before=batch_id)
+                   .filter(F.col("ts").between(F.lit(first - dt.timedelta(seconds=window_seconds)), F.lit(last))))
+        fresh = leads.join(earlier.select("submission_id"), "submission_id", "left_anti")
+        accepted = earlier.filter("accepted").select("email", "ts")
+        decided = admit_per_key(fresh, limit, window_seconds, history=accepted)
+        write_batch(decided.join(leads.select("submission_id", "ts"), "submission_id"), root, "decisions", batch_id)
+    leads.unpersist()
 
 
 def start(submissions: DataFrame, root: str, available_now: bool = True, **limits: int) -> StreamingQuery:
-    """Append decisions below ``root``, going on from the state that an earlier query left there."""
-    submissions.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    writer = (decisions(submissions, **limits).writeStream.format("parquet").outputMode("append")
-              .option("path", f"{root}/decisions").option("checkpointLocation", f"{root}/state"))
+    """Decide new leads below ``root``, going on from the decisions that an earlier query left there."""
+    writer = (submissions.writeStream.option("checkpointLocation", f"{root}/state")
+              .foreachBatch(lambda df, bid: process_batch(df, bid, root, **limits)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def result(spark: SparkSession, root: str) -> DataFrame:
     """All decisions made so far below ``root``."""
-    path = f"{root}/decisions"
-    return spark.read.schema(ADMISSION_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], ADMISSION_SCHEMA)
+    return read_all_batches(spark, root, "decisions", DECISIONS).select(*ADMISSION_SCHEMA.fieldNames())

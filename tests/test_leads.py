@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from leadloom.operators.leads import email_rate_limit, ip_rate_limit
 from leadloom.plans.leads import run_email_rate_limit
 from leadloom.session import run_folder
-from leadloom.sources.tables import read_table
+from leadloom.sources.tables import read_stream, read_table
+from leadloom.streaming import email_limit
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
 SCHEMA = ("submission_id bigint, ts timestamp, received_at timestamp, form string, ip string, "
@@ -91,3 +92,16 @@ def test_late_and_repeated_leads(spark):
         got = run_email_rate_limit(spark, root, f"{root}/limit")
     assert sorted((r.submission_id, r.accepted) for r in got.collect()) == [
         (0, True), (1, True), (2, True), (3, True), (7, False), (8, True)]
+
+
+def test_email_limit_keeps_no_state_per_email(spark):
+    """Earlier decisions are joined to a batch in one pass; large ids survive beside them."""
+    root, big = run_folder(spark, "test_email_ids"), 2 ** 60
+    for first in (0, 5):
+        rows = [_lead(big + first + i, first + i, "a@b.io") for i in range(2)]
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(f"{root}/submissions.parquet")
+        query = email_limit.start(read_stream(spark, root, "submissions"), f"{root}/limit")
+        query.awaitTermination()
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+    got = {r.submission_id - big: r.accepted for r in email_limit.result(spark, f"{root}/limit").collect()}
+    assert got == {0: True, 1: True, 5: True, 6: False}
