@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,49 +159,45 @@ EMISSION_SCHEMA = T.StructType([
 ])
 
 
-def emit_after_lookback(rows: pd.DataFrame, last_us: int | None, lookback_us: int) -> tuple[list[int], int | None]:
-    """Walk one identity's mentions in (found_at, mention_id) order.
-
-    A mention is emitted when nothing was emitted yet or the last emission
-    lies more than the lookback before it.  Returns the row positions emitted
-    and the time of the last emission.
-    """
-    keep = []
-    for i, us in enumerate(rows["__us"].tolist()):
-        if last_us is None or us - last_us > lookback_us:
-            keep.append(i)
-            last_us = us
-    return keep, last_us
-
-
 def _walk_sorted(lookback_us: int):
+    """Scan rows sorted by identity and time; a ``seed`` row is an identity's last emission before these rows."""
     def run(batches):
         key, last = None, None
         for pdf in batches:
-            out = []
-            for k, group in pdf.groupby(["url", "__d"], sort=False, dropna=False):
-                if k != key:
-                    key, last = k, None
-                picked, last = emit_after_lookback(group, last, lookback_us)
-                out.append(group.iloc[picked])
-            if out:
-                got = pd.concat(out)
-                yield got[["mention_id", "url", "issue_date", "found_at"]]
+            picked = []
+            for i, (url, day, us, seed) in enumerate(zip(pdf["url"], pdf["__d"], pdf["__us"], pdf["seed"])):
+                if (url, day) != key:
+                    key, last = (url, day), None
+                if seed:
+                    last = us
+                elif last is None or us - last > lookback_us:
+                    picked.append(i)
+                    last = us
+            yield pdf.iloc[picked][["mention_id", "url", "issue_date", "found_at"]]
     return run
 
 
-def issue_stream_dedup_batch(mentions: DataFrame, lookback_days: int = DEFAULT_DAYS_BACK) -> DataFrame:
+def issue_stream_dedup_batch(mentions: DataFrame, lookback_days: int = DEFAULT_DAYS_BACK,
+                             emitted: DataFrame | None = None) -> DataFrame:
     """Batch form of the streaming new-issue filter: per (url, issue_date),
     the earliest mention, then each mention more than ``lookback_days`` after
     the previous emission.
 
+    ``emitted`` holds (url, issue_date, found_at) of mentions emitted before
+    these; the last one of each identity counts.
+
     Rows are partitioned by identity and sorted within partitions, then
     walked in Arrow batches; a task holds one identity's last emission time,
     however many mentions the identity has.
     """
-    staged = (mentions.select("mention_id", "url", "issue_date", F.col("found_at").cast("timestamp").alias("found_at"))
-              .withColumn("__us", F.unix_micros("found_at"))
+    staged = mentions.select("mention_id", "url", "issue_date", F.col("found_at").cast("timestamp").alias("found_at"),
+                             F.lit(False).alias("seed"))
+    if emitted is not None:
+        staged = staged.unionByName(
+            emitted.groupBy("url", "issue_date").agg(F.max("found_at").alias("found_at"))
+            .withColumns({"mention_id": F.lit(0).cast("bigint"), "seed": F.lit(True)}))
+    staged = (staged.withColumn("__us", F.unix_micros("found_at"))
               .withColumn("__d", F.coalesce(F.col("issue_date").cast("string"), F.lit("")))
               .repartition("url", "issue_date")
-              .sortWithinPartitions("url", "__d", "__us", "mention_id"))
+              .sortWithinPartitions("url", "__d", F.col("seed").desc(), "__us", "mention_id"))
     return staged.mapInPandas(_walk_sorted(lookback_days * 86_400_000_000), EMISSION_SCHEMA)

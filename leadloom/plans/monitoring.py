@@ -102,7 +102,7 @@ def run_issue_scan_job(spark: SparkSession, base: str) -> DataFrame:
     return report
 
 
-#: Files of mentions read at once, which bounds the rows of one issue that a task sorts.
+#: Files of mentions read at once, so a backlog is worked off in several batches.
 FILES_PER_BATCH = 100
 
 
@@ -110,9 +110,10 @@ def run_issue_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Read mentions as a stream, append each new issue once, return the table written."""
     from ..sources.tables import read_stream
     from ..streaming import issues as stream
+    from ..streaming.state import read_all_batches
     root = run_folder(spark, "issue_stream")
     stream.start(read_stream(spark, base, "mentions", FILES_PER_BATCH), f"{root}/issues", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/issues").select("mention_id", "url", "issue_date", "found_at")
+    return read_all_batches(spark, root, "issues", ops.EMISSION_SCHEMA)
 
 
 ISSUE_STREAM_DEDUP_SQL = """

@@ -53,6 +53,7 @@ def test_issue_stream_restarts_without_re_emitting(spark, data_root):
         q = issue_stream.start(read_stream(spark, root, "mentions", max_files_per_trigger=1),
                                f"{root}/out", f"{root}/ck")
         q.awaitTermination()
+        assert not any(p["stateOperators"] for p in q.recentProgress)  # one pass, no state per issue
         got = [r.mention_id for r in spark.read.parquet(f"{root}/out").collect()]
         assert len(got) == len(set(got))
         assert set(got) == _brute_issues(read_table(spark, src, "mentions").collect())
