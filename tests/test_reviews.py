@@ -64,6 +64,24 @@ def test_fuzzy_dups_equal_brute_force_on_tables(spark, small_dir, odd_dir):
         assert _pairs(review_fuzzy_dups(df)) == _brute_force(_tokens(df), 0.9)
 
 
+def test_unlike_reviews_that_share_common_words_are_not_compared(spark, monkeypatch):
+    from leadloom.operators import reviews as ops
+    common = "the app is very good"
+    rows = [(i, common + "".join(f" own{i}x{j}" for j in range(6))) for i in range(600)]
+    rows += [(1000, common + " " + " ".join(f"w{j}" for j in range(20))),
+             (1001, common + " " + " ".join(f"w{j}" for j in range(21)))]
+    compared = []
+    confirmed = ops._confirmed
+
+    def counted(candidates, *args):
+        compared.append(candidates.count())
+        return confirmed(candidates, *args)
+    monkeypatch.setattr(ops, "_confirmed", counted)
+    df = spark.createDataFrame(rows, "review_id bigint, content string")
+    assert _pairs(ops.review_fuzzy_dups(df)) == {(1000, 1001)}
+    assert compared == [1]
+
+
 def test_approx_pairs_are_exact_and_recall_is_high(spark, small_dir, odd_dir):
     for base in (small_dir, odd_dir):
         df = read_table(spark, base, "reviews")
