@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm.encoder import Encoder, worker_encoder
-from leadloom.llm.textarrays import chunks
+from leadloom.llm.textarrays import chunks, span_items
 
 BLOCK_IDS = 1 << 20
+#: Bytes of text to encode at a time; more texts share more words.
+ENCODE_BYTES = 2 << 20
 PASSES = 4
 _SLOTS = 20
 
@@ -42,18 +44,24 @@ class Grammar:
     lengths: np.ndarray
     symbols: np.ndarray
 
-    def expansions(self) -> list[bytes]:
-        """What each symbol stands for, as little-endian 4-byte ids."""
-        known = [i.to_bytes(4, "little") for i in range(self.terminals)]
-        for a, b in self.pairs.tolist():
-            known.append(known[a] + known[b])
-        return known
+    def expansions(self) -> np.ndarray:
+        """The ids that each pair's symbol stands for, one symbol after the other."""
+        symbols = np.arange(self.terminals, self.terminals + len(self.pairs))
+        while (made := symbols >= self.terminals).any():
+            at = np.cumsum(1 + made) - 1
+            opened = np.empty(at[-1] + 1, np.int64)
+            opened[at] = symbols
+            opened[at[made] - 1], opened[at[made]] = self.pairs[symbols[made] - self.terminals].T
+            symbols = opened
+        return symbols
 
     def decode(self, start: int = 0, end: int | None = None) -> bytes:
         """Ids ``start`` to ``end`` of the block, both at document ends, as little-endian 4-byte integers."""
-        length = np.concatenate([np.ones(self.terminals, np.int64), self.lengths])[self.symbols]
+        lengths = np.concatenate([np.ones(self.terminals, np.int64), self.lengths])
+        length = lengths[self.symbols]
         a, b = np.searchsorted(np.cumsum(length) - length, [start, length.sum() if end is None else end])
-        return b"".join(map(self.expansions().__getitem__, self.symbols[a:b].tolist()))
+        ids = np.concatenate([np.arange(self.terminals), self.expansions()]).astype("<u4")
+        return ids[span_items((np.cumsum(lengths) - lengths)[self.symbols[a:b]], length[a:b])].tobytes()
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, terminals: int, passes: int = PASSES,
@@ -139,7 +147,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         shard, block, held = TaskContext.get().partitionId(), 0, 0
         docs, ids, sizes = [], [], []
         for batch in batches:
-            for texts in chunks(batch.column(1)):
+            for texts in chunks(batch.column(1), ENCODE_BYTES):
                 found, first = encoder.encode(texts)
                 ids.append(np.insert(found, first[1:], end_id))
                 sizes.append(np.diff(first) + 1)

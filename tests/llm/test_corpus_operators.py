@@ -8,16 +8,19 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadloom.llm import language_id, quality_model
 from leadloom.llm.decontamination import benchmark_hits, proximity_matches
+from leadloom.llm.encoder import Encoder
 from leadloom.llm.near_duplicates import near_duplicates
 from leadloom.llm.repeated_passages import remove_repeated_passages
 from leadloom.llm.rule_voting import vote_on_quality
 from leadloom.llm.source_mixing import domain_posteriors, mix_to_targets
+from leadloom.llm.textarrays import chunks
 from leadloom.llm.token_counts import token_counts
 from leadloom.llm.token_files import compress, read_token_files, write_token_files
 from leadloom.llm.url_rules import Rule, judge_urls, mine_rules
@@ -101,6 +104,33 @@ def test_token_files_and_counts_match_the_library(spark, documents):
         start += len(whole)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        return Encoder(f.read())
+
+
+def test_encoder_matches_the_library_on_mixed_characters(encoder):
+    # Strings made up for the test from characters that tokenizers treat apart.
+    signs = [*"aBzÀéßÿ×÷ªµİıſΣς", "e\u0301", "\u0301", *"09'’.,<|>#_~^`", " ", "\n", "\t", "\x0b", "\x1c", "\x85", "\u00a0", "\u2028",
+             "\u3000", "中", "🎉", "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "Word", "WORD", "\x00"]
+    texts = ["".join(_rng.choices(signs, k=_rng.randrange(12))) for _ in range(20_000)]
+    library = Tokenizer.from_file(TOKENIZER)
+    for found in chunks(pa.array(texts), 20_000):
+        ids, first = encoder.encode(found)
+        expected = [library.encode(t, add_special_tokens=False).ids for t in texts[found.first:found.first + found.n]]
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:], strict=False)] == expected
+        assert encoder.counts(found).tolist() == [len(x) for x in expected]
+
+
+def test_encoder_asks_the_library_once_for_a_word_in_any_case(encoder, monkeypatch):
+    asked, library = [], encoder._library
+    monkeypatch.setattr(encoder, "_library", lambda texts: asked.extend(" ".join(texts).split()) or library(texts))
+    for text in ("Überquorp, überquorp!", "(x) ÜBERQUORP überquorp."):
+        encoder.encode(next(chunks(pa.array([text]))))
+    assert [word.lower() for word in asked].count("überquorp") == 1 and not any("quorp," in word for word in asked)
+
+
 def test_grammar_decodes_any_document_alone():
     ids = np.array([3, 4, 5] * 200 + [7] * 101 + [2], np.uint32)
     ends = np.array([300, 600, 702])
