run_summary: shuffle only the cells a refresh reads

Symptom: a refresh shuffled more than three times the size of its input, though run_summary only counts outcomes.
Evidence: of 83 MB shuffled for 0.02 GB of input, 63 MB were whole sheet rows and whole profiles with their experiences, sent to join contacts with profiles; lookups were shuffled twice, once to drop repeats and once to join them.
Fix: take only the cells that later steps read into the join, note before the last joins whether a phone was looked up, and group lookups by the keys that join them to the finds.
Effect: at 1 GB of input CPU 979 -> 728 s, shuffle 0.84 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.25 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 139 -> 109 MB; at 6 GB of input CPU 3394 -> 3052 s, shuffle 5.01 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.48 GB, longest task 114 -> 107 s, peak JVM execution memory of a task 471 -> 235 MB; with hot keys, at 1 GB of input CPU 904 -> 780 s, shuffle 0.84 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.25 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 139 -> 109 MB.

@@ -117,8 +117,13 @@ def finder_candidates(responses: DataFrame) -> DataFrame:
 
 
 def _passes(worklist: DataFrame, candidates: DataFrame, kind: str) -> DataFrame:
+    """Candidates of the profiles and companies looked up; ``changer`` marks those a changer pass asked for.
+
+    Lookups are grouped by the keys of the join, so they are shuffled once.
+    """
     w = (worklist.filter((F.col("kind") == kind) & (F.col("url_key") != ""))
-         .select("url_key", "pass", normalize_company(F.col("company")).alias("company_key")).distinct())
+         .groupBy("url_key", normalize_company(F.col("company")).alias("company_key"))
+         .agg(F.bool_or(F.col("pass") == "changer").alias("changer")))
     c = candidates.filter(F.col("value_kind") == kind)
     return c.join(w, ["url_key", "company_key"])
 
@@ -127,7 +132,7 @@ def phone_waterfall(worklist: DataFrame, candidates: DataFrame) -> DataFrame:
     """(url_key, phone, phone_type, provider): mobile finder first, then bulk
     finder as a work phone; a changer-pass hit overrides the general pass."""
     c = _passes(worklist, candidates, "phone")
-    rank = F.struct(F.when(F.col("pass") == "changer", 0).otherwise(1).alias("p"),
+    rank = F.struct(F.when(F.col("changer"), 0).otherwise(1).alias("p"),
                     F.when(F.col("provider") == "mobile_finder", 0).otherwise(1).alias("v"), "seq", "ord")
     best = c.groupBy("url_key").agg(F.min_by(F.struct("value", "phone_type", "provider"), rank).alias("b"))
     return best.select("url_key", F.col("b.value").alias("phone"),

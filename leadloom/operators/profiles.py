@@ -25,6 +25,9 @@ TRANSIENT_ERROR_WORDS = ["retry", "incomplete", "timeout", "temporary", "try aga
 
 DEFAULT_SIMILARITY_THRESHOLD = 0.85
 
+# What a profile tells about its person.
+PROFILE_DETAILS = ["name", "headline", "location", "current_company", "current_title", "experiences"]
+
 
 def _s(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
@@ -197,14 +200,19 @@ def profile_attempt_resolve(responses: DataFrame) -> DataFrame:
     return resolve_attempts(flat).select("url", "seq", "ord", "n_attempts", "retryable")
 
 
-def resolved_profiles(responses: DataFrame) -> DataFrame:
+def resolved_profiles(responses: DataFrame, details: list[str] | None = None) -> DataFrame:
     """One trusted profile per URL key, ready to join with contacts.
 
     Attempts are resolved per record URL, then spellings that share a key
     keep the last trusted one (non-transient first, then latest arrival).
+    Whole profiles are shuffled for this, as Catalyst can't prune fields of
+    an aggregated struct; ``details`` names the columns a caller reads
+    besides seq, ord, status and error, and leaves out the rest.
     """
     flat = profile_flatten(responses).filter(F.col("url_key") != "")
     flat = flat.withColumn("__url", F.lower(strip_ws(F.col("url"))))
+    if details is not None:
+        flat = flat.select("__url", "url_key", "seq", "ord", "status", "error", *details)
     per_url = resolve_attempts(flat, key="__url")
     rank = F.struct((~F.col("retryable")).cast("int"), F.col("seq"), F.col("ord"))
     cols = [c for c in per_url.columns if c not in ("url_key", "__url")]
@@ -216,13 +224,14 @@ def resolved_profiles(responses: DataFrame) -> DataFrame:
 def contact_profile_join(contacts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach each contact's profile by URL key, or the reason none is there.
 
-    ``profiles`` has one row per ``url_key``.  A contact with an empty key
-    gets ``No LinkedIn URL``; any other miss gets ``Profile not returned``.
+    ``profiles`` has one row per ``url_key``, with all or some of
+    ``PROFILE_DETAILS``.  A contact with an empty key gets ``No LinkedIn
+    URL``; any other miss gets ``Profile not returned``.
     """
     p = profiles.select(
         "url_key",
         F.col("status").alias("profile_status"), F.col("error").alias("profile_error"),
-        "name", "headline", "location", "current_company", "current_title", "experiences",
+        *[c for c in PROFILE_DETAILS if c in profiles.columns],
         F.col("seq").alias("profile_seq"))
     c = contacts.withColumn("url_key", profile_url_key(F.col("linkedin_url")))
     j = c.join(p, "url_key", "left")

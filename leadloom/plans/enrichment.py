@@ -103,13 +103,14 @@ def refresh_stages(contacts: DataFrame, responses: DataFrame, start_row: int | N
 
     With ``share`` the verdicts and the finder candidates, which the phone
     pass, the email pass and the final join all read, are checkpointed once
-    to the shared folder instead of being recomputed per branch.
+    to the shared folder instead of being recomputed per branch.  Only cells
+    that later steps read leave the sheet and the profiles.
     """
     sheet = contact_scan(contacts, start_row, end_row)
     screened = sheet.withColumn("skip_reason", cops.screen_reason(F.col("email"), F.col("first_name"),
                                                                   F.col("last_name")))
-    kept = screened.filter(F.col("skip_reason") == "")
-    profiles = prof.resolved_profiles(responses)
+    kept = screened.filter(F.col("skip_reason") == "").select("row", "linkedin_url", "phone_number", "company_name")
+    profiles = prof.resolved_profiles(responses, ["current_company", "current_title"])
     pairs = prof.contact_profile_join(kept, profiles)
     verdicts = prof.detect_job_change(pairs.withColumn("__prof", F.when(F.col("profile_status") == "usable",
                                                                         F.col("current_company"))),
@@ -121,12 +122,12 @@ def refresh_stages(contacts: DataFrame, responses: DataFrame, start_row: int | N
     worklist = ops.enrichment_worklist(verdicts)
     phones = ops.phone_waterfall(worklist, candidates)
     emails = ops.email_waterfall(worklist, candidates)
-    enriched = (verdicts
+    looked_up = worklist_has_phone(F.col("linkedin_url"), F.col("phone_number"), F.col("changed"))
+    enriched = (verdicts.withColumn("phone_looked_up", looked_up)
                 .join(phones.select("url_key", "phone", F.col("provider").alias("phone_provider")), "url_key", "left")
                 .join(emails.select("url_key", F.col("email").alias("found_email")), "url_key", "left")
                 .withColumn("found_email", F.when(F.col("changed"), F.col("found_email")))
-                .withColumn("phone", F.when(worklist_has_phone(F.col("linkedin_url"), F.col("phone_number"),
-                                                               F.col("changed")), F.col("phone"))))
+                .withColumn("phone", F.when(F.col("phone_looked_up"), F.col("phone"))))
     outcomes = screened.select("row", "skip_reason").join(
         enriched.select("row", "linkedin_url", "profile_status", "profile_error", "changed", "current_company",
                         "current_title", "phone", "phone_provider", F.col("found_email").alias("email")),

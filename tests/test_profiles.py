@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 
+from leadloom.operators.enrichment import phone_waterfall
 from leadloom.operators.profiles import (contact_profile_join, detect_job_change, profile_flatten, resolved_profiles,
                                          side_venture_flag)
-from leadloom.plans.enrichment import profile_url_discover
+from leadloom.plans.enrichment import profile_url_discover, refresh_stages
 from leadloom.sources.contacts import CONTACT_COLUMNS
 
 RESPONSES = ("seq bigint, provider string, kind string, attempt int, "
@@ -73,3 +74,39 @@ def test_profile_links_from_search_pages(spark):
                                   "page_id bigint, url string, html string")
     assert [tuple(r) for r in profile_url_discover(contacts, pages).collect()] == [
         (1, "https://no.linkedin.com/in/ann-lee", True)]
+
+
+def test_a_refresh_shuffles_only_what_it_reads(spark):
+    """Profile details that no later step reads stay out; repeated rows and empty links still count."""
+    person = {"email": "ann@initech.io", "first_name": "Ann", "last_name": "Lee", "linkedin_url": BOB}
+    contacts = _contacts(spark, *[{**person, "row": 1, "company_name": "Globex"}] * 2,
+                         {**person, "row": 2, "company_name": "Initech"},
+                         {**person, "row": 3, "company_name": "Globex", "linkedin_url": None},
+                         {"row": 4, "linkedin_url": BOB}, {**person, "row": None, "company_name": "Initech"})
+    found = [("mobile_finder", "Globex", {"mobile": "111"}), ("bulk_finder", "Initech Inc", {"phone": "+47 2222222222"}),
+             ("bulk_finder", "initech", {"email": "bob@initech.io"})]
+    finds = spark.createDataFrame([(i + 9, p, "person", 1, (BOB, None, None, c), json.dumps(v), None)
+                                   for i, (p, c, v) in enumerate(found)], RESPONSES)
+    profile = _responses(spark, {"url": BOB, "headline": "CEO", "current_company_name": "Initech", "title": "CEO"})
+    outcomes = refresh_stages(contacts, profile.unionByName(finds), None, None)["outcomes"]
+    assert "experiences" not in outcomes._jdf.queryExecution().executedPlan().toString()
+    work = ("usable", False, "Initech", "+47 2222222222", None)
+    got = [(r.row, r.profile_status, r.changed, r.current_company, r.phone, r.email) for r in outcomes.collect()]
+    assert sorted(got, key=str) == sorted([
+        *[(1, "usable", True, "Initech", "+47 2222222222", "bob@initech.io")] * 4, (2, *work),
+        (3, "error", False, None, None, None), (4, None, None, None, None, None), (None, *[None] * 5)], key=str)
+
+
+def test_phone_lookups_are_shuffled_once(spark):
+    """Both passes may ask for one company; the lookups are grouped by the keys that join them to the finds."""
+    lookups = spark.createDataFrame([(1, "k", "phone", "general", "Acme"), (2, "k", "phone", "changer", "Acme Inc"),
+                                     (3, "k", "phone", "general", "Old"), (4, "", "phone", "general", None)],
+                                    "row bigint, url_key string, kind string, pass string, company string")
+    finds = spark.createDataFrame([(1, 0, "mobile_finder", "phone", "111", "mobile", "k", "old"),
+                                   (2, 0, "bulk_finder", "phone", "222", None, "k", "acme"), (3, 0, "bulk_finder", "phone", "333", None, "", "")],
+                                  "seq bigint, ord int, provider string, value_kind string, value string, phone_type string, "
+                                  "url_key string, company_key string")
+    got = phone_waterfall(lookups, finds.hint("merge"))
+    assert [tuple(r) for r in got.collect()] == [("k", "222", "work", "bulk_finder")]
+    plan = got._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 3  # lookups, finds, and the best find of each profile
