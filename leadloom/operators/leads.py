lead_intake_stream: read each batch and its leads fewer times

Symptom: the lead stream read about seven times as many rows as it was given, and shuffled six times the size of its input.
Evidence: of 555,430 submissions 3,861,475 rows were read. Each batch was read twice with all its columns, once only to find its months; its leads were then read again to find the first one, twice to be joined with their own counts per IP, and once as the minute before themselves. Every event was shuffled with texts that the intake doesn't use, and doubled to count attempts.
Fix: read only the columns needed, look up months only if there are earlier batches, note the first lead while leads are written, count attempts on the leads' own rows, and copy only a tenth of them to the next time bucket. Decisions are balanced by month, so no task writes a large month alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 696 s, shuffle 2.51 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2153 -> 2057 s, shuffle 15.08 -> 9.46 GB, spill 0.94 -> 0.00 GB, read 32.41 -> 14.47 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 640 -> 735 s, shuffle 2.49 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 2.48 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -2,12 +2,12 @@
 qualifier answer and the two rate limits.
 
 One address may send a large share of all events, so the per-IP limit is
-computed per (ip, minute bucket): each event is also copied into the next
-bucket, so a bucket sees every event that can fall inside a 60-second window
-ending in it.  A hot IP is therefore spread over as many tasks as it has
-active minutes.  The per-email limit is inherently sequential (a rejected
-lead does not use quota), so each email's leads stream in time order through
-a constant-size admission state.
+computed per (ip, time bucket): the events of a bucket's last minute are also
+copied into the next one, so a bucket sees every event that can fall inside a
+60-second window ending in it.  A hot IP is therefore spread over as many
+tasks as it has active buckets.  The per-email limit is inherently sequential
+(a rejected lead does not use quota), so each email's leads stream in time
+order through a constant-size admission state.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from ..functions.text import html_escape
 
 EMAIL_SHAPE = r"^[^@]+@[^@]*\.[^@]*$"
 MAX_NAME_CHARS = 100
+#: Windows that a time bucket of a rate limit spans; one in so many events is copied to the next bucket.
+BUCKET_WINDOWS = 10
 
 
 LEAD_COLUMNS = ["submission_id", "ts", "ip", "name", "email", "company", "goal", "honeypot"]
@@ -76,23 +78,24 @@ def window_counts(events: DataFrame, key: str, window_seconds: int, order_tie: s
     """Append ``n_in_window``: events of the same key in (ts - window, ts].
 
     Events with an equal ts count only up to this one (ties ordered by
-    ``order_tie``).  Each event also lands in the next time bucket as a
-    neighbour copy, so windows never cross more than one bucket boundary and
-    the work of a hot key spreads over its buckets.
+    ``order_tie``).  Events of the last window in a time bucket also land in
+    the next bucket as neighbour copies, so windows never cross a bucket's
+    boundary and the work of a hot key spreads over its buckets.
     """
     width = window_seconds * 1_000_000
+    span = F.lit(BUCKET_WINDOWS * width)
     e = events.withColumn("__us", F.unix_micros(F.col(ts).cast("timestamp")))
-    home = F.floor(F.col("__us") / F.lit(width))
-    both = (e.withColumn("__c", F.explode(F.array(F.struct(home.alias("b"), F.lit(True).alias("h")),
-                                                  F.struct((home + 1).alias("b"), F.lit(False).alias("h")))))
-            .withColumn("__b", F.col("__c.b")).withColumn("__home", F.col("__c.h")).drop("__c"))
+    home = F.floor(F.col("__us") / span)
+    reach = F.floor((F.col("__us") + (width - 1)) / span)
+    both = (e.withColumn("__b", F.explode(F.array_distinct(F.array(home, reach))))
+            .withColumn("__home", F.col("__b").eqNullSafe(home)))
     frame = Window.partitionBy(key, "__b").orderBy("__us").rangeBetween(-(width - 1), 0)
     peers = Window.partitionBy(key, "__b", "__us")
-    peers_ordered = peers.orderBy(F.col("__home").desc(), order_tie)
+    # The rank comes first: its sort order also serves the two counts.
     counted = (both
-               .withColumn("__n", F.count(F.lit(1)).over(frame))
+               .withColumn("__rank", F.row_number().over(peers.orderBy(order_tie)))
                .withColumn("__peers", F.count(F.lit(1)).over(peers))
-               .withColumn("__rank", F.row_number().over(peers_ordered))
+               .withColumn("__n", F.count(F.lit(1)).over(frame))
                .filter(F.col("__home")))
     return (counted.withColumn("n_in_window", (F.col("__n") - (F.col("__peers") - F.col("__rank"))).cast("bigint"))
             .drop("__us", "__b", "__home", "__n", "__peers", "__rank"))
@@ -189,12 +192,12 @@ def screened_leads(leads: DataFrame, ip_history: DataFrame | None = None, ip_lim
     the lead, valid or not; ``ip_history`` holds (submission_id, ip, ts) of
     earlier attempts that still fall inside the window of these rows.
     """
-    attempts = leads.select("submission_id", "ip", "ts", F.lit(True).alias("__new"))
+    attempts = leads.withColumns({"valid": valid_lead(), "bot": bot_hit(), "__new": F.lit(True)})
     if ip_history is not None:
-        attempts = attempts.unionByName(ip_history.select("submission_id", "ip", "ts", F.lit(False).alias("__new")))
-    counted = window_counts(attempts, "ip", ip_window_seconds).filter("__new")
-    blocked = counted.select("submission_id", (F.col("n_in_window") > ip_limit).alias("ip_blocked"))
-    return leads.join(blocked, "submission_id").withColumns({"valid": valid_lead(), "bot": bot_hit()})
+        attempts = attempts.unionByName(ip_history.select("submission_id", "ip", "ts", F.lit(False).alias("__new")),
+                                        allowMissingColumns=True)
+    return (window_counts(attempts, "ip", ip_window_seconds).filter("__new and submission_id is not null")
+            .withColumn("ip_blocked", F.col("n_in_window") > ip_limit).drop("n_in_window", "__new"))
 
 
 def lead_candidates(leads: DataFrame, ip_history: DataFrame | None = None, ip_limit: int = 5,

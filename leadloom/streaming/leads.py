@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import leads as ops
 from .state import path_exists, read_all_batches, write_batch
 
+#: What the intake reads of a submission.
+EVENT_COLUMNS = ["submission_id", "ts", "form", "ip", "name", "email", "honeypot", "answer", "lead_ref"]
 LEADS = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("ts", T.TimestampType()),
                       T.StructField("ip", T.StringType()), T.StructField("name", T.StringType()),
                       T.StructField("email", T.StringType()), T.StructField("honeypot", T.StringType()),
@@ -49,28 +51,31 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, ip_limit: int = 5,
                   email_limit: int = 3, email_window_seconds: int = 3600) -> None:
     """Decide one micro-batch and write its decisions and history under ``root``."""
     spark = batch.sparkSession
-    events = (ops.distinct_events(batch, ops.LEAD_COLUMNS + ["form", "answer", "lead_ref"])
-              .withColumn("ts", F.col("ts").cast("timestamp"))
-              .withColumn("month", F.trunc(F.to_date("ts"), "month")))
-    # Repeated deliveries carry the same ts, so earlier ids are looked up in their month only.
-    months = [r["month"] for r in events.select("month").distinct().collect()]
-    seen = read_all_batches(spark, root, "seen", SEEN, before=batch_id).filter(F.col("month").isin(months))
-    fresh = events.join(seen, ["submission_id", "month"], "left_anti").persist()
-    new_leads = fresh.filter(F.col("form") == "lead").select(*LEADS.fieldNames())
-    write_batch(new_leads.repartition("month"), root, "leads", batch_id, partition_by=["month"])
+    fresh = (ops.distinct_events(batch, EVENT_COLUMNS)
+             .withColumn("ts", F.col("ts").cast("timestamp"))
+             .withColumn("month", F.trunc(F.to_date("ts"), "month")))
+    if path_exists(spark, f"{root.rstrip('/')}/seen"):
+        # Repeated deliveries carry the same ts, so earlier ids are looked up in their month only.
+        months = [r["month"] for r in fresh.select("month").distinct().collect()]
+        seen = read_all_batches(spark, root, "seen", SEEN, before=batch_id).filter(F.col("month").isin(months))
+        fresh = fresh.join(seen, ["submission_id", "month"], "left_anti")
+    fresh = fresh.persist()
+    # A batch may lie in one month, so each task writes its own part of the months.
+    first = Observation()
+    new_leads = fresh.filter(F.col("form") == "lead").select(*LEADS.fieldNames()).observe(first, F.min("ts").alias("ts"))
+    write_batch(new_leads, root, "leads", batch_id, partition_by=["month"])
     write_batch(fresh.filter((F.col("form") == "qualifier") & F.col("lead_ref").isNotNull())
                 .select("lead_ref", "ts", "submission_id", "answer"), root, "qualifiers", batch_id)
-    write_batch(fresh.select("submission_id", "month").repartition("month"), root, "seen", batch_id,
-                partition_by=["month"])
+    write_batch(fresh.select("submission_id", "month"), root, "seen", batch_id, partition_by=["month"])
     fresh.unpersist()
 
-    first = spark.read.schema(LEADS).parquet(f"{root}/leads/batch={batch_id}").agg(F.min("ts")).first()[0]
+    first = first.get.get("ts")
     if first is None:
         return
-    # Attempts of the minute before the first new lead give the IP window its context.
-    history = _since(spark, root, "leads", LEADS, first - _dt.timedelta(seconds=ip_window_seconds), batch_id + 1)
-    to_decide = history.filter(F.col("ts") >= F.lit(first))
-    context = history.filter(F.col("ts") < F.lit(first))
+    to_decide = _since(spark, root, "leads", LEADS, first, batch_id + 1)
+    # Attempts of the minute before the first new lead give the IP window its context; only earlier batches hold them.
+    context = (_since(spark, root, "leads", LEADS, first - _dt.timedelta(seconds=ip_window_seconds), batch_id)
+               .filter(F.col("ts") < F.lit(first)))
     cands = ops.lead_candidates(to_decide, context, ip_limit, ip_window_seconds)
     # Leads accepted in the hour before, by their latest decision, seed the email quota.
     prior = _since(spark, root, "decisions", DECISIONS, first - _dt.timedelta(seconds=email_window_seconds), batch_id)
@@ -79,7 +84,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, ip_limit: int = 5,
     out = (to_decide.select("submission_id", "ts", ops.normalized_email().alias("email"), "month")
            .join(decided.select("submission_id", "accepted"), "submission_id", "left")
            .withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False))))
-    write_batch(out.repartition("month"), root, "decisions", batch_id, partition_by=["month"])
+    # Few files for each month, yet no task has to write a large month alone.
+    write_batch(out.hint("rebalance", F.col("month")), root, "decisions", batch_id, partition_by=["month"])
 
 
 DECISIONS = T.StructType([T.StructField("submission_id", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -98,7 +104,8 @@ def _latest(decisions: DataFrame) -> DataFrame:
 
 def start(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, **limits) -> StreamingQuery:
     """Start the intake over a stream of submission rows."""
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+    # A micro-batch reads every column of its stream, so the others are left out here.
+    writer = (stream.select(*EVENT_COLUMNS).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: process_batch(df, bid, root, **limits)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

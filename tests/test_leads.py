@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from leadloom.operators.leads import email_rate_limit, ip_rate_limit
+from leadloom.operators.leads import email_rate_limit, ip_rate_limit, screened_leads
 from leadloom.plans.leads import run_email_rate_limit
 from leadloom.session import run_folder
 from leadloom.sources.tables import read_stream, read_table
@@ -68,6 +69,19 @@ def test_ip_flag_counts_every_attempt(spark):
     assert got[50] == (1, False)
 
 
+def test_ip_counts_across_time_buckets(spark):
+    """Made-up bursts of two addresses and of leads without one, over an hour; equal times are told apart by id."""
+    rng = random.Random(5)
+    rows = [_lead(i, rng.randrange(0, 3600, 5) / 60, "a@b.io", rng.choice(["10.0.0.1", "10.0.0.2", None])) for i in range(900)]
+    leads = spark.createDataFrame([*rows, _lead(None, 1, "a@b.io")], SCHEMA)
+    screened = screened_leads(leads)
+    want = {i: sum(r[4] == ip and ts - r[1] < dt.timedelta(minutes=1) and (r[1], r[0]) <= (ts, i) for r in rows) > 5
+            for i, ts, _, _, ip, *_ in rows if ip != "10.0.0.1"}
+    got = {r.submission_id: r.ip_blocked for r in screened.collect()}
+    assert len(got) == len(rows) and {i: got[i] for i in want} == want and {*want.values()} == {True, False}
+    assert "Join" not in screened._jdf.queryExecution().executedPlan().toString()  # leads are read once
+
+
 def test_email_limit_goes_on_from_earlier_batches(spark, odd_dir):
     """Three batches, each by a query started anew, decide like one batch."""
     subs = read_table(spark, odd_dir, "submissions").withColumn("received_at", F.col("ts"))  # nothing arrives late

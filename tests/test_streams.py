@@ -186,6 +186,20 @@ def test_lead_stream_with_late_arrivals_matches_rules(spark, data_root):
     assert got == _brute_leads(read_table(spark, src, "submissions").collect())
 
 
+def test_the_lead_stream_reads_submissions_once(spark, small_dir):
+    """One pass over the source feeds leads, qualifiers and ids; a batch without leads decides nothing."""
+    root = run_folder(spark, "test_lead_reads")
+    subs = read_table(spark, small_dir, "submissions")
+    want = _brute_leads(subs.collect())
+    query = lead_stream.start(read_stream(spark, small_dir, "submissions"), f"{root}/out", f"{root}/ck")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == subs.count()
+    for batch_id, part in enumerate([subs.filter("form <> 'lead'"), subs.filter("form = 'lead'"), subs.limit(0)]):
+        lead_stream.process_batch(part, batch_id, f"{root}/parts")
+    for out in ("out", "parts"):
+        assert {r.submission_id: (r.email, r.answer) for r in lead_stream.result(spark, f"{root}/{out}").collect()} == want
+
+
 def test_a_lead_batch_run_again_changes_nothing(spark, small_dir):
     root = run_folder(spark, "test_lead_replay")
     parts, _ = _land_in_parts(spark, small_dir, "submissions", "received_at", 2, root)
