lead_funnel_job: decide each lead in one pass

Symptom: the lead funnel shuffled over three times the size of its input and read even more back.
Evidence: leads were dropped if repeated with all their texts, 76 MB of 155 MB shuffled, and read back twice: the screening ran once for the leads to admit and once more to join their admissions to the rest.
Fix: compare only the columns that the funnel uses, and let the hourly limit per email pass on source, time and the reason of leads stopped before, so nothing is joined back. Stopped leads are spread by id and use no quota.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 514 -> 357 s, shuffle 2.60 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 223 -> 168 MB; at 6 GB of input CPU 1750 -> 1053 s, shuffle 15.70 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 1.84 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 503 -> 342 s, shuffle 2.58 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 223 -> 168 MB.

@@ -116,60 +116,70 @@ ADMISSION_SCHEMA = T.StructType([
 ])
 
 
-def _admit_sorted(limit: int, window_us: int):
+def _admit_sorted(limit: int, window_us: int, columns: list[str]):
     """Scan rows sorted by (email, ts, id) and decide each lead; state is at most ``limit`` times.
 
     Rows flagged ``seed`` are leads accepted earlier (carried over from a
     previous batch): they fill the quota but are not decided or emitted.
+    Rows flagged ``out`` are emitted as not accepted and use no quota.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         accepted: deque = deque()
         for pdf in batches:
-            ids, emails, out = [], [], []
-            for sid, email, us, seed in zip(pdf["submission_id"], pdf["email"], pdf["us"], pdf["seed"]):
+            decisions = []
+            for email, us, seed, out in zip(pdf["email"], pdf["us"], pdf["seed"], pdf["out"]):
+                if out:
+                    decisions.append(False)
+                    continue
                 if email != current:
                     current = email
                     accepted.clear()
                 while accepted and us - accepted[0] >= window_us:
                     accepted.popleft()
-                if seed:
-                    accepted.append(us)
-                    continue
-                ok = len(accepted) < limit
+                ok = seed or len(accepted) < limit
                 if ok:
                     accepted.append(us)
-                ids.append(sid)
-                emails.append(email)
-                out.append(ok)
-            yield pd.DataFrame({"submission_id": pd.Series(ids, dtype="int64"),
-                                "email": pd.Series(emails, dtype="object"),
-                                "accepted": pd.Series(out, dtype="bool")})
+                decisions.append(ok)
+            yield pdf.assign(accepted=pd.Series(decisions, dtype="bool")).loc[~pdf["seed"], columns]
     return run
 
 
 def admit_per_key(leads: DataFrame, limit: int, window_seconds: int, num_partitions: int | None = None,
-                  history: DataFrame | None = None) -> DataFrame:
+                  history: DataFrame | None = None, carry: list[str] | None = None) -> DataFrame:
     """Decide admission for rows (submission_id, email, ts): accept unless ``limit``
     accepted rows of the key lie within the window before; rejections use no quota.
 
     ``history`` holds (email, ts) of leads accepted before these rows; it
     fills the quota without being decided again.
 
+    ``carry`` names columns to pass on with each lead's time ``us`` in
+    microseconds, which saves a join with the leads.  Leads that name a reason
+    in a column ``stopped`` can then come along: they aren't accepted, use no
+    quota, and are spread by id, however many share an email.
+
     Rows are hash-partitioned by key and sorted inside each partition, then
     streamed through ``mapInPandas`` in Arrow batches; memory per task stays
     constant whatever the size of a key.
     """
-    staged = leads.select("submission_id", "email",
-                          F.unix_micros(F.col("ts").cast("timestamp")).alias("us"), F.lit(False).alias("seed"))
+    key, out = F.col("email"), F.lit(False)
+    if "stopped" in leads.columns:
+        out = F.col("stopped").isNotNull()
+        key = F.when(F.col("out"), F.col("submission_id").cast("string")).otherwise(key)
+    staged = leads.select("submission_id", "email", F.unix_micros(F.col("ts").cast("timestamp")).alias("us"),
+                          F.lit(False).alias("seed"), out.alias("out"), *carry or [])
     if history is not None:
         staged = staged.unionByName(history.select(
             F.lit(0).cast("bigint").alias("submission_id"), "email",
-            F.unix_micros(F.col("ts").cast("timestamp")).alias("us"), F.lit(True).alias("seed")))
-    parts = staged.repartition(num_partitions, "email") if num_partitions else staged.repartition("email")
+            F.unix_micros(F.col("ts").cast("timestamp")).alias("us"), F.lit(True).alias("seed"), F.lit(False).alias("out")),
+            allowMissingColumns=True)
+    parts = staged.repartition(num_partitions, key) if num_partitions else staged.repartition(key)
     # Seeds sort before undecided rows at the same instant: they were decided first.
     ordered = parts.sortWithinPartitions("email", "us", F.col("seed").desc(), "submission_id")
-    return ordered.mapInPandas(_admit_sorted(limit, window_seconds * 1_000_000), ADMISSION_SCHEMA)
+    schema = ADMISSION_SCHEMA
+    if carry:
+        schema = T.StructType([*schema.fields, T.StructField("us", T.LongType()), *[leads.schema[c] for c in carry]])
+    return ordered.mapInPandas(_admit_sorted(limit, window_seconds * 1_000_000, schema.fieldNames()), schema)
 
 
 def leads_with_email(submissions: DataFrame) -> DataFrame:
@@ -229,17 +239,18 @@ def lead_outcomes(submissions: DataFrame, email_limit: int = 3, email_window_sec
     ``stage`` is the first check that stops the lead (see ``FUNNEL_STAGES``),
     else ``accepted``; ``qualified`` marks accepted leads with an answer.
     """
-    leads = distinct_events(submissions.filter(F.col("form") == "lead"), [*LEAD_COLUMNS, "source"])
+    leads = distinct_events(submissions.filter(F.col("form") == "lead"),
+                            ["submission_id", "ts", "ip", "name", "email", "honeypot", "source"])
     stopped = (F.when(F.col("ip_blocked"), "blocked").when(~F.col("valid"), "invalid").when(F.col("bot"), "bots"))
     screened = screened_leads(leads).select("submission_id", "ts", "source", normalized_email().alias("email"),
                                             stopped.alias("stopped"))
-    admitted = admit_per_key(screened.filter("stopped is null"), email_limit, email_window_seconds)
+    decided = admit_per_key(screened, email_limit, email_window_seconds, carry=["source", "stopped"])
     stage = F.coalesce("stopped", F.when(F.col("accepted"), "accepted").otherwise("limited"))
     answered = F.coalesce(F.trim("answer") != "", F.lit(False))
-    return (screened.join(admitted.select("submission_id", "accepted"), "submission_id", "left")
+    return (decided.select("submission_id", F.timestamp_micros("us").alias("ts"), "source", stage.alias("stage"))
             .join(latest_answers(submissions), "submission_id", "left")
-            .select("submission_id", "ts", "source", stage.alias("stage"),
-                    ((stage == "accepted") & answered).alias("qualified")))
+            .select("submission_id", "ts", "source", "stage",
+                    ((F.col("stage") == "accepted") & answered).alias("qualified")))
 
 
 def lead_funnel(outcomes: DataFrame) -> DataFrame:

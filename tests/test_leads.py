@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from leadloom.operators.leads import email_rate_limit, ip_rate_limit, screened_leads
+from leadloom.operators.leads import email_rate_limit, ip_rate_limit, lead_outcomes, screened_leads
 from leadloom.plans.leads import run_email_rate_limit
 from leadloom.session import run_folder
 from leadloom.sources.tables import read_stream, read_table
@@ -82,6 +82,20 @@ def test_ip_counts_across_time_buckets(spark):
     assert "Join" not in screened._jdf.queryExecution().executedPlan().toString()  # leads are read once
 
 
+def test_each_lead_ends_at_one_stage(spark):
+    """Made-up leads of one email: stopped ones use no quota, and all are counted and decided in a single pass."""
+    rows = [_lead(i, i / 10, "a@b.io") for i in range(8)]  # the last three are blocked
+    rows += [_lead(20 + i, 10 + i, "a@b.io") for i in range(2)]
+    rows += [(*_lead(30, 61, "a@b.io")[:10], "filled", None, None), _lead(31, 61, None), _lead(32, 70, "A@b.io "), rows[0]]
+    rows += [(*_lead(40, 90, None, form="qualifier")[:11], answer, lead) for answer, lead in (("yes", 0), (" ", 32))]
+    outcomes = lead_outcomes(spark.createDataFrame(rows, SCHEMA).withColumn("source", F.expr("nullif(source, 'web')")))
+    stages = {r.submission_id: r.stage for r in outcomes.collect()}
+    assert stages == {0: "accepted", 1: "accepted", 2: "accepted", 3: "limited", 4: "limited", 5: "blocked", 6: "blocked",
+                      7: "blocked", 20: "limited", 21: "limited", 30: "bots", 31: "invalid", 32: "accepted"}
+    assert {(r.submission_id, r.ts, r.source) for r in outcomes.filter("qualified").collect()} == {(0, T0, None)}
+    assert outcomes._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+
+
 def test_email_limit_goes_on_from_earlier_batches(spark, odd_dir):
     """Three batches, each by a query started anew, decide like one batch."""
     subs = read_table(spark, odd_dir, "submissions").withColumn("received_at", F.col("ts"))  # nothing arrives late
